@@ -7,9 +7,38 @@ values meaning UTC.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "boolean": BooleanType(),
+    "timestamp": TimestampType(),
+    "map<string,string>": MapType(StringType(), StringType()),
+}
+
+
+def columns(spec: str) -> StructType:
+    """Schema from ``"name type, name type, ..."`` using the column types of these tables."""
+    fields = []
+    for part in spec.split(", "):
+        name, typ = part.strip().split(" ", 1)
+        fields.append(StructField(name, _TYPES[typ.strip()], True))
+    return StructType(fields)
 
-SLOW_LOG = StructType.fromDDL(
+SLOW_LOG = columns(
     "cluster string, instance string, time timestamp, collected_at timestamp, "
     "txn_start_ts bigint, user string, host string, db string, digest string, "
     "plan_digest string, query string, plan string, query_time double, parse_time double, "
@@ -17,7 +46,7 @@ SLOW_LOG = StructType.fromDDL(
     "process_keys bigint, mem_max bigint, disk_max bigint, result_rows bigint, index_names string"
 )
 
-STMT_HISTORY = StructType.fromDDL(
+STMT_HISTORY = columns(
     "cluster string, summary_kind string, instance string, summary_begin_time timestamp, "
     "summary_end_time timestamp, digest string, plan_digest string, stmt_type string, "
     "schema_name string, table_names string, digest_text string, query_sample_text string, "
@@ -27,57 +56,57 @@ STMT_HISTORY = StructType.fromDDL(
     "avg_affected_rows double, first_seen timestamp, last_seen timestamp"
 )
 
-SESSION_SNAPS = StructType.fromDDL(
+SESSION_SNAPS = columns(
     "cluster string, snapshot_ts timestamp, instance string, id bigint, user string, "
     "host string, db string, command string, time bigint, state string, info string, "
     "digest string, mem bigint, disk bigint"
 )
 
-TRX_SNAPS = StructType.fromDDL(
+TRX_SNAPS = columns(
     "cluster string, snapshot_ts timestamp, instance string, id bigint, session_id bigint, "
     "state string, waiting_start_time timestamp, current_sql_digest string, "
     "current_sql_digest_text string, all_sql_digests string"
 )
 
-LOCK_WAITS = StructType.fromDDL(
+LOCK_WAITS = columns(
     "cluster string, snapshot_ts timestamp, trx_id bigint, current_holding_trx_id bigint, key string"
 )
 
-METRIC_SAMPLES = StructType.fromDDL(
+METRIC_SAMPLES = columns(
     "metric string, time timestamp, collected_at timestamp, cluster string, instance string, "
     "value double, device string, mountpoint string, fstype string, mode string, type string, "
     "quantile double"
 )
 
-FLEET_NODES = StructType.fromDDL(
+FLEET_NODES = columns(
     "cluster string, role string, instance string, status_address string, host_ip string, "
     "physical_host string, hostname string, labels map<string,string>, version string, "
     "git_hash string, start_time timestamp, server_id bigint, cpu_cores int, cpu_arch string, "
     "memory_bytes bigint, data_dir string"
 )
 
-CLUSTER_SETTINGS = StructType.fromDDL(
+CLUSTER_SETTINGS = columns(
     "cluster string, component string, instance string, name string, value string"
 )
 
-TABLE_CATALOG = StructType.fromDDL(
+TABLE_CATALOG = columns(
     "cluster string, pair_id bigint, side string, table_schema string, table_name string, "
     "table_type string, pk_type string, table_rows bigint, avg_row_length bigint, "
     "data_length bigint, index_length bigint, create_time timestamp"
 )
 
-INDEX_CATALOG = StructType.fromDDL(
+INDEX_CATALOG = columns(
     "cluster string, pair_id bigint, side string, table_schema string, table_name string, "
     "key_name string, seq_in_index int, column_name string, non_unique boolean, "
     "nullable boolean, index_type string"
 )
 
-OBJECT_DEFS = StructType.fromDDL(
+OBJECT_DEFS = columns(
     "cluster string, pair_id bigint, side string, kind string, schema_name string, "
     "object_name string, attrs map<string,string>, captured_at timestamp"
 )
 
-ARCHIVE_FILES = StructType.fromDDL(
+ARCHIVE_FILES = columns(
     "cluster string, host string, mount string, path string, size bigint, mtime timestamp, "
     "file_kind string"
 )
