@@ -4,6 +4,7 @@ from fleetscope.functions.columns import (
     before_first_colon,
     before_last_colon,
     bytes_text,
+    exact_sum,
     kill_sql,
     join_on,
     latest_per,

@@ -22,9 +22,14 @@ def round_half_up(col, dp: int) -> Column:
 
     Spark's ``round`` on a double rounds the shortest decimal text of the value
     HALF_UP, so ``ns / 1e9`` or ``bytes / 2**30`` round as the exact decimal
-    would.  The result stays a double.
+    would; decimals round exactly.  The result is a double.
     """
-    return F.round(_c(col).cast("double"), dp)
+    return F.round(_c(col), dp).cast("double")
+
+
+def exact_sum(col) -> Column:
+    """Sum of doubles as exact decimals, so the total does not depend on row order."""
+    return F.sum(_c(col).cast("decimal(38,10)"))
 
 
 def before_last_colon(col) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions import before_first_colon, join_on, round_half_up, whole_seconds_between
+from fleetscope.functions import before_first_colon, exact_sum, join_on, round_half_up, whole_seconds_between
 
 GIB = float(1 << 30)
 MIB = float(1 << 20)
@@ -196,7 +196,7 @@ def disk_io_from_samples(s: DataFrame, metrics: DataFrame) -> DataFrame:
 def cluster_qps(metrics: DataFrame, as_of, minutes: int = 60) -> DataFrame:
     """Statements per second of each cluster per sample time over the last ``minutes``."""
     s = _window(metrics, "tidb_qps", as_of, minutes).filter(F.col("type").isin(QPS_TYPES)).dropDuplicates()
-    return s.groupBy("cluster", "time").agg(round_half_up(F.sum("value"), 2).alias("qps")).filter(F.col("qps").isNotNull())
+    return s.groupBy("cluster", "time").agg(round_half_up(exact_sum("value"), 2).alias("qps")).filter(F.col("qps").isNotNull())
 
 
 def response_time(metrics: DataFrame, as_of, quantile: float = 0.5, minutes: int = 60) -> DataFrame:

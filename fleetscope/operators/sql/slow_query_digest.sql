@@ -5,7 +5,7 @@ WITH r AS (
   SELECT cluster, digest, plan_digest,
     count(*) AS exec_count,
     count(*) FILTER (WHERE succ) AS succ_count,
-    round(CAST(sum(query_time) AS DECIMAL(38,10)), 4)::DOUBLE AS sum_query_time_s,
+    round(sum(CAST(query_time AS DECIMAL(38,10))), 4)::DOUBLE AS sum_query_time_s,
     round(CAST(avg(query_time) AS DECIMAL(38,10)), 4)::DOUBLE AS avg_query_time_s,
     sum(total_keys)::BIGINT AS sum_total_keys, avg(total_keys) AS avg_total_keys,
     sum(process_keys)::BIGINT AS sum_process_keys, avg(process_keys) AS avg_process_keys,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions import (
     before_last_colon,
     distinct_rows,
+    exact_sum,
     join_on,
     kill_sql,
     latest_per,
@@ -52,7 +53,7 @@ def slow_query_digest(slow: DataFrame, start, end, k: int = 35) -> DataFrame:
     agg = narrow.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("exec_count"),
         F.count_if(F.col("succ")).alias("succ_count"),
-        round_half_up(F.sum("query_time"), 4).alias("sum_query_time_s"),
+        round_half_up(exact_sum("query_time"), 4).alias("sum_query_time_s"),
         round_half_up(F.avg("query_time"), 4).alias("avg_query_time_s"),
         F.sum("total_keys").alias("sum_total_keys"),
         F.avg("total_keys").alias("avg_total_keys"),
