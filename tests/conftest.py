@@ -69,22 +69,38 @@ def norm(v, digits: int = 6):
     return v
 
 
+def _coarse(v):
+    """Sort form: floats coarsened so that near-equal values sort alike."""
+    if isinstance(v, float):
+        return ("f", float(f"{v:.4g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
+
+
 def sort_key(row):
-    return tuple((x is None, repr(x)) for x in row)
+    exact = tuple((x is None, repr(x)) for x in row if not isinstance(x, (float, tuple)))
+    return exact + tuple(_coarse(x) for x in row)
 
 
-def normalised_rows(rows, digits: int = 6):
+def normalised_rows(rows, digits: int = 12):
     return sorted((tuple(norm(x, digits) for x in r) for r in rows), key=sort_key)
 
 
-def assert_same_rows(got, want, columns, digits: int = 6):
+def close(a, b, rel: float = 1e-7) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got, want, columns, digits: int = 12):
     g = normalised_rows(got, digits)
     w = normalised_rows(want, digits)
-    if g != w:
-        gs, ws = set(g), set(w)
-        only_g = [r for r in g if r not in ws][:5]
-        only_w = [r for r in w if r not in gs][:5]
+    bad = [(x, y) for x, y in zip(g, w) if not close(x, y)]
+    if len(g) != len(w) or bad:
         raise AssertionError(
             f"{len(g)} rows vs {len(w)} expected; columns {columns}\n"
-            f"only in result: {only_g}\nonly in expected: {only_w}"
+            f"first differences (result, expected): {bad[:3]}"
         )
