@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import catalog, diff, hosts, locks, placement, reports, retention, trends, workload
-from fleetscope.session import use_utc
-from fleetscope.sources.tables import FleetTables
+from fleetscope.plans import audit, health_check
+from fleetscope.session import scratch_path, use_utc
+from fleetscope.sources import ingest, snapshots
+from fleetscope.sources.tables import FleetTables, table_path
 
 # End of the archived telemetry window: point-in-time checks are evaluated here.
 DEFAULT_AS_OF = "2024-03-15 00:00:00"
@@ -348,3 +350,57 @@ def slow_query_latency_quantiles(spark, root) -> DataFrame:
 
 def distinct_clients_approx(spark, root) -> DataFrame:
     return trends.distinct_clients_approx(_t(spark, root).slow_log)
+
+
+# --- stored results and ingestion ----------------------------------------------
+
+def _clusters(spark, root) -> list[str]:
+    return [r.cluster for r in _t(spark, root).fleet_nodes.select("cluster").distinct().collect()]
+
+
+def publish_cluster_snapshot(spark, root, store=None) -> DataFrame:
+    """Store active session groups per cluster of the inventory and read them back."""
+    store = store or scratch_path(spark, "snapshots")
+    snapshots.publish_cluster_snapshot(active_session_groups(spark, root), _clusters(spark, root), store, "active_session_groups")
+    return snapshots.read_cluster_snapshots(spark, store, "active_session_groups")
+
+
+def read_cluster_snapshots(spark, root, store=None, name="node_info") -> DataFrame:
+    """Read a stored per-cluster result (publishing the node inventory first when no store is given)."""
+    if store is None:
+        store = scratch_path(spark, "snapshots")
+        snapshots.publish_cluster_snapshot(node_info(spark, root), None, store, name)
+    return snapshots.read_cluster_snapshots(spark, store, name)
+
+
+def append_size_history(spark, root, as_of=DEFAULT_AS_OF, store=None) -> DataFrame:
+    """Append table sizes at ``as_of`` to a size history and return the history."""
+    store = store or scratch_path(spark, "size_history")
+    snapshots.append_size_history(_t(spark, root).table_catalog, as_of, store)
+    return snapshots.read_size_history(spark, store)
+
+
+def ingest_slow_log(spark, root, out_root=None) -> DataFrame:
+    use_utc(spark)
+    return ingest.ingest_slow_log(spark, table_path(root, "slow_log"), out_root or scratch_path(spark, "ingest"))
+
+
+def ingest_metric_samples(spark, root, out_root=None) -> DataFrame:
+    use_utc(spark)
+    return ingest.ingest_metric_samples(spark, table_path(root, "metric_samples"), out_root or scratch_path(spark, "ingest"))
+
+
+def object_diff_check(spark, root, out_root=None) -> DataFrame:
+    return audit.object_diff_check(spark, root, out_root)
+
+
+def health_check_collect(spark, root, as_of=DEFAULT_AS_OF, store=None) -> DataFrame:
+    return health_check.health_check_collect(spark, root, as_of, store)
+
+
+def health_report(spark, root, as_of=DEFAULT_AS_OF, store=None) -> DataFrame:
+    """Collect (unless a ``store`` of collected results is given) and assemble the report sections."""
+    if store is None:
+        store = scratch_path(spark, "health_check")
+        health_check.health_check_collect(spark, root, as_of, store)
+    return health_check.health_report(spark, store)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.sources.schemas import TABLES
 
@@ -24,13 +25,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class FleetTables:
-    """Lazy accessor for the tables under one root: ``FleetTables(spark, root).slow_log``."""
+    """Lazy accessor for the tables under one root: ``FleetTables(spark, root).slow_log``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``clusters``, every table is restricted to those clusters (the filter
+    reaches the Parquet scan).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, clusters=None):
         self.spark = spark
         self.root = root
+        self.clusters = list(clusters) if clusters is not None else None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
-            return read_table(self.spark, self.root, name)
+            df = read_table(self.spark, self.root, name)
+            if self.clusters is not None:
+                df = df.filter(F.col("cluster").isin(self.clusters))
+            return df
         raise AttributeError(name)
