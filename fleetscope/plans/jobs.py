@@ -16,6 +16,10 @@ from fleetscope.plans import audit, health_check
 from fleetscope.session import scratch_path, use_utc
 from fleetscope.sources import ingest, snapshots
 from fleetscope.sources.tables import FleetTables, table_path
+from fleetscope.streaming import growth as stream_growth
+from fleetscope.streaming import lock_stability as stream_locks
+from fleetscope.streaming import rollup as stream_rollup
+from fleetscope.streaming import snapshots as stream_archive
 
 # End of the archived telemetry window: point-in-time checks are evaluated here.
 DEFAULT_AS_OF = "2024-03-15 00:00:00"
@@ -404,3 +408,21 @@ def health_report(spark, root, as_of=DEFAULT_AS_OF, store=None) -> DataFrame:
         store = scratch_path(spark, "health_check")
         health_check.health_check_collect(spark, root, as_of, store)
     return health_check.health_report(spark, store)
+
+
+# --- streams --------------------------------------------------------------------
+
+def stream_snapshots(spark, root, out_root=None) -> DataFrame:
+    return stream_archive.stream_snapshots(spark, root, out_root)
+
+
+def stream_metric_rollup(spark, root, out_root=None) -> DataFrame:
+    return stream_rollup.stream_metric_rollup(spark, root, out_root)
+
+
+def stream_lock_stability(spark, root, out_root=None) -> DataFrame:
+    return stream_locks.stream_lock_stability(spark, root, out_root)
+
+
+def stream_growth_burst(spark, root, as_of=DEFAULT_AS_OF, out_root=None) -> DataFrame:
+    return stream_growth.stream_growth_burst(spark, root, as_of, out_root)

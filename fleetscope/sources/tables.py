@@ -43,3 +43,25 @@ class FleetTables:
                 df = df.filter(F.col("cluster").isin(self.clusters))
             return df
         raise AttributeError(name)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` under ``root`` as a file stream with its declared schema.
+
+    A table stored as one Parquet file is streamed from its folder with a
+    file-name filter, since the file source watches folders.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(TABLES[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
