@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetscope.sources.schemas import METRIC_SAMPLES, SLOW_LOG
 
@@ -69,3 +71,13 @@ def ingest_metric_samples(spark: SparkSession, source: str, out_root: str) -> Da
     path = os.path.join(out_root, "metric_samples")
     _write(good, path, ["day", "metric"])
     return spark.read.parquet(path).select(*METRIC_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """Quarantined rows of table ``name`` with their ``reason``; empty when nothing was quarantined."""
+    schema = {"slow_log": SLOW_LOG, "metric_samples": METRIC_SAMPLES}[name]
+    full = StructType(list(schema.fields)).add("day", "date").add("reason", "string")
+    try:
+        return spark.read.schema(full).parquet(os.path.join(out_root, "quarantine", name))
+    except AnalysisException:
+        return spark.createDataFrame([], full)
