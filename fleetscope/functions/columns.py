@@ -83,6 +83,10 @@ def latest_per(df: DataFrame, keys: list[str], ts: str, as_of=None, alias: str =
     """
     src = df if as_of is None else df.filter(F.col(ts) <= F.lit(as_of).cast("timestamp"))
     latest = src.groupBy(*keys).agg(F.max(ts).alias(alias))
+    if list(keys) == ["cluster"]:
+        # one row per cluster: bounded by the fleet size, so it is broadcast and
+        # a cluster holding a large share of rows never lands in one join task
+        latest = F.broadcast(latest)
     return src.join(latest, keys).filter(F.col(ts) == F.col(alias)).drop(alias)
 
 

@@ -163,3 +163,102 @@ def metadata_lock_waits(mdl: DataFrame) -> DataFrame:
         F.concat(F.lit("ADMIN CANCEL DDL JOBS "), F.col("job_id").cast("string"), F.lit(";")).alias("cancel_sql"),
         F.lit("no").alias("resolved"), F.lit(0).cast("bigint").alias("retries"),
     )
+
+
+CHECKPOINT_EVERY = 4
+
+
+def _cut(df: DataFrame, round_no: int = 0) -> DataFrame:
+    """Materialise one round of an iterative job.
+
+    Every ``CHECKPOINT_EVERY`` rounds the result is checkpointed into the
+    shared checkpoint folder, cutting the lineage so a lost executor never
+    replays more than a few rounds; in between it is persisted.
+    """
+    if round_no % CHECKPOINT_EVERY == 0:
+        sc = df.sparkSession.sparkContext
+        if sc.getCheckpointDir() is None:
+            from fleetscope.session import checkpoint_root
+
+            sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+        return df.checkpoint(eager=True)
+    out = df.persist()
+    out.count()
+    return out
+
+
+def wait_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Connected component of every transaction of the (undirected) wait graph: ``(cluster, snapshot_ts, trx, component_id)``.
+
+    Min-label propagation: each round every node takes the smallest label
+    among itself and its neighbours, as one equi-join and aggregation on
+    ``(cluster, snapshot_ts, trx)``.  It stops when no label changes; rounds
+    are bounded by the largest component's diameter.
+    """
+    und = edges.select(*SNAP, F.col("waiter_trx_id").alias("src"), F.col("holder_trx_id").alias("dst")).unionByName(
+        edges.select(*SNAP, F.col("holder_trx_id").alias("src"), F.col("waiter_trx_id").alias("dst"))
+    )
+    labels = _cut(und.select(*SNAP, F.col("src").alias("trx")).distinct().withColumn("component_id", F.col("trx")))
+    for i in range(1, max_rounds + 1):
+        nb = join_on(und, labels.withColumnRenamed("trx", "src"), [*SNAP, "src"]).groupBy(*SNAP, F.col("dst").alias("trx")).agg(
+            F.min("component_id").alias("_nb")
+        )
+        nxt = join_on(labels, nb, [*SNAP, "trx"], "left").withColumn(
+            "_changed", F.coalesce(F.col("_nb") < F.col("component_id"), F.lit(False))
+        ).withColumn("component_id", F.least("component_id", F.coalesce("_nb", "component_id")))
+        nxt = _cut(nxt.drop("_nb"), i)
+        done = nxt.filter("_changed").limit(1).count() == 0
+        labels = nxt.drop("_changed")
+        if done:
+            break
+    return labels
+
+
+def chain_depths(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Longest wait chain from each transaction to a root, for transactions that reach no cycle.
+
+    Peels the graph outward from the roots (Kahn's algorithm on wait-for
+    edges): a waiter is resolved once every holder it waits on is resolved,
+    at one more than their deepest.  Transactions on, or waiting into, a cycle
+    are never resolved.  Returns ``(cluster, snapshot_ts, trx, depth)``.
+    """
+    outdeg = edges.groupBy(*SNAP, F.col("waiter_trx_id").alias("trx")).agg(F.count(F.lit(1)).alias("_out"))
+    holders = edges.select(*SNAP, F.col("holder_trx_id").alias("trx")).distinct()
+    resolved = _cut(join_on(holders, outdeg.select(*SNAP, "trx"), [*SNAP, "trx"], "left_anti").withColumn("depth", F.lit(0)))
+    for i in range(1, max_rounds + 1):
+        cand = join_on(
+            edges.withColumnRenamed("holder_trx_id", "trx"), resolved, [*SNAP, "trx"]
+        ).groupBy(*SNAP, F.col("waiter_trx_id").alias("trx")).agg(F.count(F.lit(1)).alias("_n"), F.max("depth").alias("_d"))
+        new = join_on(cand, outdeg, [*SNAP, "trx"]).filter(F.col("_n") == F.col("_out"))
+        new = join_on(new, resolved.select(*SNAP, "trx"), [*SNAP, "trx"], "left_anti").select(*SNAP, "trx", (F.col("_d") + 1).alias("depth"))
+        new = new.persist()
+        if new.limit(1).count() == 0:
+            break
+        resolved = _cut(resolved.unionByName(new), i)
+    return resolved
+
+
+def lock_wait_components(waits: DataFrame) -> DataFrame:
+    """Connected wait graphs per snapshot: size, distinct edges, roots, whether they hold a cycle, deepest chain.
+
+    ``max_depth`` is the longest chain of waiters ending at a root among the
+    transactions that reach no cycle; NULL when the component has no root.
+    """
+    edges = wait_edges(waits).persist()
+    comp = wait_components(edges)
+    depth = chain_depths(edges)
+    nodes = join_on(comp, depth, [*SNAP, "trx"], "left")
+    per = nodes.groupBy(*SNAP, "component_id").agg(
+        F.count(F.lit(1)).alias("trx_count"),
+        F.count_if(F.col("depth") == 0).alias("root_count"),
+        F.bool_or(F.col("depth").isNull()).alias("has_cycle"),
+        F.max("depth").alias("_max_depth"),
+    )
+    ecount = join_on(edges, comp.withColumnRenamed("trx", "waiter_trx_id"), [*SNAP, "waiter_trx_id"]).groupBy(
+        *SNAP, "component_id"
+    ).agg(F.count(F.lit(1)).alias("edge_count"))
+    j = join_on(per, ecount, [*SNAP, "component_id"])
+    return j.select(
+        *SNAP, "component_id", "trx_count", "edge_count", "root_count", "has_cycle",
+        F.when(F.col("root_count") > 0, F.col("_max_depth")).cast("int").alias("max_depth"),
+    )

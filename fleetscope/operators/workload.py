@@ -174,22 +174,34 @@ def active_session_groups(sessions: DataFrame) -> DataFrame:
 def latest_statement_stats(history: DataFrame) -> DataFrame:
     """Newest summary per (cluster, instance, digest) over current and history rows.
 
-    ``qps`` is executions over the whole seconds between first and last seen,
-    NULL when that is zero.
+    "Newest" is the greatest ``first_seen``, then current before history, then
+    the greatest ``last_seen``, then the smallest plan digest (NULL first).
+    It is one aggregation taking the minimum of an ordering struct, so a hot
+    digest is pre-aggregated on the map side instead of being ranked in one
+    window partition.  ``qps`` is executions over the whole seconds between
+    first and last seen, NULL when that is zero.
     """
-    w = Window.partitionBy("cluster", "instance", "digest").orderBy(
-        F.col("first_seen").desc(),
-        F.when(F.col("summary_kind") == "current", 0).otherwise(1),
-        F.col("last_seen").desc(),
-        F.col("plan_digest").asc_nulls_first(),
+    order = F.struct(
+        (-F.unix_micros("first_seen")).alias("a"),
+        F.when(F.col("summary_kind") == "current", 0).otherwise(1).alias("b"),
+        (-F.unix_micros("last_seen")).alias("c"),
+        F.col("plan_digest").alias("plan_digest"),
+        F.col("exec_count").alias("exec_count"),
+        F.col("avg_latency").alias("avg_latency_ns"),
+        F.col("avg_processed_keys").alias("avg_processed_keys"),
+        F.col("avg_result_rows").alias("avg_result_rows"),
+        F.col("first_seen").alias("first_seen"),
+        F.col("last_seen").alias("last_seen"),
+    )
+    latest = history.groupBy("cluster", "instance", "digest").agg(F.min(order).alias("_m")).select(
+        "cluster", "instance", "digest", "_m.*"
     )
-    latest = history.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     secs = whole_seconds_between("first_seen", "last_seen")
     return latest.select(
         "cluster", "instance", "digest", "plan_digest", "first_seen", "last_seen", "exec_count",
-        F.col("avg_latency").alias("avg_latency_ns"), "avg_processed_keys", "avg_result_rows",
-        F.try_divide(F.col("exec_count").cast("double"), secs.cast("double")).alias("qps"),
-    ).withColumn("qps", F.when(secs != 0, F.col("qps")))
+        "avg_latency_ns", "avg_processed_keys", "avg_result_rows",
+        F.when(secs != 0, F.col("exec_count").cast("double") / secs.cast("double")).alias("qps"),
+    )
 
 
 def latest_snapshot(sessions: DataFrame, as_of) -> DataFrame:

@@ -426,3 +426,7 @@ def stream_lock_stability(spark, root, out_root=None) -> DataFrame:
 
 def stream_growth_burst(spark, root, as_of=DEFAULT_AS_OF, out_root=None) -> DataFrame:
     return stream_growth.stream_growth_burst(spark, root, as_of, out_root)
+
+
+def lock_wait_components(spark, root) -> DataFrame:
+    return locks.lock_wait_components(_t(spark, root).lock_waits)
