@@ -187,3 +187,31 @@ def test_setting_value_classes(spark):
     df = spark.createDataFrame([("tidb", "n", v) for v in vals], "component string, name string, value string")
     r = catalog.setting_type_profile(df).first()
     assert (r.integer_count, r.decimal_count, r.boolean_count, r.ip_count, r.list_count, r.dict_count, r.text_count) == (3, 1, 1, 1, 1, 1, 3)
+
+
+def test_table_size_estimate(spark):
+    from fleetscope.operators import storage
+
+    usage = spark.createDataFrame(
+        [("c", "d", "t", "all", "n1", f"{i}.sst", s, w) for i, s in enumerate([100, 300, None]) for w in [False]]
+        + [("r", "d", "t", "all", "n1", f"{i}.sst", s, True) for i, s in enumerate([100, 300, None])],
+        "cluster string, db string, table_name string, scope string, node string, sst_name string, size bigint, write_only boolean",
+    )
+    totals = spark.createDataFrame([("r", 50, 100, 0, 0)], storage.CF_TOTALS)
+    got = {r.cluster: r.estimated_bytes for r in storage.table_sizes(usage, totals).collect()}
+    assert got == {"c": 600, "r": 900}
+
+
+def test_compaction_plan_flags_unknown_store(spark):
+    from fleetscope.operators import storage
+
+    regions = spark.createDataFrame(
+        [("c", "d", "t", "t", "data", None, 7, 1, "a:1", [(70, 1), (71, 2)]), ("c", "d", "u", "u", "data", None, 8, 1, "a:1", [(80, 1)])],
+        storage.REGIONS,
+    )
+    stores = spark.createDataFrame([("c", 1, "a:1")], storage.STORES)
+    plan = storage.compaction_plan(regions, stores, [("d", "t")]).collect()
+    assert len(plan) == 4
+    assert {(r.peer_id, r.family, r.skipped) for r in plan} == {(70, "default", False), (70, "write", False), (71, "default", True), (71, "write", True)}
+    stats = storage.table_region_stats(regions).filter("table_name = 't'").first()
+    assert (stats.data_regions, stats.index_regions, stats.total_regions, stats.partitioned, stats.index_count) == (1, 0, 1, False, 0)
