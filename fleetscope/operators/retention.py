@@ -184,3 +184,15 @@ def file_inventory(files: DataFrame, pattern: str) -> DataFrame:
     return files.filter((F.col("size") > 0) & F.col("path").rlike(pattern)).select(
         "cluster", "host", "mount", "path", "size", "mtime"
     ).distinct()
+
+
+def folder_inventory(spark, root: str, pattern: str):
+    """Files under ``root`` (recursively) whose path matches ``pattern``: path, size and modification time.
+
+    Uses the ``binaryFile`` source without its ``content`` column, so only
+    file metadata is listed, in parallel.  Empty files are not listed.
+    """
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return df.select("path", F.col("length").alias("size"), F.col("modificationTime").alias("mtime")).filter(
+        F.col("path").rlike(pattern) & (F.col("size") > 0)
+    )

@@ -51,3 +51,34 @@ def object_diff_check(spark: SparkSession, root: str, out_root: str | None = Non
     out_root = out_root or scratch_path(spark, "object_diff_check")
     publish_findings(findings, tables, out_root)
     return read_partitions(spark, out_root, "object_findings", "pair_id").select("pair_id", "kind", "object", "status")
+
+
+STATS_EXCLUDED = ["mysql", "information_schema", "performance_schema", "metrics_schema", "test"]
+
+
+def table_statistics(tables: DataFrame, indexes: DataFrame) -> DataFrame:
+    """Per-table statistics document: rows, sizes and index column lists, outside excluded schemas."""
+    from fleetscope.operators.catalog import index_lists
+
+    t = tables.filter(~F.lower("table_schema").isin(STATS_EXCLUDED)).dropDuplicates(["cluster", "table_schema", "table_name"])
+    ix = index_lists(indexes, ["cluster", "table_schema", "table_name", "key_name"]).groupBy("cluster", "table_schema", "table_name").agg(
+        F.array_sort(F.collect_list(F.struct("key_name", "columns", "non_unique"))).alias("indexes")
+    )
+    j = join_on(t, ix, ["cluster", "table_schema", "table_name"], "left")
+    return j.select(
+        "cluster", "table_schema", "table_name",
+        F.to_json(F.struct("table_type", "table_rows", "avg_row_length", "data_length", "index_length", "create_time", "indexes")).alias("stats"),
+    )
+
+
+def archive_statistics(stats: DataFrame, day, root: str, name: str = "statistics") -> str:
+    """Write one day's statistics as gzip-compressed JSON under ``<root>/<name>/day=<day>``, replacing that day."""
+    import os
+
+    out = stats.withColumn("day", F.lit(day).cast("date"))
+    path = os.path.join(root, name)
+    (
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
+        .partitionBy("day").json(path)
+    )
+    return path

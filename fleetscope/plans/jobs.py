@@ -430,3 +430,12 @@ def stream_growth_burst(spark, root, as_of=DEFAULT_AS_OF, out_root=None) -> Data
 
 def lock_wait_components(spark, root) -> DataFrame:
     return locks.lock_wait_components(_t(spark, root).lock_waits)
+
+
+def archive_statistics(spark, root, as_of=DEFAULT_AS_OF, store=None) -> DataFrame:
+    """Export today's per-table statistics (day of ``as_of``) as compressed JSON and read the export back."""
+    t = _t(spark, root)
+    store = store or scratch_path(spark, "statistics")
+    day = as_of[:10]
+    path = audit.archive_statistics(audit.table_statistics(t.table_catalog, t.index_catalog), day, store)
+    return spark.read.schema("cluster string, table_schema string, table_name string, stats string, day date").json(path)

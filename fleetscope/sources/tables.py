@@ -65,3 +65,25 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if _is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def read_system_table(spark: SparkSession, source: str, name: str, schema=None, schemas=(), schema_column: str = "table_schema",
+                      options: dict | None = None) -> DataFrame:
+    """Scan a system or metric table from Parquet files (``source`` a folder) or JDBC (``source`` a ``jdbc:`` URL).
+
+    ``schemas`` keeps only rows of those database schemas; the filter is
+    pushed to the Parquet scan or into the JDBC query.
+    """
+    if source.startswith("jdbc:"):
+        reader = spark.read.format("jdbc").option("url", source).option("dbtable", name)
+        for k, v in (options or {}).items():
+            reader = reader.option(k, v)
+        df = reader.load()
+    else:
+        reader = spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        df = reader.parquet(os.path.join(source, name))
+    if schemas:
+        df = df.filter(F.col(schema_column).isin(list(schemas)))
+    return df
