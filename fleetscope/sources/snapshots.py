@@ -41,7 +41,10 @@ def publish_partitions(result: DataFrame, root: str, name: str, column: str, col
     dtype = result.schema[column].dataType
     rows = result
     parts = [rows.withColumn(MARKER, F.lit(False))]
+    cached = None
     if collected is not None:
+        # the result feeds both its rows and the set of keys that have rows: compute it once
+        result = cached = result.persist()
         keys = _keys_frame(spark, column, dtype, collected)
         rows = join_on(result, keys, [column], "left_semi")
         empty = join_on(keys, result.select(column).distinct(), [column], "left_anti")
@@ -50,12 +53,16 @@ def publish_partitions(result: DataFrame, root: str, name: str, column: str, col
         ]).withColumn(MARKER, F.lit(True))
         parts = [rows.withColumn(MARKER, F.lit(False)), blank]
     out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    try:
+        (
+            out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(path)
+        )
+    finally:
+        if cached is not None:
+            cached.unpersist()
     return path
 
 

@@ -106,3 +106,28 @@ def test_folder_inventory_and_system_table(spark, scratch):
     assert got == {"binlog-001": 3}
     spark.createDataFrame([("a", 1), ("b", 2)], "table_schema string, n bigint").write.parquet(os.path.join(scratch, "sys"))
     assert read_system_table(spark, scratch, "sys", schemas=["b"]).count() == 1
+
+
+def test_snapshot_log_plain_and_gzip(spark, scratch):
+    import gzip
+
+    # made-up snapshot log in the layout the snapshot loop writes
+    rec = (
+        "\n\n>>>Record Snapshot Start 2024-03-14 10:00:00\n\n"
+        "Record information_schema.processlist:2024-03-14 10:00:00\n"
+        "*************************** 1. row ***************************\n      ID: 7\n    USER: root\n    INFO: select 1\n"
+        "*************************** 2. row ***************************\n      ID: 8\n    USER: app\n    INFO: NULL\n\n"
+        "Record information_schema.tidb_trx:2024-03-14 10:00:00\n\n"
+        "\n<<<Record snapshot end2024-03-14 10:00:01\n"
+    )
+    two = rec + rec.replace("10:00:00", "10:01:00")
+    with open(os.path.join(scratch, "snap_2024031410"), "w") as fh:
+        fh.write(two)
+    with gzip.open(os.path.join(scratch, "snap_2024031409.gz"), "wt") as fh:
+        fh.write(rec)
+    rows = documents.snapshot_log(spark, scratch).collect()
+    assert len(rows) == 6
+    first = sorted((r for r in rows if r.fields.get("ID") == "7"), key=lambda r: r.snapshot_ts)
+    assert [str(r.snapshot_ts) for r in first] == ["2024-03-14 10:00:00", "2024-03-14 10:00:00", "2024-03-14 10:01:00"]
+    assert {r.section for r in rows} == {"information_schema.processlist"}
+    assert first[0].fields == {"ID": "7", "USER": "root", "INFO": "select 1"}
