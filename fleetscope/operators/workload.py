@@ -26,14 +26,6 @@ from fleetscope.functions import (
 MIB = float(1 << 20)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def slow_query_digest(slow: DataFrame, start, end, k: int = 35) -> DataFrame:
     """Top ``k`` statement groups per cluster by total slow-log time in ``[start, end]``.
 
@@ -72,21 +64,18 @@ def slow_query_digest(slow: DataFrame, start, end, k: int = 35) -> DataFrame:
     )
     top = agg.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
 
-    winners = top.select(*keys, "last_time")
-    cand = rows.select(*keys, "time", "query", "plan")
-    on = _null_safe_on(cand, winners, keys) & (cand["time"] == winners["last_time"])
-    sample = (
-        cand.join(winners, on, "left_semi")
-        .groupBy(*keys)
+    # Pass two: the winners' latest rows, text included.  The top-k table (at
+    # most k rows per cluster) is consumed once, so its aggregation runs once.
+    cand = rows.select(*[F.col(c).alias(f"_c_{c}") for c in keys], F.col("time").alias("_c_time"), "query", "plan")
+    on = F.col("_c_time") == F.col("last_time")
+    for c in keys:
+        on = on & F.col(f"_c_{c}").eqNullSafe(F.col(c))
+    stats = list(top.columns)
+    out = (
+        top.join(cand, on)
+        .groupBy(*stats)
         .agg(F.min(F.struct("query", "plan")).alias("_s"))
-    )
-    out = top.join(sample, _null_safe_on(top, sample, keys), "left").select(
-        top["cluster"], top["digest"], top["plan_digest"],
-        "exec_count", "succ_count", "sum_query_time_s", "avg_query_time_s",
-        "sum_total_keys", "avg_total_keys", "sum_process_keys", "avg_process_keys",
-        "first_time", "last_time", "max_mem_mib", "max_disk_mib",
-        "avg_result_rows", "max_result_rows", "binding_count",
-        F.col("_s.query").alias("sample_query"), F.col("_s.plan").alias("sample_plan"),
+        .select(*stats, F.col("_s.query").alias("sample_query"), F.col("_s.plan").alias("sample_plan"))
     )
     return out
 
