@@ -21,13 +21,18 @@ def _ts(v):
 
 def mounts(metrics: DataFrame, as_of) -> DataFrame:
     """Mounts at ``as_of``: ``(cluster, host_ip, mountpoint, total_bytes, free_bytes, used_bytes)``."""
+    # A mount seen through several device series takes its size from the largest series that
+    # reports one and its free space from the largest series that reports free space, so a
+    # series missing one of the two samples does not blank out the other.
+    pair = F.struct("total_bytes", "available_bytes")
     cap = mount_capacity(metrics, as_of).groupBy("cluster", "host_ip", "mountpoint").agg(
-        F.max(F.struct("total_bytes", "available_bytes")).alias("_m")
+        F.max(F.when(F.col("total_bytes").isNotNull(), pair)).alias("_t"),
+        F.max(F.when(F.col("available_bytes").isNotNull(), pair)).alias("_a"),
     )
     return cap.select(
-        "cluster", "host_ip", "mountpoint", F.col("_m.total_bytes").alias("total_bytes"),
-        F.col("_m.available_bytes").alias("free_bytes"),
-        (F.col("_m.total_bytes") - F.col("_m.available_bytes")).alias("used_bytes"),
+        "cluster", "host_ip", "mountpoint", F.col("_t.total_bytes").alias("total_bytes"),
+        F.col("_a.available_bytes").alias("free_bytes"),
+        (F.col("_t.total_bytes") - F.col("_a.available_bytes")).alias("used_bytes"),
     )
 
 
