@@ -168,74 +168,84 @@ def metadata_lock_waits(mdl: DataFrame) -> DataFrame:
 CHECKPOINT_EVERY = 4
 
 
-def _cut(df: DataFrame, round_no: int = 0) -> DataFrame:
-    """Materialise one round of an iterative job.
-
-    Every ``CHECKPOINT_EVERY`` rounds the result is checkpointed into the
-    shared checkpoint folder, cutting the lineage so a lost executor never
-    replays more than a few rounds; in between it is persisted.
+def _cut(df: DataFrame, round_no: int = 0, flag: str | None = None) -> tuple[DataFrame, bool]:
+    """Materialise one round of an iterative job; returns it and whether any row has ``flag`` set.
+
+    The round is persisted by one aggregation that also reads the flag, so the
+    next round and the convergence test cost a single job.  Every
+    ``CHECKPOINT_EVERY`` rounds the persisted copy is also checkpointed into
+    the shared checkpoint folder, cutting the lineage so a lost executor never
+    replays more than a few rounds.
     """
+    out = df.persist()
+    probe = F.max(F.col(flag).cast("int")) if flag else F.lit(0)
+    changed = bool(out.agg(F.coalesce(probe, F.lit(0)).alias("_any")).first()["_any"])
     if round_no % CHECKPOINT_EVERY == 0:
         sc = df.sparkSession.sparkContext
         if sc.getCheckpointDir() is None:
             from fleetscope.session import checkpoint_root
 
             sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-        return df.checkpoint(eager=True)
-    out = df.persist()
-    out.count()
-    return out
+        cut = out.checkpoint(eager=True).persist()
+        out.unpersist()
+        return cut, changed
+    return out, changed
 
 
-def wait_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected component of every transaction of the (undirected) wait graph: ``(cluster, snapshot_ts, trx, component_id)``.
-
-    Min-label propagation: each round every node takes the smallest label
-    among itself and its neighbours, as one equi-join and aggregation on
-    ``(cluster, snapshot_ts, trx)``.  It stops when no label changes; rounds
-    are bounded by the largest component's diameter.
-    """
-    und = edges.select(*SNAP, F.col("waiter_trx_id").alias("src"), F.col("holder_trx_id").alias("dst")).unionByName(
-        edges.select(*SNAP, F.col("holder_trx_id").alias("src"), F.col("waiter_trx_id").alias("dst"))
-    )
-    labels = _cut(und.select(*SNAP, F.col("src").alias("trx")).distinct().withColumn("component_id", F.col("trx")))
-    for i in range(1, max_rounds + 1):
-        nb = join_on(und, labels.withColumnRenamed("trx", "src"), [*SNAP, "src"]).groupBy(*SNAP, F.col("dst").alias("trx")).agg(
-            F.min("component_id").alias("_nb")
-        )
-        nxt = join_on(labels, nb, [*SNAP, "trx"], "left").withColumn(
-            "_changed", F.coalesce(F.col("_nb") < F.col("component_id"), F.lit(False))
-        ).withColumn("component_id", F.least("component_id", F.coalesce("_nb", "component_id")))
-        nxt = _cut(nxt.drop("_nb"), i)
-        done = nxt.filter("_changed").limit(1).count() == 0
-        labels = nxt.drop("_changed")
-        if done:
-            break
-    return labels
+def wait_graph_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Component and chain depth of every transaction of the wait graph: ``(cluster, snapshot_ts, trx, component_id, depth)``.
 
+    Two iterations share each round, one equi-join of the edges with the
+    node states on ``(cluster, snapshot_ts, trx)`` and one aggregation:
 
-def chain_depths(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Longest wait chain from each transaction to a root, for transactions that reach no cycle.
+    * min-label propagation over the undirected graph: each node takes the
+      smallest label among itself and its neighbours, so ``component_id`` is
+      the smallest transaction of its connected component;
+    * peeling from the roots (Kahn's algorithm on wait-for edges): a waiter is
+      resolved once every holder it waits on is resolved, at one more than
+      their deepest.  Roots (transactions waiting on nobody) have depth 0;
+      transactions on, or waiting into, a cycle keep a NULL depth.
 
-    Peels the graph outward from the roots (Kahn's algorithm on wait-for
-    edges): a waiter is resolved once every holder it waits on is resolved,
-    at one more than their deepest.  Transactions on, or waiting into, a cycle
-    are never resolved.  Returns ``(cluster, snapshot_ts, trx, depth)``.
+    It stops when neither changes, after at most max(diameter, deepest chain)
+    + 1 rounds.
     """
-    outdeg = edges.groupBy(*SNAP, F.col("waiter_trx_id").alias("trx")).agg(F.count(F.lit(1)).alias("_out"))
-    holders = edges.select(*SNAP, F.col("holder_trx_id").alias("trx")).distinct()
-    resolved = _cut(join_on(holders, outdeg.select(*SNAP, "trx"), [*SNAP, "trx"], "left_anti").withColumn("depth", F.lit(0)))
+    und = edges.select(
+        *SNAP, F.col("waiter_trx_id").alias("trx"), F.col("holder_trx_id").alias("dst"), F.lit(False).alias("_to_waiter")
+    ).unionByName(
+        edges.select(*SNAP, F.col("holder_trx_id").alias("trx"), F.col("waiter_trx_id").alias("dst"), F.lit(True).alias("_to_waiter"))
+    )
+    # The edges never change: hash them once by the join key and keep them, so
+    # each round's join shuffles only the node states, never the edge list.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    und = und.repartition(parts, *SNAP, "trx").persist()
+    out_degree = und.groupBy(*SNAP, "trx").agg(F.count_if(~F.col("_to_waiter")).alias("_out"))
+    state, _ = _cut(out_degree.select(
+        *SNAP, "trx", "_out", F.col("trx").alias("component_id"),
+        F.when(F.col("_out") == 0, F.lit(0)).alias("depth"),
+    ))
     for i in range(1, max_rounds + 1):
-        cand = join_on(
-            edges.withColumnRenamed("holder_trx_id", "trx"), resolved, [*SNAP, "trx"]
-        ).groupBy(*SNAP, F.col("waiter_trx_id").alias("trx")).agg(F.count(F.lit(1)).alias("_n"), F.max("depth").alias("_d"))
-        new = join_on(cand, outdeg, [*SNAP, "trx"]).filter(F.col("_n") == F.col("_out"))
-        new = join_on(new, resolved.select(*SNAP, "trx"), [*SNAP, "trx"], "left_anti").select(*SNAP, "trx", (F.col("_d") + 1).alias("depth"))
-        new = new.persist()
-        if new.limit(1).count() == 0:
+        from_resolved_holder = F.col("_to_waiter") & F.col("depth").isNotNull()
+        msgs = join_on(und, state.select(*SNAP, "trx", "component_id", "depth"), [*SNAP, "trx"]).groupBy(
+            *SNAP, F.col("dst").alias("trx")
+        ).agg(
+            F.min("component_id").alias("_nb"),
+            F.count_if(from_resolved_holder).alias("_n"),
+            F.max(F.when(from_resolved_holder, F.col("depth"))).alias("_d"),
+        )
+        j = join_on(state, msgs, [*SNAP, "trx"], "left")
+        new_depth = F.coalesce(F.col("depth"), F.when((F.col("_out") > 0) & (F.col("_n") == F.col("_out")), F.col("_d") + 1))
+        nxt = j.select(
+            *SNAP, "trx", "_out",
+            F.least("component_id", F.coalesce("_nb", "component_id")).alias("component_id"),
+            new_depth.alias("depth"),
+            (F.coalesce(F.col("_nb") < F.col("component_id"), F.lit(False)) | (F.col("depth").isNull() & new_depth.isNotNull())).alias("_changed"),
+        )
+        nxt, changed = _cut(nxt, i, "_changed")
+        state.unpersist()
+        state = nxt
+        if not changed:
             break
-        resolved = _cut(resolved.unionByName(new), i)
-    return resolved
+    return state.select(*SNAP, "trx", "component_id", "depth")
 
 
 def lock_wait_components(waits: DataFrame) -> DataFrame:
@@ -245,9 +255,8 @@ def lock_wait_components(waits: DataFrame) -> DataFrame:
     transactions that reach no cycle; NULL when the component has no root.
     """
     edges = wait_edges(waits).persist()
-    comp = wait_components(edges)
-    depth = chain_depths(edges)
-    nodes = join_on(comp, depth, [*SNAP, "trx"], "left")
+    nodes = wait_graph_labels(edges)
+    comp = nodes.select(*SNAP, "trx", "component_id")
     per = nodes.groupBy(*SNAP, "component_id").agg(
         F.count(F.lit(1)).alias("trx_count"),
         F.count_if(F.col("depth") == 0).alias("root_count"),

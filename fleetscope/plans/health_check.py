@@ -9,6 +9,7 @@ failure stays confined to the clusters that cause it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,14 +46,18 @@ COLLECTORS: dict[str, Collector] = {
 }
 
 
-def _collect_one(spark, root, store, name, fn, as_of, clusters) -> list[str]:
-    """Run one collector; returns the clusters it failed for."""
+def _collect_one(spark, root, store, name, fn, as_of, clusters: DataFrame) -> list[str]:
+    """Run one collector; returns the clusters it failed for.
+
+    The cluster list reaches the driver only when the fleet-wide run fails and
+    each cluster is retried on its own.
+    """
     try:
         publish_cluster_snapshot(fn(FleetTables(spark, root), as_of), clusters, store, name)
         return []
     except Exception:
         failed = []
-        for c in clusters:
+        for c in [r.cluster for r in clusters.collect()]:
             try:
                 publish_cluster_snapshot(fn(FleetTables(spark, root, clusters=[c]), as_of), [c], store, name)
             except Exception:
@@ -60,17 +65,24 @@ def _collect_one(spark, root, store, name, fn, as_of, clusters) -> list[str]:
         return failed
 
 
-def health_check_collect(spark: SparkSession, root: str, as_of, store: str | None = None) -> DataFrame:
+def health_check_collect(
+    spark: SparkSession, root: str, as_of, store: str | None = None, concurrency: int = 5
+) -> DataFrame:
     """Run every collector for the fleet under ``root``, store each result per cluster under ``store``.
 
-    Returns ``(cluster, result, rows)``: each stored result's row count per
-    cluster of the inventory, 0 included, NULL where the collector failed.
+    Up to ``concurrency`` collectors run at once as separate Spark jobs, so
+    small collectors fill the executors that one collector alone would leave
+    idle.  Returns ``(cluster, result, rows)``: each stored result's row count
+    per cluster of the inventory, 0 included, NULL where the collector failed.
     """
     use_utc(spark)
     store = store or scratch_path(spark, "health_check")
-    cluster_df = FleetTables(spark, root).fleet_nodes.select("cluster").distinct()
-    clusters = [r.cluster for r in cluster_df.collect()]
-    failures = {name: _collect_one(spark, root, store, name, fn, as_of, clusters) for name, fn in COLLECTORS.items()}
+    cluster_df = FleetTables(spark, root).fleet_nodes.select("cluster").distinct().persist()
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        running = {
+            name: pool.submit(_collect_one, spark, root, store, name, fn, as_of, cluster_df) for name, fn in COLLECTORS.items()
+        }
+        failures = {name: f.result() for name, f in running.items()}
     counts = None
     for name in COLLECTORS:
         stored = read_cluster_snapshots(spark, store, name).groupBy("cluster").agg(F.count(F.lit(1)).alias("rows"))
