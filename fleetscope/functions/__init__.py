@@ -1,6 +1,7 @@
 """Column expressions shared by the operators."""
 
 from fleetscope.functions.columns import (
+    broadcast_if_small,
     before_first_colon,
     before_last_colon,
     bytes_text,

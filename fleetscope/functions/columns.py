@@ -73,6 +73,27 @@ def bytes_text(col) -> Column:
     )
 
 
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else ``df`` as it is.
+
+    Used for join sides whose size follows the fleet (one row per cluster,
+    store or requested table) rather than the data.  The side is persisted and
+    counted up to ``max_rows + 1`` rows, so the check costs one pass over a
+    small result that the join then reads from memory.  Above the bound the join
+    stays a shuffle join, where adaptive execution splits skewed partitions.
+    A streaming side is returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    small = df.persist()
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    return small
+
+
 def latest_per(df: DataFrame, keys: list[str], ts: str, as_of=None, alias: str = "latest_ts") -> DataFrame:
     """Rows of ``df`` at the latest ``ts`` (not after ``as_of``) of each ``keys`` group.
 
@@ -84,9 +105,10 @@ def latest_per(df: DataFrame, keys: list[str], ts: str, as_of=None, alias: str =
     src = df if as_of is None else df.filter(F.col(ts) <= F.lit(as_of).cast("timestamp"))
     latest = src.groupBy(*keys).agg(F.max(ts).alias(alias))
     if list(keys) == ["cluster"]:
-        # one row per cluster: bounded by the fleet size, so it is broadcast and
-        # a cluster holding a large share of rows never lands in one join task
-        latest = F.broadcast(latest)
+        # one row per cluster: bounded by the fleet size, so it is broadcast
+        # (after a size check) and a cluster holding a large share of rows
+        # never lands in one join task
+        latest = broadcast_if_small(latest)
     return src.join(latest, keys).filter(F.col(ts) == F.col(alias)).drop(alias)
 
 

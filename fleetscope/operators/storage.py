@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetscope.functions import join_on
+from fleetscope.functions import broadcast_if_small, join_on
+from fleetscope.functions.columns import BROADCAST_MAX_ROWS
 
 REGIONS = StructType.fromJson({"type": "struct", "fields": [
     {"name": n, "type": t, "nullable": True, "metadata": {}} for n, t in [
@@ -86,7 +87,7 @@ def table_sizes(usage: DataFrame, cf_totals: DataFrame) -> DataFrame:
         F.coalesce(F.sum("size"), F.lit(0)).alias("known_bytes"),
         F.bool_or("write_only").alias("write_only"),
     )
-    g = join_on(g, F.broadcast(cf_totals), ["cluster"], "left")
+    g = join_on(g, broadcast_if_small(cf_totals), ["cluster"], "left")
     base = F.when(F.col("sized_files") > 0, F.col("known_bytes").cast("double") * F.col("files") / F.col("sized_files")).otherwise(0.0)
     by_bytes = (F.col("default_bytes") != 0) & (F.col("write_bytes") != 0)
     by_files = (F.col("default_files") != 0) & (F.col("write_files") != 0)
@@ -113,7 +114,8 @@ def compaction_plan(regions: DataFrame, stores: DataFrame, tables: Sequence[tupl
     r = regions
     if tables:
         wanted = r.sparkSession.createDataFrame(list(tables), "db string, table_name string")
-        r = join_on(r, F.broadcast(wanted), ["db", "table_name"], "left_semi")
+        wanted = F.broadcast(wanted) if len(tables) <= BROADCAST_MAX_ROWS else wanted
+        r = join_on(r, wanted, ["db", "table_name"], "left_semi")
     peers = r.select(*TKEY, "region_id", F.explode("peers").alias("p")).select(
         *TKEY, "region_id", F.col("p.id").alias("peer_id"), F.col("p.store_id").alias("store_id")
     ).distinct()

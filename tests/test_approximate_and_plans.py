@@ -68,3 +68,23 @@ def test_slow_log_scan_prunes_columns_and_pushes_filters(spark, data_root):
     top = jobs.statement_top(spark, os.path.join(data_root, "sf0.001"))
     scan = top._jdf.queryExecution().executedPlan().toString()
     assert "query_sample_text" not in scan and "prev_sample_text" not in scan
+
+
+def _executed_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from fleetscope.functions import broadcast_if_small
+
+    big = spark.range(0, 1000).withColumn("k", F.col("id") % 7)
+    side = spark.createDataFrame([(k, f"v{k}") for k in range(7)], "k long, v string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = big.join(broadcast_if_small(side, max_rows=10), "k")
+        large = big.join(broadcast_if_small(side, max_rows=3), "k")
+        assert "BroadcastHashJoin" in _executed_plan(small)
+        assert "BroadcastHashJoin" not in _executed_plan(large)
+        assert small.count() == large.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
