@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions import distinct_rows, join_on
+from fleetscope.functions import distinct_rows, exact_sum, join_on
 
 
 def _user_rows(slow: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def digest_daily_trend(slow: DataFrame) -> DataFrame:
     daily = r.groupBy("digest", "day").agg(
         F.count(F.lit(1)).alias("exec_count"),
         F.count_distinct("cluster").alias("clusters"),
-        F.sum("query_time").alias("total_s"),
+        # summed as exact decimals: the total does not change with partitioning or row order
+        exact_sum("query_time").cast("double").alias("total_s"),
     )
     prev = daily.select("digest", F.date_add("day", 1).alias("day"), F.col("total_s").alias("prev_total_s"))
     j = join_on(daily, prev, ["digest", "day"], "left")
