@@ -26,7 +26,17 @@ DIGEST_RE = r"^[0-9a-f]{64}$"
 
 
 def _write(df: DataFrame, path: str, partitions) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    """Write ``df`` partitioned by ``partitions``, replacing only the partitions it holds.
+
+    The rebalance hint groups each partition's rows into few tasks before the
+    write, so a directory gets a few large files instead of one file per
+    upstream task; adaptive execution splits a directory that holds a large
+    share of the rows (a hot cluster or day) across several tasks.
+    """
+    (
+        df.hint("rebalance", *partitions)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    )
 
 
 def slow_log_problem() -> F.Column:
