@@ -78,7 +78,7 @@ def archive_statistics(stats: DataFrame, day, root: str, name: str = "statistics
     out = stats.withColumn("day", F.lit(day).cast("date"))
     path = os.path.join(root, name)
     (
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
+        out.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
         .partitionBy("day").json(path)
     )
     return path

@@ -55,7 +55,8 @@ def publish_partitions(result: DataFrame, root: str, name: str, column: str, col
     out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     try:
         (
-            out.write.mode("overwrite")
+            # a few files per key; adaptive execution splits a key holding many rows
+            out.hint("rebalance", column).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .parquet(path)
@@ -115,7 +116,9 @@ def append_size_history(tables: DataFrame, as_of, root: str, name: str = "size_h
     rows = size_history_rows(tables, as_of)
     rows = rows.withColumn("day", F.to_date("captured_at")).withColumn("batch", F.unix_micros("captured_at"))
     path = os.path.join(root, name)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path)
+    rows.hint("rebalance", "day", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "day", "batch"
+    ).parquet(path)
     return path
 
 
