@@ -271,3 +271,60 @@ def lock_wait_components(waits: DataFrame) -> DataFrame:
         *SNAP, "component_id", "trx_count", "edge_count", "root_count", "has_cycle",
         F.when(F.col("root_count") > 0, F.col("_max_depth")).cast("int").alias("max_depth"),
     )
+
+
+# Layout of a waited-on key (hex): "74" ('t'), the table id as 8 big-endian bytes with the sign
+# bit flipped, then "5F72" ('_r') for a row or "5F69" ('_i') for an index entry.
+TABLE_KEY_RE = r"^74[0-9A-F]{16}5F(72|69)"
+SIGN_FLIP = "9223372036854775808"
+
+
+def key_table(key_col: str = "key") -> tuple[F.Column, F.Column]:
+    """Table id and key kind (``row``, ``index`` or ``other``) decoded from a hex lock key.
+
+    Keys that do not follow the table-key layout get a NULL table id and kind ``other``.
+    """
+    k = F.upper(F.col(key_col))
+    ok = k.rlike(TABLE_KEY_RE)
+    tid = (F.conv(F.substring(k, 3, 16), 16, 10).cast("decimal(20,0)") - F.lit(SIGN_FLIP).cast("decimal(20,0)")).cast("bigint")
+    kind = F.when(ok & (F.substring(k, 19, 4) == "5F72"), "row").when(ok, "index").otherwise("other")
+    return F.when(ok, tid), kind
+
+
+def lock_hot_tables(waits: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` tables per cluster whose rows are waited on most often (a hot-table report).
+
+    Waits are the distinct lock-wait rows (snapshot, waiter, holder, key); the
+    table comes from the waited-on key.  Per table: waits on row and index keys,
+    distinct keys, distinct waiting transactions, snapshots with waits, the most
+    transactions waiting on it in one snapshot, and the first and last such
+    snapshot.  Ranked by waits, then table id; keys of another layout form one
+    group with a NULL table id.  Both aggregations combine map-side, and the
+    top-``k`` cut is applied per partition before the ranking shuffle, so a hot
+    table or cluster never gathers its rows in one task.
+    """
+    tid, kind = key_table("key")
+    w = waits.distinct().select(*SNAP, "trx_id", "key", tid.alias("table_id"), kind.alias("key_kind"))
+    per_table = w.groupBy("cluster", "table_id").agg(
+        F.count(F.lit(1)).alias("waits"),
+        F.count_if(F.col("key_kind") == "row").alias("row_key_waits"),
+        F.count_if(F.col("key_kind") == "index").alias("index_key_waits"),
+        F.count_distinct("key").alias("keys"),
+        F.count_distinct("trx_id").alias("waiting_trx"),
+        F.count_distinct("snapshot_ts").alias("snapshots"),
+        F.min("snapshot_ts").alias("first_seen"),
+        F.max("snapshot_ts").alias("last_seen"),
+    )
+    peak = w.groupBy("cluster", "table_id", "snapshot_ts").agg(F.count_distinct("trx_id").alias("_n")).groupBy(
+        "cluster", "table_id"
+    ).agg(F.max("_n").alias("peak_waiting_trx"))
+    j = join_on(per_table, peak, ["cluster", "table_id"], null_safe=("table_id",))
+    rank = Window.partitionBy("cluster").orderBy(F.col("waits").desc(), F.col("table_id").asc_nulls_last())
+    return (
+        j.withColumn("rank", F.row_number().over(rank))
+        .filter(F.col("rank") <= k)
+        .select(
+            "cluster", "rank", "table_id", "waits", "row_key_waits", "index_key_waits", "keys", "waiting_trx",
+            "snapshots", "peak_waiting_trx", "first_seen", "last_seen",
+        )
+    )

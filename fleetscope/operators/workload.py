@@ -80,6 +80,50 @@ def slow_query_digest(slow: DataFrame, start, end, k: int = 35) -> DataFrame:
     return out
 
 
+def plan_regressions(slow: DataFrame, start, end, factor: float = 2.0, min_execs: int = 2) -> DataFrame:
+    """Statements whose slowest execution plan is at least ``factor`` times slower than their fastest.
+
+    Over distinct non-internal slow-log rows in ``[start, end]`` with a known
+    plan digest, each ``(cluster, digest, plan_digest)`` plan gets its
+    executions and mean time (exact sum over executions, 6 dp half-up); plans
+    with fewer than ``min_execs`` executions are left out as noise.  A digest
+    with two or more such plans is reported when
+    ``slowdown = round(worst mean / best mean, 2) >= factor``.  Ties pick the
+    smallest plan digest as best and the largest as worst.  ``latest_plan_digest``
+    is the plan of the digest's last execution, so ``latest_is_worst`` marks
+    statements currently running their slow plan.  Both aggregations combine
+    map-side, so a digest holding a large share of the rows stays spread out.
+    """
+    rows = slow.filter(
+        F.col("time").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+        & ~F.col("is_internal")
+        & F.col("plan_digest").isNotNull()
+    )
+    plans = distinct_rows(rows, wide=("query", "plan")).groupBy("cluster", "digest", "plan_digest").agg(
+        F.count(F.lit(1)).alias("execs"),
+        (exact_sum("query_time") / F.count(F.lit(1))).alias("_mean"),
+        F.max("time").alias("_last"),
+    ).filter(F.col("execs") >= min_execs)
+    plans = plans.withColumn("mean_s", round_half_up("_mean", 6))
+    per = plans.groupBy("cluster", "digest").agg(
+        F.count(F.lit(1)).alias("plans"),
+        F.min(F.struct("mean_s", "plan_digest", "execs")).alias("_best"),
+        F.max(F.struct("mean_s", "plan_digest", "execs")).alias("_worst"),
+        F.max(F.struct("_last", "plan_digest")).alias("_latest"),
+    ).filter(F.col("plans") >= 2)
+    slowdown = F.when(F.col("_best.mean_s") > 0, round_half_up(F.col("_worst.mean_s") / F.col("_best.mean_s"), 2))
+    return per.select(
+        "cluster", "digest", "plans",
+        F.col("_best.plan_digest").alias("best_plan_digest"), F.col("_best.mean_s").alias("best_mean_s"),
+        F.col("_best.execs").alias("best_execs"),
+        F.col("_worst.plan_digest").alias("worst_plan_digest"), F.col("_worst.mean_s").alias("worst_mean_s"),
+        F.col("_worst.execs").alias("worst_execs"),
+        slowdown.alias("slowdown"),
+        F.col("_latest.plan_digest").alias("latest_plan_digest"),
+        (F.col("_latest.plan_digest") == F.col("_worst.plan_digest")).alias("latest_is_worst"),
+    ).filter(F.col("slowdown") >= factor)
+
+
 def statement_top(history: DataFrame, min_latency_ms: float = 50, k: int = 30) -> DataFrame:
     """The ``k`` most executed statements per instance and summary interval.
 

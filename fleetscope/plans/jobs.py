@@ -40,6 +40,10 @@ def slow_query_digest(spark, root, start=DEFAULT_START, end=DEFAULT_AS_OF, k=35)
     return workload.slow_query_digest(_t(spark, root).slow_log, start, end, k)
 
 
+def plan_regressions(spark, root, start=DEFAULT_START, end=DEFAULT_AS_OF, factor=2.0, min_execs=2) -> DataFrame:
+    return workload.plan_regressions(_t(spark, root).slow_log, start, end, factor, min_execs)
+
+
 def statement_top(spark, root, min_latency_ms=50, k=30) -> DataFrame:
     return workload.statement_top(_t(spark, root).stmt_history, min_latency_ms, k)
 
@@ -432,6 +436,10 @@ def lock_wait_components(spark, root) -> DataFrame:
     return locks.lock_wait_components(_t(spark, root).lock_waits)
 
 
+def lock_hot_tables(spark, root, k=20) -> DataFrame:
+    return locks.lock_hot_tables(_t(spark, root).lock_waits, k)
+
+
 def archive_statistics(spark, root, as_of=DEFAULT_AS_OF, store=None) -> DataFrame:
     """Export today's per-table statistics (day of ``as_of``) as compressed JSON and read the export back."""
     t = _t(spark, root)
