@@ -37,3 +37,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of ``name``."""
     return os.path.join(checkpoint_root(spark), "fleetscope", f"{name}-{uuid.uuid4().hex}")
+
+
+# Settings the jobs are planned for on a large cluster.  Shuffles start with many
+# partitions and adaptive execution coalesces them to about the advisory size, so
+# one setting serves every scale; skewed join and rebalance partitions are split.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_scale_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """Set ``SCALE_SETTINGS`` (and optionally the starting shuffle partition count) where the session leaves them unset.
+
+    Values the cluster or the caller already chose are kept.  For about 100 TB
+    of input a starting count of a few tens of thousands of shuffle partitions
+    lets adaptive execution coalesce down rather than spill.
+    """
+    for key, value in SCALE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    if shuffle_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(int(shuffle_partitions)))
+    return spark

@@ -88,3 +88,18 @@ def test_broadcast_only_below_the_row_bound(spark):
         assert small.count() == large.count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_scale_settings_keep_chosen_values(spark):
+    from fleetscope.session import SCALE_SETTINGS, apply_scale_settings
+
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(key, "64m")
+    try:
+        apply_scale_settings(spark)
+        assert spark.conf.get(key) == "64m"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == SCALE_SETTINGS["spark.sql.adaptive.skewJoin.enabled"]
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    finally:
+        spark.conf.unset(key)
