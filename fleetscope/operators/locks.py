@@ -181,11 +181,9 @@ def _cut(df: DataFrame, round_no: int = 0, flag: str | None = None) -> tuple[Dat
     probe = F.max(F.col(flag).cast("int")) if flag else F.lit(0)
     changed = bool(out.agg(F.coalesce(probe, F.lit(0)).alias("_any")).first()["_any"])
     if round_no % CHECKPOINT_EVERY == 0:
-        sc = df.sparkSession.sparkContext
-        if sc.getCheckpointDir() is None:
-            from fleetscope.session import checkpoint_root
+        from fleetscope.session import ensure_checkpoint_dir
 
-            sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+        ensure_checkpoint_dir(df.sparkSession)
         cut = out.checkpoint(eager=True).persist()
         out.unpersist()
         return cut, changed

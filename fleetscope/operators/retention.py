@@ -6,10 +6,11 @@ whole fleet.  Plans are tables; nothing is deleted or compressed here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions import join_on, round_half_up, tso_to_timestamp, whole_seconds_between
+from fleetscope.functions.running import running_totals
 from fleetscope.operators.hosts import mount_capacity
 
 DAY_S = 86400
@@ -76,10 +77,10 @@ def prune_plan(
 ) -> DataFrame:
     """Oldest files to delete on alarmed mounts until usage would fall to the target.
 
-    The running total per mount is a two-level prefix sum: hourly totals are
-    summed per mount in a small window, then each hour's files are summed in a
-    window partitioned by (mount, hour).  No task has to hold a whole mount's
-    listing, however many files it has.
+    The running total per mount comes from ``running_totals``: the listing is
+    range-partitioned by mount, time and path, so no task holds more than one
+    partition's share of a mount's files, however many files one mount or
+    one hour has.
     """
     alarmed = mount_alarms(metrics, as_of, "archive").select(
         "cluster", F.col("host_ip").alias("host"), F.col("mountpoint").alias("mount"), "total_bytes", "used_bytes"
@@ -90,25 +91,16 @@ def prune_plan(
     ).drop("_burst")
     mkey = ["cluster", "host", "mount"]
     f = files.filter((F.col("file_kind") == file_kind) & (F.col("mtime") <= _ts(as_of))).select(*mkey, "path", "size", "mtime").distinct()
-    f = join_on(f, target.select(*mkey), mkey, "left_semi").withColumn("_hour", F.date_trunc("hour", "mtime"))
-    hours = f.groupBy(*mkey, "_hour").agg(F.sum("size").alias("_hbytes"), F.count(F.lit(1)).alias("_hfiles"))
-    hw = Window.partitionBy(*mkey).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.withColumn("_before_bytes", F.coalesce(F.sum("_hbytes").over(hw), F.lit(0))).withColumn(
-        "_before_files", F.coalesce(F.sum("_hfiles").over(hw), F.lit(0))
-    )
-    fw = Window.partitionBy(*mkey, "_hour").orderBy("mtime", "path")
-    f = f.withColumn("_in_bytes", F.sum("size").over(fw.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "_in_no", F.row_number().over(fw)
-    )
-    f = join_on(f, hours.select(*mkey, "_hour", "_before_bytes", "_before_files"), [*mkey, "_hour"])
+    f = join_on(f, target.select(*mkey), mkey, "left_semi")
+    f = running_totals(f, mkey, ["mtime", "path"], "size", "_running", "_order_no")
     f = join_on(f, target, mkey)
-    running = F.col("_before_bytes") + F.col("_in_bytes")
+    running = F.col("_running")
     after = (F.col("used_bytes") - running) / F.col("total_bytes")
     before = (F.col("used_bytes") - running + F.col("size")) / F.col("total_bytes")
     keep = (after >= F.col("_target")) | (F.lit(reach_target) & (before >= F.col("_target")))
     return f.filter(keep).select(
         *mkey, "path", "size", "mtime",
-        (F.col("_before_files") + F.col("_in_no")).cast("bigint").alias("order_no"),
+        F.col("_order_no").alias("order_no"),
         after.alias("projected_ratio"),
     )
 

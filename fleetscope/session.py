@@ -34,6 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Points ``DataFrame.checkpoint`` at the shared checkpoint root if nothing else set it."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of ``name``."""
     return os.path.join(checkpoint_root(spark), "fleetscope", f"{name}-{uuid.uuid4().hex}")
