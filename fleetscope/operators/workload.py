@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions import (
     before_last_colon,
+    broadcast_if_small,
     distinct_rows,
     exact_sum,
     join_on,
@@ -64,8 +65,10 @@ def slow_query_digest(slow: DataFrame, start, end, k: int = 35) -> DataFrame:
     )
     top = agg.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k).drop("_rank")
 
-    # Pass two: the winners' latest rows, text included.  The top-k table (at
-    # most k rows per cluster) is consumed once, so its aggregation runs once.
+    # Pass two: the winners' latest rows, text included.  The top-k table holds
+    # at most k rows per cluster, so after a row-count check it is broadcast and
+    # the text-bearing log rows are matched where they are read, never shuffled.
+    top = broadcast_if_small(top)
     cand = rows.select(*[F.col(c).alias(f"_c_{c}") for c in keys], F.col("time").alias("_c_time"), "query", "plan")
     on = F.col("_c_time") == F.col("last_time")
     for c in keys:
