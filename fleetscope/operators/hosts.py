@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions import before_first_colon, exact_sum, join_on, round_half_up, whole_seconds_between
+from fleetscope.functions import before_first_colon, broadcast_if_small, exact_sum, join_on, round_half_up, whole_seconds_between
 
 GIB = float(1 << 30)
 MIB = float(1 << 20)
@@ -115,7 +115,8 @@ def memory_trend(metrics: DataFrame, nodes: DataFrame, as_of, days: int = 7) ->
     s = _window(metrics, "node_memory_usage", as_of, days * 24 * 60, closed_start=True).filter(F.col("value").isNotNull())
     s = s.select("cluster", before_first_colon("instance").alias("host_ip"), "time", "value")
     g = s.groupBy("cluster", "host_ip", "time").agg(F.max("value").alias("value"))
-    g = join_on(g, host_names(nodes), ["cluster", "host_ip"])
+    # one name per machine: broadcast after a size check, so the samples are not shuffled again
+    g = join_on(g, broadcast_if_small(host_names(nodes)), ["cluster", "host_ip"])
     return g.select("cluster", "host_ip", "hostname", "time", round_half_up(F.col("value") / 100, 2).alias("usage_ratio"))
 
 
@@ -179,7 +180,8 @@ def disk_io_from_samples(s: DataFrame, metrics: DataFrame) -> DataFrame:
         F.max(F.when(F.col("metric") == "tikv_disk_write_bytes", F.col("value"))).alias("_wb"),
     )
     j = join_on(dev.filter(F.col("_iops").isNotNull()), host.filter(F.col("_idle").isNotNull()), ["cluster", "host_ip", "minute"])
-    j = join_on(j, device_mounts(metrics), ["cluster", "host_ip", "device"])
+    # one mount per machine and device: broadcast after a size check, so the minutes stay in place
+    j = join_on(j, broadcast_if_small(device_mounts(metrics)), ["cluster", "host_ip", "device"])
     return j.select(
         "cluster", "host_ip", "device", "mountpoint", "minute",
         round_half_up("_iops", 2).alias("iops"),
