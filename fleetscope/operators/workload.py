@@ -339,7 +339,8 @@ def connections_by_instance(sessions: DataFrame, nodes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_sessions"),
         F.count_if(F.col("command") != "Sleep").alias("active_sessions"),
     )
-    return agg.join(_server_hostnames(nodes), ["cluster", "instance"], "left").select(
+    # one name per server: broadcast after a size check, so the per-snapshot counts stay in place
+    return agg.join(broadcast_if_small(_server_hostnames(nodes)), ["cluster", "instance"], "left").select(
         "cluster", "snapshot_ts", "instance", "hostname", "total_sessions", "active_sessions"
     )
 
