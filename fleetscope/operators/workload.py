@@ -177,28 +177,35 @@ def active_session_groups(sessions: DataFrame) -> DataFrame:
 
     ``users`` and ``ips`` show each distinct value of the group with the
     number of that user's (or client IP's) sessions in the whole snapshot,
-    sleeping ones and other instances included.  Per-snapshot counts are a
-    separate small aggregation joined back, so no window spans a snapshot.
-    The id lists are bounded by a server's connection limit.
+    sleeping ones and other instances included.  The session rows, SQL text
+    and all, go through one shuffle into the group aggregation (combined on
+    the map side); the labels are built from the narrow distinct (group, user)
+    and (group, IP) pairs joined to the per-snapshot counts, and joined back
+    at one row per group.  No window spans a snapshot.  The id lists are
+    bounded by a server's connection limit.
     """
     base = sessions.withColumn("_ip", before_last_colon("host"))
     snap = ["cluster", "snapshot_ts"]
-    ucnt = _labelled_counts(base.groupBy(*snap, "user").agg(F.count(F.lit(1)).alias("_nu")), "user", "_nu")
-    icnt = _labelled_counts(base.groupBy(*snap, "_ip").agg(F.count(F.lit(1)).alias("_ni")), "_ip", "_ni")
+    gkey = ["cluster", "snapshot_ts", "instance", "digest"]
     act = base.filter(F.col("command") != "Sleep")
-    act = join_on(act, ucnt, [*snap, "user"], "left", null_safe=("user",))
-    act = join_on(act, icnt, [*snap, "_ip"], "left", null_safe=("_ip",))
-    grp = act.groupBy("cluster", "snapshot_ts", "instance", "digest").agg(
+    grp = act.groupBy(*gkey).agg(
         F.count(F.lit(1)).alias("active_count"),
         (F.lit(2.0) * F.avg("time")).alias("est_duration_s"),
         F.sum("time").alias("sum_time_s"),
         F.sum("mem").alias("sum_mem"),
         F.sum("disk").alias("sum_disk"),
-        _join_labels("_user_label").alias("users"),
-        _join_labels("__ip_label").alias("ips"),
         F.array_sort(F.collect_list("id")).alias("session_ids"),
         F.min(F.when(F.col("info").isNotNull(), F.struct("id", "info"))).alias("_sample"),
     )
+
+    def labels(col_name: str, out: str) -> DataFrame:
+        counts = base.groupBy(*snap, col_name).agg(F.count(F.lit(1)).alias("_n"))
+        pairs = act.select(*gkey, col_name).distinct()
+        named = _labelled_counts(join_on(pairs, counts, [*snap, col_name], "left", null_safe=(col_name,)), col_name, "_n")
+        return named.groupBy(*gkey).agg(_join_labels(f"_{col_name}_label").alias(out))
+
+    grp = join_on(grp, labels("user", "users"), gkey, "left", null_safe=tuple(gkey))
+    grp = join_on(grp, labels("_ip", "ips"), gkey, "left", null_safe=tuple(gkey))
     return grp.select(
         "cluster", "snapshot_ts", "instance", "digest", "active_count", "est_duration_s",
         "sum_time_s", "sum_mem", "sum_disk", "users", "ips", "session_ids",
