@@ -53,11 +53,14 @@ def lock_edges(waits: DataFrame, max_depth: int = 0) -> DataFrame:
     return found.select(*SNAP, "waiter_trx_id", "holder_trx_id", F.col("level").cast("int"), "root_holder_trx_id")
 
 
-def _ends(trx: DataFrame, sessions: DataFrame) -> DataFrame:
+def _ends(trx: DataFrame, sessions: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Transactions with their session's instance, user and client; only those in ``wanted`` (snapshot, trx_id) if given."""
     t = trx.select(
         *SNAP, F.col("id").alias("trx_id"), "session_id", F.col("instance").alias("_t_instance"),
         "waiting_start_time", "current_sql_digest_text", "all_sql_digests",
     )
+    if wanted is not None:
+        t = join_on(t, wanted, [*SNAP, "trx_id"], "left_semi")
     s = sessions.select(*SNAP, F.col("id").alias("session_id"), F.col("instance").alias("_s_instance"), "user", "host")
     j = join_on(t, s, [*SNAP, "session_id"], "left")
     return j.select(
@@ -80,7 +83,12 @@ def lock_chain(waits: DataFrame, trx: DataFrame, sessions: DataFrame, history: D
     digest it ran in the transaction, cut to 100 characters.
     """
     edges = lock_edges(waits, max_depth)
-    ends = _ends(trx, sessions)
+    # only transactions at either end of an edge are looked up, so the session
+    # join and the two end joins carry a small share of all transactions
+    involved = edges.select(*SNAP, F.col("waiter_trx_id").alias("trx_id")).union(
+        edges.select(*SNAP, F.col("holder_trx_id").alias("trx_id"))
+    ).distinct()
+    ends = _ends(trx, sessions, involved)
 
     def side(prefix: str) -> DataFrame:
         return ends.select(
