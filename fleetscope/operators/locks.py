@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions import before_last_colon, join_on, kill_sql, whole_seconds_between
+from fleetscope.functions import before_last_colon, broadcast_if_small, join_on, kill_sql, whole_seconds_between
 
 SNAP = ["cluster", "snapshot_ts"]
 
@@ -148,9 +148,17 @@ def root_stability(roots: DataFrame, cycles: int = 3) -> DataFrame:
 
 
 def lock_root_stability(waits: DataFrame, trx: DataFrame, as_of, cycles: int = 3) -> DataFrame:
-    """Whether each lock-root session persists across each cluster's last ``cycles`` snapshots."""
-    polls = recent_polls(trx, as_of, cycles)
-    roots = lock_roots(waits, trx).filter(F.col("session_id").isNotNull())
+    """Whether each lock-root session persists across each cluster's last ``cycles`` snapshots.
+
+    Roots of a snapshot depend only on that snapshot's rows, so both tables are
+    first cut to the polled snapshots by a semi-join with the poll table
+    (``cycles`` rows per cluster, broadcast after a size check): the root
+    search then reads a few snapshots per cluster, not the whole history.
+    """
+    polls = broadcast_if_small(recent_polls(trx, as_of, cycles))
+    w = join_on(waits, polls, SNAP, "left_semi")
+    t = join_on(trx, polls, SNAP, "left_semi")
+    roots = lock_roots(w, t).filter(F.col("session_id").isNotNull())
     per_poll = join_on(roots, polls, SNAP).select("cluster", "poll", "session_id")
     return root_stability(per_poll, cycles)
 
