@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions import before_last_colon, broadcast_if_small, join_on, kill_sql, whole_seconds_between
+from fleetscope.functions import before_last_colon, broadcast_if_small, join_on, kill_sql, tso_to_timestamp, whole_seconds_between
 
 SNAP = ["cluster", "snapshot_ts"]
 
@@ -116,6 +116,39 @@ def lock_chain(waits: DataFrame, trx: DataFrame, sessions: DataFrame, history: D
     )
 
 
+def idle_transactions(sessions: DataFrame, trx: DataFrame, waits: DataFrame, min_open_s: int = 60) -> DataFrame:
+    """Idle sessions holding a transaction open for at least ``min_open_s`` seconds, per snapshot.
+
+    An idle (``Sleep``) session inside a transaction keeps its locks and holds
+    back garbage collection while doing nothing.  Each row gives the session,
+    the transaction's start (decoded from its 64-bit clock id), how long it
+    has been open and idle, how many distinct transactions wait on it in that
+    snapshot, and the statement that would end the session.  All joins key on
+    ``(cluster, snapshot_ts)`` plus a session or transaction id; the waiter
+    counts are combined map-side, so a holder with a large fan-in stays cheap.
+    """
+    idle = sessions.filter(F.col("command") == "Sleep").select(
+        *SNAP, "instance", F.col("id").alias("session_id"), "user", before_last_colon("host").alias("client_ip"), "db",
+        F.col("time").alias("idle_s"),
+    )
+    t = trx.select(*SNAP, F.col("id").alias("trx_id"), "session_id", F.col("state").alias("trx_state")).distinct()
+    blocked = (
+        waits.filter(F.col("current_holding_trx_id").isNotNull())
+        .groupBy(*SNAP, F.col("current_holding_trx_id").alias("trx_id"))
+        .agg(F.count_distinct("trx_id").alias("blocked_waiters"))
+    )
+    j = join_on(idle, t, [*SNAP, "session_id"])
+    j = j.withColumn("trx_start", tso_to_timestamp("trx_id")).withColumn(
+        "open_s", whole_seconds_between("trx_start", "snapshot_ts")
+    ).filter(F.col("open_s") >= min_open_s)
+    j = join_on(j, blocked, [*SNAP, "trx_id"], "left")
+    return j.select(
+        *SNAP, "instance", "session_id", "user", "client_ip", "db", "trx_id", "trx_start", "open_s", "idle_s",
+        "trx_state", F.coalesce("blocked_waiters", F.lit(0)).cast("bigint").alias("blocked_waiters"),
+        kill_sql("session_id").alias("kill_sql"),
+    )
+
+
 def lock_roots(waits: DataFrame, trx: DataFrame) -> DataFrame:
     """Session ids of root holders (holding, not waiting) per snapshot; NULL for an unknown transaction."""
     holders = waits.filter(F.col("current_holding_trx_id").isNotNull()).select(*SNAP, F.col("current_holding_trx_id").alias("trx_id"))

@@ -119,6 +119,12 @@ def lock_report(spark, root, section=None, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def idle_transactions(spark, root, min_open_s=60) -> DataFrame:
+    """Idle sessions holding a transaction open for at least ``min_open_s`` seconds, per snapshot."""
+    t = _t(spark, root)
+    return locks.idle_transactions(t.session_snaps, t.trx_snaps, t.lock_waits, min_open_s)
+
+
 def session_summary(spark, root) -> DataFrame:
     t = _t(spark, root)
     return reports.session_summary(t.session_snaps, t.lock_waits, t.trx_snaps)

@@ -215,3 +215,32 @@ def test_compaction_plan_flags_unknown_store(spark):
     assert {(r.peer_id, r.family, r.skipped) for r in plan} == {(70, "default", False), (70, "write", False), (71, "default", True), (71, "write", True)}
     stats = storage.table_region_stats(regions).filter("table_name = 't'").first()
     assert (stats.data_regions, stats.index_regions, stats.total_regions, stats.partitioned, stats.index_count) == (1, 0, 1, False, 0)
+
+
+def _clock(t: dt.datetime) -> int:
+    """64-bit clock value of a UTC time: epoch milliseconds shifted left 18 bits."""
+    return int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) << 18
+
+
+def test_idle_transactions_threshold_state_and_waiters(spark):
+    old, young, busy = _clock(T0 - dt.timedelta(seconds=120, milliseconds=500)), _clock(T0 - dt.timedelta(seconds=30)), _clock(T0 - dt.timedelta(minutes=5))
+    sessions = _rows(spark, SESSION_SNAPS, [
+        dict(cluster="c", snapshot_ts=T0, instance="i:4000", id=1, user="u", host="10.0.0.1:5000", db="d", command="Sleep", time=100),
+        dict(cluster="c", snapshot_ts=T0, instance="i:4000", id=2, user="u", host="10.0.0.2:5000", db="d", command="Sleep", time=20),
+        dict(cluster="c", snapshot_ts=T0, instance="i:4000", id=3, user="v", host="10.0.0.3:5000", db="d", command="Query", time=300),
+        dict(cluster="c", snapshot_ts=T0, instance="i:4000", id=4, user=None, host="10.0.0.4:5000", db=None, command="Sleep", time=5),
+    ])
+    trx = _rows(spark, TRX_SNAPS, [
+        dict(cluster="c", snapshot_ts=T0, instance="i:4000", id=old, session_id=1, state="Idle"),
+        dict(cluster="c", snapshot_ts=T0, instance="i:4000", id=old, session_id=1, state="Idle"),  # repeated row
+        dict(cluster="c", snapshot_ts=T0, instance="i:4000", id=young, session_id=2, state="Idle"),
+        dict(cluster="c", snapshot_ts=T0, instance="i:4000", id=busy, session_id=3, state="Running"),
+    ])
+    # two distinct waiters on the old transaction (one repeated), one on an unknown holder
+    waits = _waits(spark, [(501, old), (502, old), (501, old), (503, None)])
+    rows = locks.idle_transactions(sessions, trx, waits).collect()
+    assert [(r.session_id, r.open_s, r.idle_s, r.blocked_waiters, r.client_ip, r.kill_sql) for r in rows] == [
+        (1, 120, 100, 2, "10.0.0.1", "KILL TIDB 1;")
+    ]
+    everyone = {r.session_id: r.blocked_waiters for r in locks.idle_transactions(sessions, trx, waits, min_open_s=0).collect()}
+    assert everyone == {1: 2, 2: 0}
