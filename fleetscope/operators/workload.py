@@ -83,6 +83,46 @@ def slow_query_digest(slow: DataFrame, start, end, k: int = 35) -> DataFrame:
     return out
 
 
+def slow_query_clients(slow: DataFrame, start, end) -> DataFrame:
+    """Slow-log load per client: which (user, client host) sends each cluster's slow statements in ``[start, end]``.
+
+    Internal statements are skipped and exact repeated rows count once, as in
+    the digest ranking.  Per client: executions, failures, total, mean and
+    peak time, distinct statement digests, first and last time, and the
+    client's share (0-100, 2 dp) of the cluster's total slow time.  NULL
+    users form their own client.  The per-client aggregate combines
+    map-side, so a client or cluster holding most rows is absorbed before the
+    shuffle; the cluster totals (one row per cluster) are broadcast after a
+    size check, so no task gathers a cluster's clients.
+    """
+    rows = slow.filter(
+        F.col("time").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+        & ~F.col("is_internal")
+    )
+    narrow = distinct_rows(rows, wide=("query", "plan"))
+    per_client = narrow.groupBy("cluster", "user", "host").agg(
+        F.count(F.lit(1)).alias("exec_count"),
+        F.count_if(~F.col("succ")).alias("fail_count"),
+        exact_sum("query_time").alias("_sum"),
+        round_half_up(F.avg("query_time"), 4).alias("avg_query_time_s"),
+        F.max("query_time").alias("max_query_time_s"),
+        F.count_distinct("digest").alias("distinct_digests"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
+    ).persist()
+    totals = broadcast_if_small(per_client.groupBy("cluster").agg(F.sum("_sum").alias("_total")))
+    j = per_client.join(totals, "cluster")
+    share = F.when(
+        F.col("_total") != 0,
+        round_half_up(F.lit(100.0) * F.col("_sum").cast("double") / F.col("_total").cast("double"), 2),
+    )
+    return j.select(
+        "cluster", "user", "host", "exec_count", "fail_count",
+        round_half_up("_sum", 4).alias("sum_query_time_s"), "avg_query_time_s", "max_query_time_s",
+        "distinct_digests", share.alias("time_share_pct"), "first_time", "last_time",
+    )
+
+
 def plan_regressions(slow: DataFrame, start, end, factor: float = 2.0, min_execs: int = 2) -> DataFrame:
     """Statements whose slowest execution plan is at least ``factor`` times slower than their fastest.
 

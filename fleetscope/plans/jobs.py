@@ -40,6 +40,11 @@ def slow_query_digest(spark, root, start=DEFAULT_START, end=DEFAULT_AS_OF, k=35)
     return workload.slow_query_digest(_t(spark, root).slow_log, start, end, k)
 
 
+def slow_query_clients(spark, root, start=DEFAULT_START, end=DEFAULT_AS_OF) -> DataFrame:
+    """Slow-log load per (user, client host) of each cluster, with its share of the cluster's slow time."""
+    return workload.slow_query_clients(_t(spark, root).slow_log, start, end)
+
+
 def plan_regressions(spark, root, start=DEFAULT_START, end=DEFAULT_AS_OF, factor=2.0, min_execs=2) -> DataFrame:
     return workload.plan_regressions(_t(spark, root).slow_log, start, end, factor, min_execs)
 

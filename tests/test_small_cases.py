@@ -244,3 +244,24 @@ def test_idle_transactions_threshold_state_and_waiters(spark):
     ]
     everyone = {r.session_id: r.blocked_waiters for r in locks.idle_transactions(sessions, trx, waits, min_open_s=0).collect()}
     assert everyone == {1: 2, 2: 0}
+
+
+def test_slow_query_clients_repeats_nulls_internal_and_share(spark):
+    from fleetscope.sources.schemas import SLOW_LOG
+
+    def row(user, host, t, qt, succ=True, internal=False, digest="d1"):
+        return dict(cluster="c", instance="i:4000", time=t, user=user, host=host, digest=digest, query="select 1",
+                    query_time=qt, succ=succ, is_internal=internal)
+
+    rows = [
+        row("a", "10.0.0.1", T0, 1.5),
+        row("a", "10.0.0.1", T0, 1.5),  # exact repeat: counts once
+        row("a", "10.0.0.1", T0 + dt.timedelta(seconds=1), 0.5, succ=False, digest="d2"),
+        row(None, "10.0.0.2", T0, 2.0),
+        row("b", "10.0.0.3", T0, 9.0, internal=True),  # internal: skipped
+        row("b", "10.0.0.3", T0 + dt.timedelta(days=2), 9.0),  # outside the window
+    ]
+    slow = _rows(spark, SLOW_LOG, rows)
+    out = workload.slow_query_clients(slow, T0 - dt.timedelta(hours=1), T0 + dt.timedelta(hours=1)).collect()
+    got = {(r.user, r.host): (r.exec_count, r.fail_count, r.sum_query_time_s, r.distinct_digests, r.time_share_pct) for r in out}
+    assert got == {("a", "10.0.0.1"): (2, 1, 2.0, 2, 50.0), (None, "10.0.0.2"): (1, 0, 2.0, 1, 50.0)}
