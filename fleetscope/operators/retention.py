@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions import join_on, round_half_up, tso_to_timestamp, whole_seconds_between
+from fleetscope.functions import broadcast_if_small, join_on, round_half_up, tso_to_timestamp, whole_seconds_between
 from fleetscope.functions.running import running_totals
 from fleetscope.operators.hosts import mount_capacity
 
@@ -89,6 +89,9 @@ def prune_plan(
     target = join_on(alarmed, bursts, ["cluster", "host", "mount"], "left").withColumn(
         "_target", F.when(F.col("_burst").isNotNull(), F.lit(burst)).otherwise(F.lit(normal))
     ).drop("_burst")
+    # one row per alarmed mount: broadcast after a size check, so the listing is
+    # filtered and matched where it is read instead of shuffled by mount
+    target = broadcast_if_small(target)
     mkey = ["cluster", "host", "mount"]
     f = files.filter((F.col("file_kind") == file_kind) & (F.col("mtime") <= _ts(as_of))).select(*mkey, "path", "size", "mtime").distinct()
     f = join_on(f, target.select(*mkey), mkey, "left_semi")
