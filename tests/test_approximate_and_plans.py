@@ -103,3 +103,32 @@ def test_scale_settings_keep_chosen_values(spark):
         assert spark.conf.get("spark.sql.shuffle.partitions") == before
     finally:
         spark.conf.unset(key)
+
+
+def _exchange_inputs(df) -> list[str]:
+    """The ``Input`` lines of every Exchange in the formatted physical plan."""
+    jvm = df.sparkSession._jvm
+    text = df._jdf.queryExecution().explainString(jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    out = []
+    for block in text.split("\n\n"):
+        lines = block.strip().splitlines()
+        if lines and lines[0].startswith("(") and "Exchange" in lines[0] and "Broadcast" not in lines[0]:
+            out += [ln for ln in lines if ln.startswith("Input")]
+    return out
+
+
+@pytest.mark.parametrize("name", ["slow_query_digest", "memory_trend", "disk_io", "lock_root_stability", "prune_plan"])
+def test_bounded_sides_are_broadcast_when_tables_are_large(spark, data_root, name):
+    # with automatic broadcasting off, as for tables far above the threshold, only the
+    # size-checked sides (top-k rows, per-machine lookups, polls, alarmed mounts) are broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01"))
+        assert "BroadcastHashJoin" in _executed_plan(df)
+        if name == "slow_query_digest":
+            import re
+
+            text_cols = re.compile(r"\b(query|plan)#\d+")
+            assert not any(text_cols.search(line) for line in _exchange_inputs(df))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
