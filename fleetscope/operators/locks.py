@@ -149,6 +149,36 @@ def idle_transactions(sessions: DataFrame, trx: DataFrame, waits: DataFrame, min
     )
 
 
+def blocking_statements(waits: DataFrame, trx: DataFrame) -> DataFrame:
+    """Which statements hold the locks others wait on: per cluster and holder's current digest.
+
+    Over the distinct wait-for edges of every snapshot (known holders only):
+    the edge count, distinct waiting transactions, snapshots, and total and
+    longest whole seconds waited (waiter's wait start to the snapshot).  A
+    holder that is idle, or absent from ``trx``, groups under a NULL digest.
+    Both lookups are equi-joins on ``(cluster, snapshot_ts, trx)``; the
+    grouping combines map-side, so a hot statement stays cheap.
+    """
+    edges = wait_edges(waits)
+    waiter = trx.groupBy(*SNAP, F.col("id").alias("waiter_trx_id")).agg(F.min("waiting_start_time").alias("_since"))
+    holder = trx.groupBy(*SNAP, F.col("id").alias("holder_trx_id")).agg(
+        F.min(F.struct("current_sql_digest", "current_sql_digest_text")).alias("_h")
+    )
+    j = join_on(join_on(edges, waiter, [*SNAP, "waiter_trx_id"], "left"), holder, [*SNAP, "holder_trx_id"], "left")
+    j = j.select(
+        *SNAP, "waiter_trx_id", F.col("_h.current_sql_digest").alias("holder_digest"),
+        F.col("_h.current_sql_digest_text").alias("_text"), whole_seconds_between("_since", "snapshot_ts").alias("_wait_s"),
+    )
+    return j.groupBy("cluster", "holder_digest").agg(
+        F.min("_text").alias("holder_sql"),
+        F.count(F.lit(1)).alias("wait_edges"),
+        F.count_distinct("waiter_trx_id").alias("waiting_trx"),
+        F.count_distinct("snapshot_ts").alias("snapshots"),
+        F.sum("_wait_s").alias("sum_wait_s"),
+        F.max("_wait_s").alias("max_wait_s"),
+    )
+
+
 def lock_roots(waits: DataFrame, trx: DataFrame) -> DataFrame:
     """Session ids of root holders (holding, not waiting) per snapshot; NULL for an unknown transaction."""
     holders = waits.filter(F.col("current_holding_trx_id").isNotNull()).select(*SNAP, F.col("current_holding_trx_id").alias("trx_id"))

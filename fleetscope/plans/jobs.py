@@ -124,6 +124,12 @@ def lock_report(spark, root, section=None, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def blocking_statements(spark, root) -> DataFrame:
+    """Per cluster, the statements whose transactions hold the locks others wait on."""
+    t = _t(spark, root)
+    return locks.blocking_statements(t.lock_waits, t.trx_snaps)
+
+
 def idle_transactions(spark, root, min_open_s=60) -> DataFrame:
     """Idle sessions holding a transaction open for at least ``min_open_s`` seconds, per snapshot."""
     t = _t(spark, root)

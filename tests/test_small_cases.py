@@ -265,3 +265,24 @@ def test_slow_query_clients_repeats_nulls_internal_and_share(spark):
     out = workload.slow_query_clients(slow, T0 - dt.timedelta(hours=1), T0 + dt.timedelta(hours=1)).collect()
     got = {(r.user, r.host): (r.exec_count, r.fail_count, r.sum_query_time_s, r.distinct_digests, r.time_share_pct) for r in out}
     assert got == {("a", "10.0.0.1"): (2, 1, 2.0, 2, 50.0), (None, "10.0.0.2"): (1, 0, 2.0, 1, 50.0)}
+
+
+def test_blocking_statements_groups_edges_by_holder_statement(spark):
+    trx = _rows(spark, TRX_SNAPS, [
+        dict(cluster="c", snapshot_ts=T0, instance="i", id=1, session_id=11, state="Running", current_sql_digest="dA", current_sql_digest_text="update t"),
+        dict(cluster="c", snapshot_ts=T0, instance="i", id=2, session_id=12, state="LockWaiting", waiting_start_time=T0 - dt.timedelta(seconds=10, milliseconds=900)),
+        dict(cluster="c", snapshot_ts=T0, instance="i", id=3, session_id=13, state="LockWaiting", waiting_start_time=T0 - dt.timedelta(seconds=4)),
+        dict(cluster="c", snapshot_ts=T0, instance="i", id=4, session_id=14, state="Idle"),
+    ])
+    # 2 and 3 wait on 1 (2 on two keys), 3 also waits on idle 4; 5 waits on an unknown holder 9
+    waits = _rows(spark, LOCK_WAITS, [
+        dict(cluster="c", snapshot_ts=T0, trx_id=2, current_holding_trx_id=1, key="k1"),
+        dict(cluster="c", snapshot_ts=T0, trx_id=2, current_holding_trx_id=1, key="k2"),
+        dict(cluster="c", snapshot_ts=T0, trx_id=3, current_holding_trx_id=1, key="k1"),
+        dict(cluster="c", snapshot_ts=T0, trx_id=3, current_holding_trx_id=4, key="k3"),
+        dict(cluster="c", snapshot_ts=T0, trx_id=5, current_holding_trx_id=9, key="k4"),
+        dict(cluster="c", snapshot_ts=T0, trx_id=6, current_holding_trx_id=None, key="k5"),
+    ])
+    got = {r.holder_digest: (r.holder_sql, r.wait_edges, r.waiting_trx, r.snapshots, r.sum_wait_s, r.max_wait_s)
+           for r in locks.blocking_statements(waits, trx).collect()}
+    assert got == {"dA": ("update t", 2, 2, 1, 14, 10), None: (None, 2, 2, 1, 4, 4)}
