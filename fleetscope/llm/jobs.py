@@ -9,8 +9,11 @@ from fleetscope.llm.common import default_tokenizer, fold, read_table
 from fleetscope.llm.languages import fit_languages, language_of
 from fleetscope.llm.mixing import mix_sources
 from fleetscope.llm.near_copies import near_copies
+from fleetscope.llm.neighbours import nearest
 from fleetscope.llm.packing import pack_documents
 from fleetscope.llm.quality import fit_quality, quality_score
+from fleetscope.llm.shards import shard_documents
+from fleetscope.llm.url_rules import judge_urls
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -46,3 +49,29 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, root, "documents"), default_tokenizer(), with_ids=False)
+
+
+#: Rules of ``page_verdicts``: host, path and verdict.
+PAGE_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    rule = [F.struct(F.lit(h).alias("host"), F.lit(p).alias("path"), F.lit(v).alias("verdict")) for h, p, v in PAGE_RULES]
+    rules = spark.range(1).select(F.inline(F.array(*rule)))
+    judged = judge_urls(read_table(spark, root, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Place of each document in 40 shards of nearly equal bytes, each document counting 16 bytes besides its text."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
+    text_crc32 = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    placed = shard_documents(docs.withColumns({"size": size, "text_crc32": text_crc32}), F.col("size"), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    return nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
