@@ -29,13 +29,14 @@ _MIX = np.random.default_rng(20).integers(0, 2**63, SIZES * OF_EACH, dtype=np.ui
 _SHIFT = np.uint64(64) - np.repeat(np.arange(1, SIZES + 1), OF_EACH).astype(np.uint64)
 
 
-def terms(text: str | None) -> set[str]:
-    """Distinct lower-cased words between white space."""
-    return set((text or "").lower().split())
+def terms(text: str | None) -> np.ndarray:
+    """64-bit hashes of the distinct lower-cased words between white space, sorted."""
+    found = set((text or "").lower().split())
+    return np.sort(np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)))
 
 
-def lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] = BAND) -> set[str]:
-    """Terms held by a share of all texts within ``band``, and by two texts at least.
+def lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] = BAND) -> np.ndarray:
+    """Hashes of the terms held by a share of all texts within ``band``, and by two texts at least; sorted.
 
     All documents count.  Terms are counted where the texts are read and only the
     counts are shuffled.  What reaches the driver is bounded whatever the number
@@ -43,31 +44,36 @@ def lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] =
     divided by the lower end of the band can be so frequent.
     """
 
+    def summed(held: Counter[int]) -> pd.DataFrame:
+        found = np.fromiter(held, np.uint64, len(held))
+        return pd.DataFrame({"term": found.view(np.int64), "n": np.fromiter(held.values(), np.int64, len(held))})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: Counter[str] = Counter()
+        held: Counter[int] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                held.update(terms(text))
-            if len(held) > 500_000:
-                yield pd.DataFrame(held.items(), columns=["term", "n"])
+                held.update(terms(text).tolist())
+            if len(held) > 1_000_000:
+                yield summed(held)
                 held = Counter()
-        yield pd.DataFrame(held.items(), columns=["term", "n"]).astype({"term": "object", "n": "int64"})
+        yield summed(held)
 
     texts = docs.select(F.col(text_col).alias("text"))
     n = texts.count()
-    counts = texts.mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    return set(counts.filter(F.col("n").between(max(2.0, band[0] * n), max(2.0, band[1] * n))).select("term").toPandas()["term"])
+    counts = texts.mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    common = counts.filter(F.col("n").between(max(2.0, band[0] * n), max(2.0, band[1] * n))).select("term").toPandas()["term"]
+    return np.sort(common.to_numpy(np.int64).view(np.uint64))
 
 
-def fingerprint(text: str | None, lexicon: set[str]) -> str:
-    """Hexadecimal: how many terms were hashed (8 digits), then 4 digits for each random lexicon.
+def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
+    """Hexadecimal: how many terms were hashed (8 digits), then 2 digits for each random lexicon.
 
     Texts with the same terms have the same fingerprint; null counts as empty.
     """
-    found = terms(text)
-    kept = found & lexicon
-    chosen = sorted(kept if len(kept) >= FEWEST else found)
-    h = np.array([xxhash.xxh64_intdigest(t) for t in chosen], np.uint64)
+    h = terms(text)
+    at = np.searchsorted(lexicon, h)
+    kept = h[lexicon[np.minimum(at, len(lexicon) - 1)] == h] if len(lexicon) else h[:0]
+    h = kept if len(kept) >= FEWEST else h
     sums = np.zeros(len(_MIX), np.uint64)
     for i in range(0, len(h), 4096):
         mixed = h[i : i + 4096, None] * _MIX
@@ -75,13 +81,15 @@ def fingerprint(text: str | None, lexicon: set[str]) -> str:
         mixed *= np.uint64(0x9E3779B97F4A7C15)
         held = (mixed >> _SHIFT) == 0
         sums += np.where(held, h[i : i + 4096, None] * np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0)).sum(0, dtype=np.uint64)
-    return f"{len(h):08x}" + (sums >> np.uint64(48)).astype(">u2").tobytes().hex()
+    return f"{len(h):08x}" + (sums >> np.uint64(56)).astype(np.uint8).tobytes().hex()
 
 
 #: Numbers of unshared terms that are weighed against each other, and the log-chance of equal and unequal hashes for each.
 _UNSHARED = np.concatenate([[0], np.unique(np.geomspace(1, 1e6, 200).round())])
 _EQUAL = _UNSHARED[:, None] * np.log1p(-(0.5 ** np.arange(1, SIZES + 1)))
-_UNEQUAL = np.log(np.maximum(-np.expm1(_EQUAL), 1e-12))
+# unequal sets have equal hashes once in 256 times
+_UNEQUAL = np.log(np.maximum(-np.expm1(_EQUAL), 1e-12) * 255 / 256)
+_EQUAL = np.log(np.exp(_EQUAL) * 255 / 256 + 1 / 256)
 
 
 def likeness(a: str | None, b: str | None) -> float | None:
@@ -90,14 +98,14 @@ def likeness(a: str | None, b: str | None) -> float | None:
         return None
     if a == b:
         return 1.0
-    same = np.frombuffer(bytes.fromhex(a[8:]), ">u2") == np.frombuffer(bytes.fromhex(b[8:]), ">u2")
+    same = np.frombuffer(bytes.fromhex(a[8:]), np.uint8) == np.frombuffer(bytes.fromhex(b[8:]), np.uint8)
     equal = same.reshape(SIZES, OF_EACH).sum(1)
     unshared = _UNSHARED[(_EQUAL @ equal + _UNEQUAL @ (OF_EACH - equal)).argmax()]
     total = int(a[:8], 16) + int(b[:8], 16)
     return float(max(0.0, total - unshared) / (total + unshared)) if total else 0.0
 
 
-def fingerprint_column(spark: SparkSession, lexicon: set[str], text: str | Column) -> Column:
+def fingerprint_column(spark: SparkSession, lexicon: np.ndarray, text: str | Column) -> Column:
     shared = spark.sparkContext.broadcast(lexicon)
 
     @F.pandas_udf("string")
