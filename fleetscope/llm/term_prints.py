@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 BAND = (0.001, 0.2)
 #: A text with fewer terms in the band keeps all its terms.
 FEWEST = 5
-#: Random lexicons of each size: the n-th size holds one in 2**n terms.
+#: Random lexicons of each size, and the part of all terms that each size holds: from a third to one in 4096.
 SIZES, OF_EACH = 8, 8
+PARTS = 2.0 ** (-1.5 * np.arange(1, SIZES + 1))
 
 _MIX = np.random.default_rng(20).integers(0, 2**63, SIZES * OF_EACH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFT = np.uint64(64) - np.repeat(np.arange(1, SIZES + 1), OF_EACH).astype(np.uint64)
+_BELOW = np.repeat(PARTS * 2.0**64, OF_EACH).astype(np.uint64)
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -79,14 +80,14 @@ def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
         mixed = h[i : i + 4096, None] * _MIX
         mixed ^= mixed >> np.uint64(32)
         mixed *= np.uint64(0x9E3779B97F4A7C15)
-        held = (mixed >> _SHIFT) == 0
+        held = mixed < _BELOW
         sums += np.where(held, h[i : i + 4096, None] * np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0)).sum(0, dtype=np.uint64)
     return f"{len(h):08x}" + (sums >> np.uint64(56)).astype(np.uint8).tobytes().hex()
 
 
 #: Numbers of unshared terms that are weighed against each other, and the log-chance of equal and unequal hashes for each.
 _UNSHARED = np.concatenate([[0], np.unique(np.geomspace(1, 1e6, 200).round())])
-_EQUAL = _UNSHARED[:, None] * np.log1p(-(0.5 ** np.arange(1, SIZES + 1)))
+_EQUAL = _UNSHARED[:, None] * np.log1p(-PARTS)
 # unequal sets have equal hashes once in 256 times
 _UNEQUAL = np.log(np.maximum(-np.expm1(_EQUAL), 1e-12) * 255 / 256)
 _EQUAL = np.log(np.exp(_EQUAL) * 255 / 256 + 1 / 256)
