@@ -37,12 +37,12 @@ def keyed_diff(src: DataFrame, tgt: DataFrame, keys: Sequence[str], compare: Seq
     """Compare two keyed tables: ``source_only``, ``target_only`` or ``different`` per key.
 
     Output: ``group..., keys..., status, source_<c>, target_<c>`` for each
-    compared column.  Keys must be unique per side.
+    compared column.  Keys must be unique per side; a NULL key equals a NULL key.
     """
     allk = [*group, *keys]
     s = src.select(*allk, *[F.col(c).alias(f"source_{c}") for c in compare]).withColumn("_in_s", F.lit(True))
     t = tgt.select(*allk, *[F.col(c).alias(f"target_{c}") for c in compare]).withColumn("_in_t", F.lit(True))
-    j = join_on(s, t, allk, "full_outer")
+    j = join_on(s, t, allk, "full_outer", null_safe=allk)
     same = F.lit(True)
     for c in compare:
         same = same & F.col(f"source_{c}").eqNullSafe(F.col(f"target_{c}"))
@@ -241,7 +241,7 @@ def alert_rule_diff(objects: DataFrame) -> DataFrame:
     keys = ["pair_id", "side", "file", "alert"]
     first = r.groupBy(*keys).agg(F.min(F.struct("position", "expr", "for")).alias("_m")).select(
         *keys, F.col("_m.expr").alias("expr"), F.col("_m.for").alias("for")
-    ).withColumn("_expr_ns", F.regexp_replace("expr", r"\s+", ""))
+    ).withColumn("_expr_ns", F.regexp_replace("expr", r"(?U)\s+", ""))
     s, t = _sides(first)
     d = keyed_diff(s, t, ["file", "alert"], ["_expr_ns", "for", "expr"])
     in_both = F.col("status") == "different"

@@ -8,6 +8,9 @@ mix, and no step collects a snapshot's graph into one task.
 
 from __future__ import annotations
 
+from itertools import count
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,30 +32,47 @@ def lock_edges(waits: DataFrame, max_depth: int = 0) -> DataFrame:
     """Edges whose holder waits on nobody (level 0), then up to ``max_depth`` levels of waiters behind them.
 
     Each edge is kept at its smallest level with the smallest level-0 holder
-    it leads to.  Edges that lie only on cycles have no root and never appear.
-    Deeper levels are a bounded loop of equi-joins on the snapshot key.
+    it leads to, however far away.  A transaction that waits on an unknown
+    holder is no root.  Edges that lie only on cycles have no root and never
+    appear.  Deeper levels are a loop of equi-joins on the snapshot key, each
+    written out before the next, so the plan does not grow with ``max_depth``.
     """
     edges = wait_edges(waits)
-    waiting = edges.select(*SNAP, F.col("waiter_trx_id").alias("holder_trx_id")).distinct()
+    waiting = waits.select(*SNAP, F.col("trx_id").alias("holder_trx_id")).distinct()
     level = (
         join_on(edges, waiting, [*SNAP, "holder_trx_id"], "left_anti")
         .withColumn("level", F.lit(0))
         .withColumn("root_holder_trx_id", F.col("holder_trx_id"))
     )
-    found = level
+    if max_depth < 1:
+        return level.select(*SNAP, "waiter_trx_id", "holder_trx_id", F.col("level").cast("int"), "root_holder_trx_id")
+    edges = edges.persist()
+    roots = _smallest_roots(edges, level)
+    found = front = _cut(level)[0]
     for n in range(1, max_depth + 1):
-        front = level.select(*SNAP, F.col("waiter_trx_id").alias("holder_trx_id"), "root_holder_trx_id")
-        nxt = (
-            join_on(edges, front, [*SNAP, "holder_trx_id"])
-            .groupBy(*SNAP, "waiter_trx_id", "holder_trx_id")
-            .agg(F.min("root_holder_trx_id").alias("root_holder_trx_id"))
-        )
+        behind = front.select(*SNAP, F.col("waiter_trx_id").alias("holder_trx_id")).distinct()
+        nxt = join_on(join_on(edges, behind, [*SNAP, "holder_trx_id"], "left_semi"), roots, [*SNAP, "holder_trx_id"])
         nxt = join_on(nxt, found.select(*SNAP, "waiter_trx_id", "holder_trx_id"), [*SNAP, "waiter_trx_id", "holder_trx_id"], "left_anti")
-        level = nxt.withColumn("level", F.lit(n))
-        found = found.unionByName(level)
+        front = _cut(nxt.withColumn("level", F.lit(n)))[0]
+        found = found.unionByName(front)
     return found.select(*SNAP, "waiter_trx_id", "holder_trx_id", F.col("level").cast("int"), "root_holder_trx_id")
 
 
+def _smallest_roots(edges: DataFrame, root_edges: DataFrame) -> DataFrame:
+    """``holder_trx_id`` of waiting transactions with the smallest root that each leads to, over paths of any length."""
+    state, changed, n = _cut(root_edges.groupBy(*SNAP, "waiter_trx_id").agg(F.min("holder_trx_id").alias("root")))[0], True, 0
+    while changed:
+        n += 1
+        on = state.select(*SNAP, F.col("waiter_trx_id").alias("holder_trx_id"), F.col("root").alias("_far"))
+        far = join_on(edges, on, [*SNAP, "holder_trx_id"]).groupBy(*SNAP, "waiter_trx_id").agg(F.min("_far").alias("_far"))
+        both = join_on(far, state, [*SNAP, "waiter_trx_id"], "full_outer").select(
+            *SNAP, "waiter_trx_id", F.least("root", "_far").alias("root"),
+            (F.col("_far").isNotNull() & (F.col("root").isNull() | (F.col("_far") < F.col("root")))).alias("_changed"),
+        )
+        state, changed = _cut(both, n, "_changed")
+    return state.select(*SNAP, F.col("waiter_trx_id").alias("holder_trx_id"), F.col("root").alias("root_holder_trx_id"))
+
+
 def _ends(trx: DataFrame, sessions: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Transactions with their session's instance, user and client; only those in ``wanted`` (snapshot, trx_id) if given."""
     t = trx.select(
@@ -269,7 +289,7 @@ def _cut(df: DataFrame, round_no: int = 0, flag: str | None = None) -> tuple[Dat
     return out, changed
 
 
-def wait_graph_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def wait_graph_labels(edges: DataFrame) -> DataFrame:
     """Component and chain depth of every transaction of the wait graph: ``(cluster, snapshot_ts, trx, component_id, depth)``.
 
     Two iterations share each round, one equi-join of the edges with the
@@ -283,8 +303,8 @@ def wait_graph_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
       their deepest.  Roots (transactions waiting on nobody) have depth 0;
       transactions on, or waiting into, a cycle keep a NULL depth.
 
-    It stops when neither changes, after at most max(diameter, deepest chain)
-    + 1 rounds.
+    It stops when neither changes, after max(diameter, deepest chain) + 1 rounds
+    at most, however many that are.
     """
     und = edges.select(
         *SNAP, F.col("waiter_trx_id").alias("trx"), F.col("holder_trx_id").alias("dst"), F.lit(False).alias("_to_waiter")
@@ -300,7 +320,7 @@ def wait_graph_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         *SNAP, "trx", "_out", F.col("trx").alias("component_id"),
         F.when(F.col("_out") == 0, F.lit(0)).alias("depth"),
     ))
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         from_resolved_holder = F.col("_to_waiter") & F.col("depth").isNotNull()
         msgs = join_on(und, state.select(*SNAP, "trx", "component_id", "depth"), [*SNAP, "trx"]).groupBy(
             *SNAP, F.col("dst").alias("trx")
@@ -325,14 +345,44 @@ def wait_graph_labels(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return state.select(*SNAP, "trx", "component_id", "depth")
 
 
+def _longest_paths(graph: pd.DataFrame) -> pd.DataFrame:
+    """Longest way from any of a graph's unsettled waiters to a root, visiting no transaction twice.
+
+    ``graph`` has the edges of one component's unsettled part: ``depth`` is that
+    of a settled holder (whose ways never lead back), else null.
+    """
+    ahead: dict[int, list[int]] = {}
+    out: dict[int, int] = {}
+    for waiter, holder, depth in graph[["waiter_trx_id", "holder_trx_id", "depth"]].itertuples(index=False):
+        if pd.isna(depth):
+            ahead.setdefault(holder, []).append(waiter)
+        else:
+            out[waiter] = max(out.get(waiter, 0), int(depth) + 1)
+    longest = 0
+    for start, depth in out.items():  # walk back from where ways leave the unsettled part
+        way, seen = [(start, iter(ahead.get(start, ())))], {start}
+        longest = max(longest, depth)
+        while way:
+            waiter = next(way[-1][1], None)
+            if waiter is None:
+                seen.discard(way.pop()[0])
+            elif waiter not in seen:
+                seen.add(waiter)
+                way.append((waiter, iter(ahead.get(waiter, ()))))
+                longest = max(longest, depth + len(way) - 1)
+    return graph[[*SNAP, "component_id"]].head(1).assign(_way=longest)
+
+
 def lock_wait_components(waits: DataFrame) -> DataFrame:
     """Connected wait graphs per snapshot: size, distinct edges, roots, whether they hold a cycle, deepest chain.
 
-    ``max_depth`` is the longest chain of waiters ending at a root among the
-    transactions that reach no cycle; NULL when the component has no root.
+    ``max_depth`` is the longest chain of distinct waiters that ends at a root;
+    NULL when the component has no root.  Chains that pass through a cycle are
+    followed transaction by transaction, which only components with both a cycle
+    and a root need, and only for their transactions on or behind a cycle.
     """
     edges = wait_edges(waits).persist()
-    nodes = wait_graph_labels(edges)
+    nodes = wait_graph_labels(edges).persist()
     comp = nodes.select(*SNAP, "trx", "component_id")
     per = nodes.groupBy(*SNAP, "component_id").agg(
         F.count(F.lit(1)).alias("trx_count"),
@@ -343,10 +393,18 @@ def lock_wait_components(waits: DataFrame) -> DataFrame:
     ecount = join_on(edges, comp.withColumnRenamed("trx", "waiter_trx_id"), [*SNAP, "waiter_trx_id"]).groupBy(
         *SNAP, "component_id"
     ).agg(F.count(F.lit(1)).alias("edge_count"))
-    j = join_on(per, ecount, [*SNAP, "component_id"])
+    both = per.filter("has_cycle and root_count > 0").select(*SNAP, "component_id")
+    unsettled = join_on(nodes.filter("depth is null"), both, [*SNAP, "component_id"], "left_semi").select(
+        *SNAP, "component_id", F.col("trx").alias("waiter_trx_id")
+    )
+    graph = join_on(join_on(edges, unsettled, [*SNAP, "waiter_trx_id"]), nodes.select(*SNAP, F.col("trx").alias("holder_trx_id"), "depth"), [*SNAP, "holder_trx_id"])
+    ways = graph.groupBy(*SNAP, "component_id").applyInPandas(
+        _longest_paths, "cluster string, snapshot_ts timestamp, component_id bigint, _way int"
+    )
+    j = join_on(join_on(per, ecount, [*SNAP, "component_id"]), ways, [*SNAP, "component_id"], "left")
     return j.select(
         *SNAP, "component_id", "trx_count", "edge_count", "root_count", "has_cycle",
-        F.when(F.col("root_count") > 0, F.col("_max_depth")).cast("int").alias("max_depth"),
+        F.when(F.col("root_count") > 0, F.greatest("_max_depth", "_way")).cast("int").alias("max_depth"),
     )
 
 

@@ -153,17 +153,16 @@ def safe_gc_point(objects: DataFrame, as_of, offset_s: int = 600, check_margin_s
     )
 
 
-def gc_completion(points: DataFrame, gauges: DataFrame, timeout_s: int = 120) -> DataFrame:
-    """Whether a producer's GC gauge moved past its check time within ``timeout_s`` of it.
+def gc_completion(points: DataFrame, gauges: DataFrame, as_of, window_s: int = 600) -> DataFrame:
+    """Whether each producer has collected its logs beyond its check time, by its gauge in the ``window_s`` before ``as_of``.
 
     ``points``: ``(cluster, host, check_time)``; ``gauges``: ``(cluster, host, time, done_gc_ms)``.
+    ``done_until`` is the furthest the gauge got; without a readable gauge it is NULL and ``done`` is false.
     """
-    g = gauges.withColumn("_done", F.timestamp_millis("done_gc_ms"))
-    j = join_on(points, g, ["cluster", "host"], "left")
-    within = (F.col("time") >= F.col("check_time")) & (F.col("time") <= F.col("check_time") + F.make_dt_interval(secs=F.lit(timeout_s)))
-    return j.groupBy("cluster", "host", "check_time").agg(
-        F.coalesce(F.bool_or(within & (F.col("_done") > F.col("check_time"))), F.lit(False)).alias("done")
-    )
+    recent = gauges.filter(F.col("time").between(_ts(as_of) - F.make_dt_interval(secs=F.lit(window_s)), _ts(as_of)))
+    furthest = recent.groupBy("cluster", "host").agg(F.timestamp_millis(F.max("done_gc_ms")).alias("done_until"))
+    j = join_on(points, furthest, ["cluster", "host"], "left")
+    return j.select("cluster", "host", "check_time", "done_until", F.coalesce(F.col("done_until") > F.col("check_time"), F.lit(False)).alias("done"))
 
 
 def archive_lifecycle(files: DataFrame, as_of, gzip_days: int = 1, keep_days: int = 15) -> DataFrame:

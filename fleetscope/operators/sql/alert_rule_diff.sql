@@ -9,7 +9,7 @@ SELECT coalesce(s.pair_id, t.pair_id) AS pair_id, coalesce(s.file, t.file) AS fi
   CASE WHEN t.pair_id IS NULL THEN 'source_only' WHEN s.pair_id IS NULL THEN 'target_only' ELSE 'different' END AS status,
   s.expr AS source_expr, t.expr AS target_expr, s."for" AS source_for, t."for" AS target_for
 FROM (SELECT * FROM one WHERE side = 'source') s FULL OUTER JOIN (SELECT * FROM one WHERE side = 'target') t
-  ON s.pair_id = t.pair_id AND s.file = t.file AND s.alert = t.alert
+  ON s.pair_id = t.pair_id AND s.file IS NOT DISTINCT FROM t.file AND s.alert IS NOT DISTINCT FROM t.alert
 WHERE s.pair_id IS NULL OR t.pair_id IS NULL
-   OR NOT (regexp_replace(s.expr, '\s+', '', 'g') IS NOT DISTINCT FROM regexp_replace(t.expr, '\s+', '', 'g'))
+   OR NOT (regexp_replace(s.expr, '[\s\x0b\x{85}\p{Z}]+', '', 'g') IS NOT DISTINCT FROM regexp_replace(t.expr, '[\s\x0b\x{85}\p{Z}]+', '', 'g'))
    OR NOT (s."for" IS NOT DISTINCT FROM t."for")

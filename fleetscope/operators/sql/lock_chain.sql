@@ -3,7 +3,7 @@ e AS (SELECT DISTINCT cluster, snapshot_ts, trx_id AS waiter_trx_id, current_hol
       FROM lock_waits WHERE current_holding_trx_id IS NOT NULL),
 lvl0 AS (
   SELECT e.*, 0 AS level, e.holder_trx_id AS root_holder_trx_id FROM e
-  WHERE NOT EXISTS (SELECT 1 FROM e w WHERE w.cluster = e.cluster AND w.snapshot_ts = e.snapshot_ts AND w.waiter_trx_id = e.holder_trx_id))
+  WHERE NOT EXISTS (SELECT 1 FROM lock_waits w WHERE w.cluster = e.cluster AND w.snapshot_ts = e.snapshot_ts AND w.trx_id = e.holder_trx_id))
 ,
 ends AS (
   SELECT t.cluster, t.snapshot_ts, t.id AS trx_id, t.session_id, coalesce(s.instance, t.instance) AS instance,

@@ -1,6 +1,6 @@
 WITH r AS (
   SELECT DISTINCT * FROM slow_log
-  WHERE time BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{as_of}' AND NOT is_internal AND plan_digest IS NOT NULL),
+  WHERE NOT is_internal AND plan_digest IS NOT NULL),
 p AS (
   SELECT cluster, digest, plan_digest, count(*) AS execs,
     round(sum(CAST(query_time AS DECIMAL(38,10))) / count(*), 6)::DOUBLE AS mean_s, max(time) AS last_t

@@ -3,7 +3,7 @@
 -- Internal statements are skipped; exact repeated rows count once.
 WITH r AS (
   SELECT DISTINCT * FROM slow_log
-  WHERE time BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{as_of}' AND NOT is_internal
+  WHERE NOT is_internal
 ), g AS (
   SELECT cluster, "user", host,
     count(*) AS exec_count,

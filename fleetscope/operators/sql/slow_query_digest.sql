@@ -1,6 +1,6 @@
 WITH r AS (
   SELECT DISTINCT * FROM slow_log
-  WHERE time BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{as_of}' AND NOT is_internal
+  WHERE NOT is_internal
 ), g AS (
   SELECT cluster, digest, plan_digest,
     count(*) AS exec_count,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import (
@@ -27,7 +27,13 @@ from fleetscope.functions import (
 MIB = float(1 << 20)
 
 
-def slow_query_digest(slow: DataFrame, start, end, k: int = 35) -> DataFrame:
+def in_range(start=None, end=None) -> Column:
+    """Whether ``time`` is in ``[start, end]``; a bound that is None is open."""
+    since = F.lit(True) if start is None else F.col("time") >= F.lit(start).cast("timestamp")
+    return since if end is None else since & (F.col("time") <= F.lit(end).cast("timestamp"))
+
+
+def slow_query_digest(slow: DataFrame, start=None, end=None, k: int = 35) -> DataFrame:
     """Top ``k`` statement groups per cluster by total slow-log time in ``[start, end]``.
 
     Internal statements are skipped and exact repeated rows count once.  A
@@ -38,7 +44,7 @@ def slow_query_digest(slow: DataFrame, start, end, k: int = 35) -> DataFrame:
     the winning groups' latest rows.
     """
     rows = slow.filter(
-        F.col("time").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+        in_range(start, end)
         & ~F.col("is_internal")
     )
     keys = ["cluster", "digest", "plan_digest"]
@@ -83,7 +89,7 @@ def slow_query_digest(slow: DataFrame, start, end, k: int = 35) -> DataFrame:
     return out
 
 
-def slow_query_clients(slow: DataFrame, start, end) -> DataFrame:
+def slow_query_clients(slow: DataFrame, start=None, end=None) -> DataFrame:
     """Slow-log load per client: which (user, client host) sends each cluster's slow statements in ``[start, end]``.
 
     Internal statements are skipped and exact repeated rows count once, as in
@@ -96,7 +102,7 @@ def slow_query_clients(slow: DataFrame, start, end) -> DataFrame:
     size check, so no task gathers a cluster's clients.
     """
     rows = slow.filter(
-        F.col("time").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+        in_range(start, end)
         & ~F.col("is_internal")
     )
     narrow = distinct_rows(rows, wide=("query", "plan"))
@@ -123,7 +129,7 @@ def slow_query_clients(slow: DataFrame, start, end) -> DataFrame:
     )
 
 
-def plan_regressions(slow: DataFrame, start, end, factor: float = 2.0, min_execs: int = 2) -> DataFrame:
+def plan_regressions(slow: DataFrame, start=None, end=None, factor: float = 2.0, min_execs: int = 2) -> DataFrame:
     """Statements whose slowest execution plan is at least ``factor`` times slower than their fastest.
 
     Over distinct non-internal slow-log rows in ``[start, end]`` with a known
@@ -138,7 +144,7 @@ def plan_regressions(slow: DataFrame, start, end, factor: float = 2.0, min_execs
     map-side, so a digest holding a large share of the rows stays spread out.
     """
     rows = slow.filter(
-        F.col("time").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))
+        in_range(start, end)
         & ~F.col("is_internal")
         & F.col("plan_digest").isNotNull()
     )

@@ -50,7 +50,7 @@ def object_diff_check(spark: SparkSession, root: str, out_root: str | None = Non
     findings = object_findings(tables, t.index_catalog, t.object_defs, t.cluster_settings)
     out_root = out_root or scratch_path(spark, "object_diff_check")
     publish_findings(findings, tables, out_root)
-    return read_partitions(spark, out_root, "object_findings", "pair_id").select("pair_id", "kind", "object", "status")
+    return read_partitions(spark, out_root, "object_findings", "pair_id", column_type="bigint").select("pair_id", "kind", "object", "status")
 
 
 STATS_EXCLUDED = ["mysql", "information_schema", "performance_schema", "metrics_schema", "test"]

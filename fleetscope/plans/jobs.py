@@ -3,18 +3,20 @@
 Each job reads the fleet tables stored under ``root`` (``<root>/<table>.parquet``)
 and applies one operator with its documented defaults.  Point-in-time checks
 take ``as_of``; by default it is the end of the archived telemetry window
-(``DEFAULT_AS_OF``), and the slow-log ranking spans the whole window.
-Jobs return lazy DataFrames; nothing is collected.
+(``DEFAULT_AS_OF``).  Slow-log rankings span the whole log unless given a range.
+Jobs return DataFrames; size checks, checkpoints and stored results may start
+Spark jobs while a query is built.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.operators import catalog, diff, hosts, locks, placement, reports, retention, trends, workload
 from fleetscope.plans import audit, health_check
 from fleetscope.session import scratch_path, use_utc
-from fleetscope.sources import ingest, snapshots
+from fleetscope.sources import ingest, snapshot_logs, snapshots
 from fleetscope.sources.tables import FleetTables, table_path
 from fleetscope.streaming import growth as stream_growth
 from fleetscope.streaming import lock_stability as stream_locks
@@ -23,8 +25,6 @@ from fleetscope.streaming import snapshots as stream_archive
 
 # End of the archived telemetry window: point-in-time checks are evaluated here.
 DEFAULT_AS_OF = "2024-03-15 00:00:00"
-# Start of the archived window: the slow-log ranking covers the whole archive.
-DEFAULT_START = "2024-03-01 00:00:00"
 # Archived replication-log file names.
 DEFAULT_FILE_PATTERN = r"binlog-[0-9]+"
 
@@ -36,16 +36,16 @@ def _t(spark: SparkSession, root: str) -> FleetTables:
 
 # --- workload -----------------------------------------------------------------
 
-def slow_query_digest(spark, root, start=DEFAULT_START, end=DEFAULT_AS_OF, k=35) -> DataFrame:
+def slow_query_digest(spark, root, start=None, end=None, k=35) -> DataFrame:
     return workload.slow_query_digest(_t(spark, root).slow_log, start, end, k)
 
 
-def slow_query_clients(spark, root, start=DEFAULT_START, end=DEFAULT_AS_OF) -> DataFrame:
+def slow_query_clients(spark, root, start=None, end=None) -> DataFrame:
     """Slow-log load per (user, client host) of each cluster, with its share of the cluster's slow time."""
     return workload.slow_query_clients(_t(spark, root).slow_log, start, end)
 
 
-def plan_regressions(spark, root, start=DEFAULT_START, end=DEFAULT_AS_OF, factor=2.0, min_execs=2) -> DataFrame:
+def plan_regressions(spark, root, start=None, end=None, factor=2.0, min_execs=2) -> DataFrame:
     return workload.plan_regressions(_t(spark, root).slow_log, start, end, factor, min_execs)
 
 
@@ -464,3 +464,43 @@ def archive_statistics(spark, root, as_of=DEFAULT_AS_OF, store=None) -> DataFram
     day = as_of[:10]
     path = audit.archive_statistics(audit.table_statistics(t.table_catalog, t.index_catalog), day, store)
     return spark.read.schema("cluster string, table_schema string, table_name string, stats string, day date").json(path)
+
+
+# --- collected documents and operation records -----------------------------------
+
+def _read(spark, root, name) -> DataFrame:
+    use_utc(spark)
+    return spark.read.parquet(table_path(root, name))
+
+
+def snapshot_log_ingest(spark, root) -> DataFrame:
+    """Values listed in the hourly snapshot logs, one row each."""
+    return snapshot_logs.snapshot_values(_read(spark, root, "raw_docs"))
+
+
+def deadlock_patterns(spark, root) -> DataFrame:
+    """Which statements deadlock with each other, how often and when."""
+    return snapshot_logs.deadlock_patterns(_read(spark, root, "raw_docs"))
+
+
+def collation_audit(spark, root, expected="utf8mb4_bin") -> DataFrame:
+    """Text columns whose collation is not the expected one."""
+    return catalog.collation_audit(_read(spark, root, "column_catalog"), expected)
+
+
+def metadata_lock_waits(spark, root) -> DataFrame:
+    """DDL jobs that wait for sessions holding metadata locks, with the statements that end either side."""
+    waits = _read(spark, root, "ops_records").filter("kind = 'mdl_wait'").distinct()
+    return locks.metadata_lock_waits(waits.select(
+        "cluster", F.col("time").cast("timestamp").alias("snapshot_ts"), "job_id", F.col("ddl_db").alias("db_name"),
+        F.col("ddl_table").alias("table_name"), "query", "session_id", "txn_start_ts", "sql_digests",
+    ))
+
+
+def gc_completion(spark, root, as_of=DEFAULT_AS_OF, window_s=600) -> DataFrame:
+    """Whether each log producer has collected its logs up to its cluster's check time."""
+    gauges = _read(spark, root, "ops_records").filter("kind = 'gc_gauge'").select(
+        "cluster", F.col("instance").alias("host"), F.col("time").cast("timestamp").alias("time"), "done_gc_ms"
+    )
+    checks = safe_gc_point(spark, root, as_of).select("cluster", "check_time")
+    return retention.gc_completion(gauges.select("cluster", "host").distinct().join(checks, "cluster"), gauges, as_of, window_s)

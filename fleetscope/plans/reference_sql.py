@@ -36,6 +36,6 @@ def reference_sql() -> dict[str, str]:
         return INCLUDE.sub(lambda m: expand(raw[m.group(1)]).strip().rstrip(";"), text)
 
     return {
-        name: expand(text).replace("{as_of}", jobs.DEFAULT_AS_OF).replace("{start}", jobs.DEFAULT_START)
+        name: expand(text).replace("{as_of}", jobs.DEFAULT_AS_OF)
         for name, text in raw.items()
     }

@@ -67,16 +67,24 @@ def publish_partitions(result: DataFrame, root: str, name: str, column: str, col
     return path
 
 
-def read_partitions(spark: SparkSession, root: str, name: str, column: str, schema: StructType | None = None) -> DataFrame:
-    """Read ``<root>/<name>`` back: unreadable files are skipped, a missing table is empty."""
+def read_partitions(
+    spark: SparkSession, root: str, name: str, column: str, schema: StructType | None = None, column_type: str = "string"
+) -> DataFrame:
+    """Read ``<root>/<name>`` back: unreadable files are skipped, a missing table is empty.
+
+    The partition column is read as ``column_type``, never guessed from its
+    values, so a cluster called ``007`` keeps its name.
+    """
     path = os.path.join(root, name)
     reader = spark.read.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
     try:
-        df = reader.parquet(path)
+        found = reader.parquet(path).schema
     except AnalysisException:
         if schema is None:
             schema = StructType([StructField(column, StringType())])
         return spark.createDataFrame([], schema)
+    declared = StructType([StructField(f.name, StructType.fromDDL(f"c {column_type}")[0].dataType if f.name == column else f.dataType) for f in found])
+    df = reader.schema(declared).parquet(path)
     if MARKER in df.columns:
         df = df.filter(~F.col(MARKER)).drop(MARKER)
     cols = [column] + [c for c in df.columns if c != column]

@@ -6,7 +6,7 @@ import json
 import os
 
 from fleetscope.operators import retention
-from fleetscope.sources import documents
+from fleetscope.sources import documents, snapshot_logs
 from fleetscope.sources.tables import read_system_table
 
 
@@ -42,7 +42,7 @@ def test_region_map_object_or_array_and_learners(spark):
 def test_alert_rules_all_groups_and_optional_for(spark):
     body = "groups:\n- name: a\n  rules:\n  - alert: A\n    expr: up == 0\n    for: 1m\n- name: b\n  rules:\n  - alert: B\n    expr: 'x > 1'\n  - record: r\n    expr: y\n"
     rows = documents.alert_rules(_docs(spark, [("c", "rules/tidb.rules.yml", body), ("c", "rules/bad.yml", "groups: [")])).collect()
-    assert [(r.file, r.position, r.alert, r.expr, r["for"]) for r in sorted(rows, key=lambda r: r.position)] == [
+    assert [(r.file, r.position, r.alert, r.expr, r["for"]) for r in sorted((r for r in rows if not r.error), key=lambda r: r.position)] == [
         ("tidb.rules.yml", 0, "A", "up == 0", "1m"), ("tidb.rules.yml", 1, "B", "x > 1", None)]
 
 
@@ -125,9 +125,49 @@ def test_snapshot_log_plain_and_gzip(spark, scratch):
         fh.write(two)
     with gzip.open(os.path.join(scratch, "snap_2024031409.gz"), "wt") as fh:
         fh.write(rec)
-    rows = documents.snapshot_log(spark, scratch).collect()
+    rows = snapshot_logs.snapshot_log(spark, scratch).collect()
     assert len(rows) == 6
     first = sorted((r for r in rows if r.fields.get("ID") == "7"), key=lambda r: r.snapshot_ts)
     assert [str(r.snapshot_ts) for r in first] == ["2024-03-14 10:00:00", "2024-03-14 10:00:00", "2024-03-14 10:01:00"]
     assert {r.section for r in rows} == {"information_schema.processlist"}
     assert first[0].fields == {"ID": "7", "USER": "root", "INFO": "select 1"}
+
+
+def test_snapshot_log_keeps_statements_of_many_lines():
+    # made-up log: a statement with an empty line, a line like a column and one like a row mark
+    sql = "select a,\n\n  b -- x\n      ID: 9\nID: 9\n*************************** 7. row ***************************\nfrom t\n"
+    text = (
+        "\n\n>>>Record Snapshot Start 2024-03-14-10.00.00\n\nRecord information_schema.processlist:2024-03-14 10:00:01\n"
+        f"*************************** 1. row ***************************\n      ID: 7\n    INFO: {sql}\n     MEM: \n"
+        f"*************************** 2. row ***************************\n      ID: 8\n    INFO: {sql}\n\n"
+        "Record information_schema.tidb_trx:2024-03-14 10:00:01\nERROR 1105 (HY000): made-up error\n\n"
+        "Record admin_show_ddl:2024-03-14 10:00:01\n*************************** 1. row ***************************\n"
+        "      SELF_ID: NULL\n        QUERY: \n\n\n<<<Record snapshot end2024-03-14-10.00.02\n\n"
+    )
+    at, lists = "2024-03-14 10:00:00", "information_schema.processlist"
+    assert list(snapshot_logs.listed_rows(text)) == [
+        (at, lists, 1, {"ID": "7", "INFO": sql, "MEM": ""}), (at, lists, 2, {"ID": "8", "INFO": sql}),
+        (at, "admin_show_ddl", 1, {"SELF_ID": None, "QUERY": ""}),
+    ]
+
+
+def test_deadlocks_count_once(spark):
+    def row(no, i, digest, trx, retry="0"):  # made-up deadlock rows
+        return (f"*************************** {no}. row ***************************\n            DEADLOCK_ID: {i}\n"
+                f"             OCCUR_TIME: 2024-03-14 09:00:0{i}.5\n              RETRYABLE: {retry}\n        TRY_LOCK_TRX_ID: {trx}\n     CURRENT_SQL_DIGEST: {digest}\n")
+
+    head = "\n>>>Record Snapshot Start 2024-03-14-10.00.00\n\nRecord information_schema.deadlocks:2024-03-14 10:00:01\n"
+    text = head + row(1, 1, "b", 5) + row(2, 1, "a", 6, "1") + row(3, 2, "a", 6) + row(4, 2, "b", 8) + row(5, 3, "NULL", 9) + "\n\n<<<Record snapshot end2024\n"
+    docs = spark.createDataFrame([(1, "c", "snapshot_log", text * 2), (2, "c", "snapshot_log", None), (3, "c", "other", text)], "doc_id long, cluster string, kind string, body string")
+    got = {tuple(r.statements): (r.deadlocks, r.retryable, r.transactions, r.first_at.second, r.last_at.second) for r in snapshot_logs.deadlock_patterns(docs).collect()}
+    assert got == {("a", "b"): (2, 1, 3, 1, 2), (): (1, 0, 1, 3, 3)}
+
+
+def test_long_last_column_and_unreadable_files(spark):
+    head = "ID  Role  Host  Ports  OS/Arch  Status  Data Dir  Deploy Dir"
+    line = "a:1 tidb  a     1/2    x        Up      -         " + "/d" * 80_000
+    node = documents.topology_nodes(_docs(spark, [("c", "t", f"{head}\n--  ----\n{line}\nTotal nodes: 1")])).first()
+    assert node.deploy_dir == "/d" * 80_000
+    bad = documents.alert_rules(_docs(spark, [("c", "rules/bad.yml", "groups: ["), ("c", "rules/list.yml", "- a")])).collect()
+    assert [r.file for r in bad] == ["bad.yml", "list.yml"] and all(r.error and r.alert is None for r in bad)
+    assert documents.cluster_endpoints(_docs(spark, [("c", "e.yml", "x: [")])).first().error

@@ -34,22 +34,15 @@ def brute_force(edges):
                     stack.extend(adj[v] - comp)
             seen |= comp
             roots = {v for v in comp if not out_n[v]}
-            depth = {}
 
-            def resolve(v, trail):
-                if v in depth:
-                    return depth[v]
-                if v in trail:
-                    return None
-                ds = [resolve(h, trail | {v}) for h in out_n[v]]
-                d = 0 if not ds else (None if any(x is None for x in ds) else 1 + max(ds))
-                depth[v] = d
-                return d
+            def resolved(v, trail):
+                return v not in trail and all(resolved(h, trail | {v}) for h in out_n[v])
 
-            for v in comp:
-                resolve(v, frozenset())
-            cyc = any(depth[v] is None for v in comp)
-            md = max((d for d in depth.values() if d is not None), default=None) if roots else None
+            def longest(v, trail):  # transactions behind v on a way that visits none twice
+                return max((1 + longest(w, trail | {w}) for w in comp - trail if v in out_n[w]), default=0)
+
+            cyc = not all(resolved(v, frozenset()) for v in comp)
+            md = max((longest(r, {r}) for r in roots), default=None)
             n_edges = sum(1 for w, h in es if w in comp)
             out.add((c, ts, min(comp), len(comp), n_edges, len(roots), cyc, md))
     return out
@@ -69,3 +62,12 @@ def test_small_graph(spark):
     waits = spark.createDataFrame([("c", t, w, h, "k") for w, h in pairs], "cluster string, snapshot_ts timestamp, trx_id bigint, current_holding_trx_id bigint, key string")
     got = {(r.component_id, r.trx_count, r.edge_count, r.root_count, r.has_cycle, r.max_depth) for r in locks.lock_wait_components(waits).collect()}
     assert got == {(1, 5, 4, 1, False, 3), (7, 3, 3, 0, True, None)}
+
+
+def test_chains_through_a_cycle(spark):
+    t = dt.datetime(2024, 3, 14, 10, 0)
+    # made-up edges: 2 and 3 wait for each other, 3 also for root 1; 4 and 5 queue behind 2
+    pairs = [(2, 3), (3, 2), (3, 1), (4, 2), (5, 4)]
+    waits = spark.createDataFrame([("c", t, w, h, "k") for w, h in pairs], "cluster string, snapshot_ts timestamp, trx_id bigint, current_holding_trx_id bigint, key string")
+    r = locks.lock_wait_components(waits).first()
+    assert (r.component_id, r.has_cycle, r.max_depth) == (1, True, 4)

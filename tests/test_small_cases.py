@@ -100,23 +100,20 @@ def _index(table, key, cols):
 
 
 def test_redundant_indexes_first_cover_decides(spark):
+    # made-up order table: customer lookups with and without the day, a reordered pair, one index of its own
     spec = {
-        "case1_idx1": "ab", "case1_idx2": "ab", "case2_idx1": "ac", "case3_idx1": "bc", "case3_idx2": "cb",
-        "case2_idx2": "acb", "case4_idx1": "bac", "case2_idx3": "acbde", "case4_idx2": "bacde", "case4_idx3": "cbade",
-        "case5_idx1": "abcdef",
+        "by_customer": ["customer"], "by_customer_day": ["customer", "day"], "by_day_customer": ["day", "customer"],
+        "by_customer_day_shop": ["customer", "day", "shop"], "by_status": ["status"], "wide": ["shop", "status", "day", "total", "clerk", "customer"],
     }
-    rows = [r for k, v in spec.items() for r in _index("t1", k, list(v))]
-    idx = _rows(spark, INDEX_CATALOG, rows)
+    idx = _rows(spark, INDEX_CATALOG, [r for k, v in spec.items() for r in _index("orders", k, v)])
     got = {r.key_name: (r.state, r.covered_by) for r in catalog.redundant_indexes(idx).collect()}
-    d, s = "DUPLICATE_INDEX", "SUSPECTED_DUPLICATE_INDEX"
     assert got == {
-        "case1_idx1": (d, "case1_idx2"), "case1_idx2": (s, "case4_idx1"), "case2_idx1": (d, "case2_idx2"),
-        "case3_idx1": (s, "case3_idx2"), "case3_idx2": (d, "case4_idx3"), "case2_idx2": (s, "case4_idx1"),
-        "case4_idx1": (s, "case2_idx3"), "case2_idx3": (s, "case4_idx2"), "case4_idx2": (s, "case4_idx3"),
-        "case4_idx3": (s, "case5_idx1"),
+        "by_customer": ("DUPLICATE_INDEX", "by_customer_day"),
+        "by_customer_day": ("SUSPECTED_DUPLICATE_INDEX", "by_day_customer"),
+        "by_day_customer": ("SUSPECTED_DUPLICATE_INDEX", "by_customer_day_shop"),
     }
     h = catalog.index_health(idx).first()
-    assert (h.index_count, h.too_many, h.duplicate_count, h.suspected_count, h.wide_count) == (11, True, 3, 7, 1)
+    assert (h.index_count, h.duplicate_count, h.suspected_count, h.wide_count) == (6, 1, 2, 1)
 
 
 def test_prune_plan_keeps_usage_at_target(spark):
@@ -286,3 +283,53 @@ def test_blocking_statements_groups_edges_by_holder_statement(spark):
     got = {r.holder_digest: (r.holder_sql, r.wait_edges, r.waiting_trx, r.snapshots, r.sum_wait_s, r.max_wait_s)
            for r in locks.blocking_statements(waits, trx).collect()}
     assert got == {"dA": ("update t", 2, 2, 1, 14, 10), None: (None, 2, 2, 1, 4, 4)}
+
+
+def test_null_keys_and_unicode_space_are_no_difference(spark):
+    rows = spark.createDataFrame([(1, None, "x"), (1, "a", "y")], "pair_id long, name string, v string")
+    assert diff.keyed_diff(rows, rows, ["name"], ["v"]).count() == 0
+    objs = _rows(spark, OBJECT_DEFS, [_alert("source", "up", "up\u00a0== 0"), _alert("target", "up", "up ==\u20030")])
+    assert diff.alert_rule_diff(objs).count() == 0
+
+
+def test_lock_edges_take_the_smallest_root_however_far(spark):
+    # made-up waits: 5 waits for 4, which leads to 9 at once and to 1 by way of 3; 6 waits for someone unknown
+    pairs = [(5, 4), (4, 9), (4, 3), (3, 1), (6, None), (7, 6)]
+    waits = spark.createDataFrame([("c", T0, w, h, "k") for w, h in pairs], "cluster string, snapshot_ts timestamp, trx_id bigint, current_holding_trx_id bigint, key string")
+    got = {(r.waiter_trx_id, r.holder_trx_id): (r.level, r.root_holder_trx_id) for r in locks.lock_edges(waits, 3).collect()}
+    assert got == {(4, 9): (0, 9), (3, 1): (0, 1), (5, 4): (1, 1), (4, 3): (1, 1)}
+
+
+def test_gc_completion_needs_a_recent_gauge_beyond_the_check(spark):
+    ms = int(T0.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    points = spark.createDataFrame([("c", h, T0 - dt.timedelta(minutes=5)) for h in "abcd"], "cluster string, host string, check_time timestamp")
+    gauges = spark.createDataFrame([
+        ("c", "a", T0, ms), ("c", "a", T0, None), ("c", "b", T0, ms - 300_000), ("c", "c", T0 - dt.timedelta(hours=1), ms),
+    ], "cluster string, host string, time timestamp, done_gc_ms long")
+    assert {r.host: r.done for r in retention.gc_completion(points, gauges, T0).collect()} == {"a": True, "b": False, "c": False, "d": False}
+
+
+def test_metadata_lock_waits_and_collations(spark):
+    waits = spark.createDataFrame([("c", T0, 3, "d", "t", "ALTER TABLE t", 8, 1, "[]")], locks.MDL_SCHEMA)
+    r = locks.metadata_lock_waits(waits).first()
+    assert (r.ddl, r.kill_sql, r.cancel_sql) == ("ALTER TABLE t", "KILL TIDB 8;", "ADMIN CANCEL DDL JOBS 3;")
+    columns = [("c", "s", "t", "a", "utf8mb4_bin"), ("c", "s", "t", "b", "latin1_bin"), ("c", "s", "t", "n", None), ("c", "mysql", "t", "b", "latin1_bin")]
+    found = catalog.collation_audit(spark.createDataFrame(columns, "cluster string, table_schema string, table_name string, column_name string, collation_name string"))
+    assert [r.column_name for r in found.collect()] == ["b"]
+
+
+def test_slow_log_of_any_year_counts_without_a_range(spark, scratch):
+    from fleetscope.sources.schemas import SLOW_LOG
+
+    row = dict(cluster="c", instance="i", time=dt.datetime(2031, 1, 1), collected_at=T0, txn_start_ts=1, host="h", digest="d", query="q", query_time=1.0,
+               parse_time=0.0, succ=True, is_internal=False, plan_from_binding=False, total_keys=1, process_keys=1, mem_max=1, disk_max=1)
+    slow = _rows(spark, SLOW_LOG, [row])
+    assert workload.slow_query_digest(slow).count() == 1
+    assert workload.slow_query_digest(slow, end="2030-01-01").count() == 0
+
+
+def test_stored_cluster_names_stay_text(spark, scratch):
+    from fleetscope.sources import snapshots
+
+    snapshots.publish_cluster_snapshot(spark.createDataFrame([("007", 1), ("8", 2)], "cluster string, n int"), None, scratch, "r")
+    assert {tuple(r) for r in snapshots.read_cluster_snapshots(spark, scratch, "r").collect()} == {("007", 1), ("8", 2)}
