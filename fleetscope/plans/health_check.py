@@ -100,11 +100,20 @@ def _section(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.lit(name).alias("section"), "cluster", F.to_json(F.struct(*body)).alias("item"))
 
 
+def collect_connections(spark: SparkSession, root: str, as_of, store: str) -> None:
+    """Store the connection counts that the report shows: raised to the cluster's active sessions where those are more."""
+    t = FleetTables(spark, root)
+    found = reports.connection_report(t.metric_samples, t.fleet_nodes, t.cluster_settings, t.session_snaps, as_of)
+    publish_cluster_snapshot(found, None, store, "connection_report")
+
+
 def health_report(spark: SparkSession, store: str) -> DataFrame:
     """The fourteen report sections assembled from stored results, one JSON item per row.
 
     Sections: nodes, host_cpu, disk, connections, sessions, expensive, top,
-    slow, lock_chain, lock_roots, memory, disk_io, qps, response_time.
+    slow, lock_chain, lock_roots, memory, disk_io, qps, response_time.  Active
+    sessions and raised connection counts need ``collect_connections``; without
+    it the connections are shown as measured.
     """
     def r(name: str) -> DataFrame:
         return read_cluster_snapshots(spark, store, name)
@@ -112,6 +121,13 @@ def health_report(spark: SparkSession, store: str) -> DataFrame:
     hw = r("host_hardware")
     cpu = r("cpu_usage").select("cluster", "host_ip", "busy_pct")
     du = r("disk_usage")
+    sessions = r("lock_chain").groupBy("cluster").agg(F.count(F.lit(1)).alias("chain_edges"))
+    connections = r("connection_report")
+    if "shown" in connections.columns:
+        active = connections.groupBy("cluster").agg(F.max("active").alias("active"))
+        sessions = join_on(active, sessions, ["cluster"], "full_outer").fillna(0, ["active", "chain_edges"])
+    else:
+        connections = r("connection_usage")
     sections = [
         _section(r("node_info"), "nodes"),
         _section(join_on(hw, cpu, ["cluster", "host_ip"]).drop("cpu_arch"), "host_cpu"),
@@ -120,8 +136,8 @@ def health_report(spark: SparkSession, store: str) -> DataFrame:
             .select("cluster", "host_ip", "hostname", "device", "mountpoint", "total_gib", (F.col("used_ratio") * 100).alias("used_pct")),
             "disk",
         ),
-        _section(r("connection_usage"), "connections"),
-        _section(r("lock_chain").groupBy("cluster").agg(F.count(F.lit(1)).alias("chain_edges")), "sessions"),
+        _section(connections, "connections"),
+        _section(sessions, "sessions"),
         _section(reports.workload_sections(expensive=r("expensive_sql")), "expensive"),
         _section(reports.workload_sections(top=r("statement_top")), "top"),
         _section(reports.workload_sections(slow=r("slow_query_digest")), "slow"),

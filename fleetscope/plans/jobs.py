@@ -428,6 +428,7 @@ def health_report(spark, root, as_of=DEFAULT_AS_OF, store=None) -> DataFrame:
     if store is None:
         store = scratch_path(spark, "health_check")
         health_check.health_check_collect(spark, root, as_of, store)
+        health_check.collect_connections(spark, root, as_of, store)
     return health_check.health_report(spark, store)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -27,3 +28,13 @@ def test_concurrent_collection_matches_sequential(spark, data_root, scratch):
     node_rows = spark.read.parquet(os.path.join(root, "fleet_nodes.parquet")).count()
     assert sum(1 for section, _, _ in report if section == "nodes") == node_rows
     assert spark.createDataFrame(report, "section string, cluster string, item string").filter(F.col("item").isNull()).count() == 0
+    # with the sessions collected as well, connections are raised to them
+    health_check.collect_connections(spark, root, DEFAULT_AS_OF, store)
+    items = [(section, c, json.loads(item)) for section, c, item in health_check.health_report(spark, store).collect()]
+    shown = [(c, i) for section, c, i in items if section == "connections"]
+    active = {c: i["active"] for section, c, i in items if section == "sessions"}
+    snaps = spark.read.parquet(os.path.join(root, "session_snaps.parquet")).filter(F.col("snapshot_ts") <= DEFAULT_AS_OF)
+    last = {r.cluster: r.at for r in snaps.groupBy("cluster").agg(F.max("snapshot_ts").alias("at")).collect()}
+    count = {c: snaps.filter((F.col("cluster") == c) & (F.col("snapshot_ts") == F.lit(at)) & (F.col("command") != "Sleep")).count() for c, at in last.items()}
+    assert shown and all(i["shown"] == max(i["connections"], count.get(c, 0)) for c, i in shown)
+    assert all(active[c] == count.get(c, 0) for c, _ in shown)
