@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,29 +58,22 @@ def object_diff_check(spark: SparkSession, root: str, out_root: str | None = Non
 STATS_EXCLUDED = ["mysql", "information_schema", "performance_schema", "metrics_schema", "test"]
 
 
-def table_statistics(tables: DataFrame, indexes: DataFrame) -> DataFrame:
-    """Per-table statistics document: rows, sizes and index column lists, outside excluded schemas."""
-    from fleetscope.operators.catalog import index_lists
+def daily_statistics(records: DataFrame) -> DataFrame:
+    """The last statistics captured of each table on each day, outside excluded schemas; failed captures (NULL) are skipped.
 
-    t = tables.filter(~F.lower("table_schema").isin(STATS_EXCLUDED)).dropDuplicates(["cluster", "table_schema", "table_name"])
-    ix = index_lists(indexes, ["cluster", "table_schema", "table_name", "key_name"]).groupBy("cluster", "table_schema", "table_name").agg(
-        F.array_sort(F.collect_list(F.struct("key_name", "columns", "non_unique"))).alias("indexes")
-    )
-    j = join_on(t, ix, ["cluster", "table_schema", "table_name"], "left")
-    return j.select(
-        "cluster", "table_schema", "table_name",
-        F.to_json(F.struct("table_type", "table_rows", "avg_row_length", "data_length", "index_length", "create_time", "indexes")).alias("stats"),
+    ``records`` have ``cluster, db_name, table_name, time, stats``.
+    """
+    r = records.filter(~F.lower("db_name").isin(STATS_EXCLUDED) & F.col("stats").isNotNull())
+    return r.groupBy("cluster", F.col("db_name").alias("table_schema"), "table_name", F.to_date("time").alias("day")).agg(
+        F.max_by("stats", F.struct("time", "stats")).alias("stats")
     )
 
 
-def archive_statistics(stats: DataFrame, day, root: str, name: str = "statistics") -> str:
-    """Write one day's statistics as gzip-compressed JSON under ``<root>/<name>/day=<day>``, replacing that day."""
-    import os
-
-    out = stats.withColumn("day", F.lit(day).cast("date"))
+def archive_statistics(stats: DataFrame, root: str, name: str = "statistics") -> str:
+    """Write statistics as gzip-compressed JSON under ``<root>/<name>/day=<day>``, replacing the days they are of."""
     path = os.path.join(root, name)
     (
-        out.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
+        stats.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
         .partitionBy("day").json(path)
     )
     return path

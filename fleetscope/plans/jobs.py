@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.operators import catalog, diff, hosts, locks, placement, reports, retention, trends, workload
+from fleetscope.operators import catalog, diff, hosts, incidents, locks, placement, replication, reports, retention, storage, trends, workload
 from fleetscope.plans import audit, health_check
 from fleetscope.session import scratch_path, use_utc
-from fleetscope.sources import ingest, snapshot_logs, snapshots
+from fleetscope.sources import documents, ingest, listings, snapshot_logs, snapshots
 from fleetscope.sources.tables import FleetTables, table_path
 from fleetscope.streaming import growth as stream_growth
 from fleetscope.streaming import lock_stability as stream_locks
@@ -458,15 +458,6 @@ def lock_hot_tables(spark, root, k=20) -> DataFrame:
     return locks.lock_hot_tables(_t(spark, root).lock_waits, k)
 
 
-def archive_statistics(spark, root, as_of=DEFAULT_AS_OF, store=None) -> DataFrame:
-    """Export today's per-table statistics (day of ``as_of``) as compressed JSON and read the export back."""
-    t = _t(spark, root)
-    store = store or scratch_path(spark, "statistics")
-    day = as_of[:10]
-    path = audit.archive_statistics(audit.table_statistics(t.table_catalog, t.index_catalog), day, store)
-    return spark.read.schema("cluster string, table_schema string, table_name string, stats string, day date").json(path)
-
-
 # --- collected documents and operation records -----------------------------------
 
 def _read(spark, root, name) -> DataFrame:
@@ -505,3 +496,57 @@ def gc_completion(spark, root, as_of=DEFAULT_AS_OF, window_s=600) -> DataFrame:
     )
     checks = safe_gc_point(spark, root, as_of).select("cluster", "check_time")
     return retention.gc_completion(gauges.select("cluster", "host").distinct().join(checks, "cluster"), gauges, as_of, window_s)
+
+
+def archive_statistics(spark, root, store=None) -> DataFrame:
+    """Export every table's optimizer statistics day by day as compressed JSON, and read the export back."""
+    records = _read(spark, root, "ops_records").filter("kind = 'statistics'")
+    path = audit.archive_statistics(audit.daily_statistics(records), store or scratch_path(spark, "statistics"))
+    return spark.read.schema("cluster string, table_schema string, table_name string, stats string, day date").json(path)
+
+
+def raw_document_ingest(spark, root) -> DataFrame:
+    """Items listed in collected topology, store, region, alert-rule, file-list and transcript documents."""
+    return documents.parsed_documents(_read(spark, root, "raw_docs"))
+
+
+def replication_health(spark, root) -> DataFrame:
+    return replication.replication_health(_read(spark, root, "raw_docs"))
+
+
+# --- storage --------------------------------------------------------------------
+
+def table_region_stats(spark, root) -> DataFrame:
+    return storage.table_region_stats(listings.table_regions(_read(spark, root, "storage_listing")))
+
+
+def table_sst_usage(spark, root) -> DataFrame:
+    listing = _read(spark, root, "storage_listing")
+    return storage.table_sst_usage(listings.table_regions(listing), listings.region_ssts(listing), listings.sst_files(listing))
+
+
+def table_sizes(spark, root) -> DataFrame:
+    return storage.table_sizes(table_sst_usage(spark, root), listings.cf_totals(_read(spark, root, "storage_listing")))
+
+
+def compaction_plan(spark, root, tables=()) -> DataFrame:
+    """Compaction tasks of the chosen ``(db, table)`` pairs; all tables if none is given."""
+    listing = _read(spark, root, "storage_listing")
+    return storage.compaction_plan(listings.regions_with_peers(listing), listings.stores(listing), tables)
+
+
+def compaction_summary(spark, root) -> DataFrame:
+    """Compaction attempts and failures per table; repeated rows count once."""
+    attempts = _read(spark, root, "ops_records").filter("kind = 'compaction'").distinct()
+    return storage.compaction_summary(attempts.withColumnRenamed("db_name", "db"))
+
+
+# --- incidents ------------------------------------------------------------------
+
+def incident_timeline(spark, root) -> DataFrame:
+    t = _t(spark, root)
+    return incidents.incident_timeline(t.slow_log, t.session_snaps, t.lock_waits, t.metric_samples)
+
+
+def disk_full_forecast(spark, root, as_of=None) -> DataFrame:
+    return incidents.disk_full_forecast(_t(spark, root).metric_samples, as_of)

@@ -30,7 +30,7 @@ def spark():
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fleetscope-ckpt-"))
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetscope-ckpt-"))
     yield s
 
 
