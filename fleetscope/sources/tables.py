@@ -52,14 +52,13 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` under ``root`` as a file stream with its declared schema.
+def stream_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read Parquet files at ``path`` as a stream with a declared schema.
 
-    A table stored as one Parquet file is streamed from its folder with a
-    file-name filter, since the file source watches folders.
+    A single file is streamed from its folder with a file-name filter, since the
+    file source watches folders.
     """
-    path = table_path(root, name)
-    reader = spark.readStream.schema(TABLES[name])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
@@ -67,6 +66,11 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     return reader.parquet(path)
 
 
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` under ``root`` as a file stream with its declared schema."""
+    return stream_files(spark, table_path(root, name), TABLES[name], max_files_per_trigger)
+
+
 def read_system_table(spark: SparkSession, source: str, name: str, schema=None, schemas=(), schema_column: str = "table_schema",
                       options: dict | None = None) -> DataFrame:
     """Scan a system or metric table from Parquet files (``source`` a folder) or JDBC (``source`` a ``jdbc:`` URL).

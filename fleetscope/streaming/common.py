@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetscope.functions import join_on
+
 
 def batch_log_writer(sink: str):
     """``foreachBatch`` function writing each micro-batch to ``<sink>/batch_id=<id>`` (idempotent on retry)."""
@@ -25,8 +27,9 @@ def latest_rows(spark: SparkSession, sink: str, keys, schema=None) -> DataFrame:
         df = spark.read.parquet(sink)
     except AnalysisException:
         return spark.createDataFrame([], schema) if schema is not None else None
-    w = Window.partitionBy(*keys)
-    return df.withColumn("_last", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")
+    # an aggregate joined back: no key's rows of all batches are gathered in one task
+    newest = df.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return join_on(df, newest, [*keys, "batch_id"], null_safe=keys).drop("batch_id")
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from fleetscope.sources import ingest, snapshots
+from fleetscope.sources.schemas import METRIC_SAMPLES
 from fleetscope.sources.tables import table_path
 
 SCHEMA = "cluster string, n bigint, note string"
@@ -65,3 +66,23 @@ def test_ingest_metric_samples_drops_null_values(spark, data_root, scratch):
     assert out.filter(F.col("value").isNull()).count() == 0
     assert out.count() == raw.filter(F.col("value").isNotNull() & ~F.isnan("value")).dropDuplicates().count()
     assert isinstance(out.first().day, dt.date)
+
+
+def test_only_new_files_are_loaded(spark, scratch):
+    # made-up samples; the metric's name is a number, which must stay text
+    def add(name, *values):
+        rows = [("007", dt.datetime(2024, 3, 1, 5, 0, 0, v), float(v)) for v in values]
+        df = spark.createDataFrame(rows, "metric string, time timestamp, value double").withColumn("cluster", F.lit("c"))
+        df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in METRIC_SAMPLES]).coalesce(1).write.parquet(
+            os.path.join(scratch, "in", name)
+        )
+
+    def load():
+        return sorted((r.metric, r.value) for r in ingest.ingest_metric_samples(spark, os.path.join(scratch, "in", "*"), os.path.join(scratch, "out")).collect())
+
+    add("a", 1, 2, 2)
+    assert load() == [("007", 1.0), ("007", 2.0)]
+    add("b", 2, 3)
+    assert load() == load() == [("007", 1.0), ("007", 2.0), ("007", 3.0)]
+    stored = spark.read.parquet(os.path.join(scratch, "out", "metric_samples"))
+    assert {(r.load, r.value) for r in stored.collect()} == {(0, 1.0), (0, 2.0), (1, 3.0)}
