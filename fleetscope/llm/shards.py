@@ -72,11 +72,18 @@ def shard_documents(docs: DataFrame, size: Column, shards: int = 40, id_col: str
 
     ``size`` is what is to be equal.  Null texts and null ids have hashes like any
     other; rows that repeat stay together; an empty table stays empty.  A column
-    of ``docs`` that is called ``shard`` or ``slot`` is replaced.
+    of ``docs`` that is called ``shard`` or ``slot`` is replaced.  A shard is laid
+    out in 256 sections by a hash of the id, whose first slots come from counts,
+    so no task has to hold a whole shard.
     """
-    key = shard_key(id_col, text_col)
-    borders = find_borders(saved(docs.select(key.alias("key"), size.alias("size"))), shards)
-    opened = F.size(F.filter(F.array(*[F.lit(b) for b in borders]).cast("array<string>"), lambda b: b <= F.col("_key")))
-    keyed = docs.withColumn("_key", key).withColumn("shard", opened.cast("int"))
-    place = F.row_number().over(Window.partitionBy("shard").orderBy("_key")) - 1
-    return keyed.withColumn("slot", place.cast("long")).drop("_key")
+    sizes = saved(docs.select(shard_key(id_col, text_col).alias("_key"), size.alias("size")))
+    borders = F.array(*[F.lit(b) for b in find_borders(sizes.withColumnRenamed("_key", "key"), shards)]).cast("array<string>")
+    place = {"shard": F.size(F.filter(borders, lambda b: b <= F.col("_key"))).cast("int"), "_section": F.substring("_key", 17, 2)}
+    earlier = Window.partitionBy("shard").orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
+    counts = sizes.withColumns(place).groupBy("shard", "_section").agg(F.count(F.lit(1)).alias("_rows"))
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")  # 256 rows a shard, at most
+    keyed = docs.withColumn("_key", shard_key(id_col, text_col)).withColumns(place).join(F.broadcast(starts), ["shard", "_section"])
+    number = F.row_number().over(Window.partitionBy("shard", "_section").orderBy("_key"))
+    return keyed.withColumn("slot", (F.col("_start") + number - 1).cast("long")).select(
+        *[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("shard", "slot")], "shard", "slot"
+    )
