@@ -8,6 +8,7 @@ failure stays confined to the clusters that cause it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,6 +28,8 @@ def _day_before(as_of):
     return F.lit(as_of).cast("timestamp") - F.expr("INTERVAL 1 DAY")
 
 
+LOG = logging.getLogger(__name__)
+
 COLLECTORS: dict[str, Collector] = {
     "slow_query_digest": lambda t, a: workload.slow_query_digest(t.slow_log, _day_before(a), a),
     "statement_top": lambda t, a: workload.statement_top(t.stmt_history),
@@ -47,7 +50,7 @@ COLLECTORS: dict[str, Collector] = {
 
 
 def _collect_one(spark, root, store, name, fn, as_of, clusters: DataFrame) -> list[str]:
-    """Run one collector; returns the clusters it failed for.
+    """Run one collector; returns the clusters it failed for, having logged why.
 
     The cluster list reaches the driver only when the fleet-wide run fails and
     each cluster is retried on its own.
@@ -61,6 +64,7 @@ def _collect_one(spark, root, store, name, fn, as_of, clusters: DataFrame) -> li
             try:
                 publish_cluster_snapshot(fn(FleetTables(spark, root, clusters=[c]), as_of), [c], store, name)
             except Exception:
+                LOG.warning("collector %s failed for cluster %s", name, c, exc_info=True)
                 failed.append(c)
         return failed
 
