@@ -5,6 +5,8 @@ The filters are stored bit-sliced: one row of bits per position, one bit per
 language, so a single look-up (the AND of a few rows) returns every language
 that holds an n-gram.  A text goes to the language that holds the largest share
 of its n-grams, after correcting each share for the filter's false positives.
+A text fits its language if that share is not far below what the language's own
+texts have.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ GRAM, POSITIONS, PROBES = 4, 1 << 21, 2
 MAX_TRAINING_ROWS = 30_000
 #: Share of a language's texts that must hold an n-gram for its filter to take it.
 COMMON = 0.01
+#: A text fits a language if its share of n-grams is at least ``PART`` of the share that all but ``LOW`` of the language's texts reach.
+LOW, PART = 0.05, 0.4
 UNDETERMINED = "und"
 
 _BLOCK = 1 << 20
@@ -69,14 +73,10 @@ class LanguageFilters:
     languages: list[str]
     slices: np.ndarray
     false_positives: np.ndarray
+    least_shares: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The text's language and its part of the corrected shares of all languages.
-
-        ``und`` and 0 for a text without letters, or if nothing was learnt.  A
-        text whose n-grams no filter holds gets the first language (the one with
-        most training texts) and 0; so do ties.
-        """
+    def shares(self, text: str | None) -> np.ndarray | None:
+        """Each language's corrected share of the text's n-grams; none for a text without letters, or if nothing was learnt."""
         hits, n = np.zeros(8 * len(self.slices)), 0
         for h in gram_hashes(text):
             n += len(h)
@@ -87,26 +87,44 @@ class LanguageFilters:
                     held = held & rows[p]
                 hits[8 * g : 8 * g + 8] += np.bincount(held, minlength=256) @ _BITS
         if not n or not self.languages:
-            return UNDETERMINED, 0.0
+            return None
         f = self.false_positives
-        share = ((hits[: len(f)] / n - f) / (1 - f)).clip(0)
+        return ((hits[: len(f)] / n - f) / (1 - f)).clip(0)
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The text's language and its part of the corrected shares of all languages.
+
+        ``und`` and 0 for a text without letters, or if nothing was learnt.  A
+        text whose n-grams no filter holds gets the first language (the one with
+        most training texts) and 0; so do ties.
+        """
+        return self.judge(text)[:2]
+
+    def judge(self, text: str | None) -> tuple[str, float, float, bool]:
+        """``predict``, the language's corrected share of the text's n-grams, and whether that is enough to fit it."""
+        share = self.shares(text)
+        if share is None:
+            return UNDETERMINED, 0.0, 0.0, False
         best = int(share.argmax())
-        return self.languages[best], float(share[best] / share.sum()) if share[best] else 0.0
+        if not share[best]:
+            return self.languages[best], 0.0, 0.0, False
+        return self.languages[best], float(share[best] / share.sum()), float(share[best]), bool(share[best] >= self.least_shares[best])
 
 
 #: The eight bits of every byte.
 _BITS = (np.arange(256)[:, None] >> np.arange(8)) & 1
 
 
-def build_filters(languages: list[str], grams: dict[str, np.ndarray]) -> LanguageFilters:
-    """Filters of the given n-gram hashes per language."""
+def build_filters(languages: list[str], grams: dict[str, np.ndarray], least_shares: dict[str, float] | None = None) -> LanguageFilters:
+    """Filters of the given n-gram hashes per language, and the share of n-grams that a text needs to fit each (0 if not given)."""
     slices = np.zeros((max(1, -(-len(languages) // 8)), POSITIONS), np.uint8)
     filled = []
     for i, lang in enumerate(languages):
         for p in _positions(grams.get(lang, np.empty(0, np.uint64))):
             slices[i // 8][p] |= np.uint8(1 << i % 8)
         filled.append(float((slices[i // 8] >> (i % 8) & 1).mean()))
-    return LanguageFilters(list(languages), slices, np.array(filled) ** PROBES)
+    least = np.array([(least_shares or {}).get(lang, 0.0) for lang in languages])
+    return LanguageFilters(list(languages), slices, np.array(filled) ** PROBES, least)
 
 
 def fit_languages(
@@ -118,6 +136,10 @@ def fit_languages(
     are counted by n-gram and language where they are read; only n-grams in at
     least ``COMMON`` of a language's texts reach the driver, of which there are
     at most ``1 / COMMON`` times the mean number per text.
+
+    The same texts then show what share of n-grams a text of each language has.
+    For that a text's n-gram counts only if enough other texts hold it, so that
+    a language learnt from few texts does not seem to hold all of theirs.
     """
     known = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
     chosen = known.select(F.xxhash64("id").alias("h"), "id").orderBy("h", "id").limit(max_rows).select("id").distinct()
@@ -140,19 +162,38 @@ def fit_languages(
         sample.mapInPandas(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
         .filter(F.col("n") >= need[F.col("lang")])
-        .select("lang", "gram").toPandas()
+        .select("lang", "gram", (F.col("n") >= need[F.col("lang")] + 1).alias("shared")).toPandas()
     )
-    return build_filters(languages, {lang: g.to_numpy(np.int64).view(np.uint64) for lang, g in common.groupby("lang")["gram"]})
+
+    def by_language(rows: pd.DataFrame) -> dict[str, np.ndarray]:
+        return {lang: g.to_numpy(np.int64).view(np.uint64) for lang, g in rows.groupby("lang")["gram"]}
+
+    others = documents.sparkSession.sparkContext.broadcast(build_filters(languages, by_language(common[common["shared"]])))
+
+    def own_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at = {lang: i for i, lang in enumerate(others.value.languages)}
+        for batch in batches:
+            found = [(lang, s[at[lang]]) for lang, text in zip(batch["lang"], batch["text"], strict=True) if (s := others.value.shares(text)) is not None]
+            yield pd.DataFrame(found, columns=["lang", "share"]).astype({"share": "float64"})
+
+    low = sample.mapInPandas(own_shares, "lang string, share double").groupBy("lang").agg(F.percentile_approx("share", LOW).alias("share"))
+    return build_filters(languages, by_language(common), {r.lang: PART * r.share for r in low.collect()})
 
 
 def language_of(filters: LanguageFilters, text: str | Column) -> Column:
-    """Struct of ``lang`` and ``score`` (0 to 1) predicted for each text; the filters are broadcast, a few MB."""
+    """What is predicted for each text; the filters are broadcast, a few MB.
+
+    A struct of ``lang``, ``score`` (0 to 1, against the other languages),
+    ``share`` (part of the text's n-grams that the language holds) and ``fits``
+    (whether that is enough for a text of the language).
+    """
     from pyspark.sql import SparkSession
 
     shared = SparkSession.active().sparkContext.broadcast(filters)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, share double, fits boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"]).astype({"score": "float64"})
+        found = pd.DataFrame([shared.value.judge(t) for t in texts], columns=["lang", "score", "share", "fits"])
+        return found.astype({"score": "float64", "share": "float64", "fits": "bool"})
 
     return predict(text)
