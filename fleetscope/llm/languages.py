@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 #: Characters per n-gram, positions per filter (a power of two), and positions per n-gram.
 GRAM, POSITIONS, PROBES = 4, 1 << 21, 2
-#: Documents that the filters are built from, at most; more are thinned by a hash of their id.
-MAX_TRAINING_ROWS = 30_000
+#: Documents that each language's filter is built from, about, at most; more are thinned by a hash.
+MAX_TRAINING_ROWS = 10_000
 #: Share of a language's texts that must hold an n-gram for its filter to take it.
 COMMON = 0.01
 #: A text fits a language if its share of n-grams is at least ``PART`` of the share that all but ``LOW`` of the language's texts reach.
@@ -96,7 +96,7 @@ class LanguageFilters:
 
         ``und`` and 0 for a text without letters, or if nothing was learnt.  A
         text whose n-grams no filter holds gets the first language (the one with
-        most training texts) and 0; so do ties.
+        most texts) and 0; so do ties.
         """
         return self.judge(text)[:2]
 
@@ -132,7 +132,9 @@ def fit_languages(
 ) -> LanguageFilters:
     """Build the filters from documents with a known language (rows with a null id, text or language teach nothing).
 
-    At most ``max_rows`` documents are used, chosen by a hash of the id.  Texts
+    About ``max_rows`` documents of each language are used, chosen by a hash of
+    id and text, or all if there are fewer: a rare language is learnt however
+    large the table.  Each language takes ``POSITIONS / 8`` bytes.  Texts
     are counted by n-gram and language where they are read; only n-grams in at
     least ``COMMON`` of a language's texts reach the driver, of which there are
     at most ``1 / COMMON`` times the mean number per text.
@@ -142,7 +144,13 @@ def fit_languages(
     a language learnt from few texts does not seem to hold all of theirs.
     """
     known = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).dropna()
-    chosen = known.select(F.xxhash64("id").alias("h"), "id").orderBy("h", "id").limit(max_rows).select("id").distinct()
+    held = {r.lang: r.n for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    languages = sorted(held, key=lambda x: (-held[x], x))
+    if not languages:
+        return build_filters([], {})
+
+    def per_language(values: dict[str, float]) -> Column:
+        return F.create_map(*[F.lit(x) for lang in languages for x in (lang, float(values.get(lang, 0)))])[F.col("lang")]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -152,17 +160,15 @@ def fit_languages(
                     grams, n = np.unique(np.concatenate(per_text), return_counts=True)
                     yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": n})
 
-    sample = known.join(F.broadcast(chosen), "id").select("lang", "text")
+    place = F.xxhash64("id", "text") / F.lit(2.0**64) + 0.5  # from 0 to 1
+    sample = known.filter(place <= per_language({lang: max_rows / n for lang, n in held.items()})).select("lang", "text")
     sizes = {r.lang: r.n for r in sample.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    languages = sorted(sizes, key=lambda x: (-sizes[x], x))
-    if not languages:
-        return build_filters([], {})
-    need = F.create_map(*[F.lit(x) for lang in languages for x in (lang, max(1.0, COMMON * sizes[lang]))])
+    need = per_language({lang: max(1.0, COMMON * n) for lang, n in sizes.items()})
     common = (
         sample.mapInPandas(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-        .filter(F.col("n") >= need[F.col("lang")])
-        .select("lang", "gram", (F.col("n") >= need[F.col("lang")] + 1).alias("shared")).toPandas()
+        .filter(F.col("n") >= need)
+        .select("lang", "gram", (F.col("n") >= need + 1).alias("shared")).toPandas()
     )
 
     def by_language(rows: pd.DataFrame) -> dict[str, np.ndarray]:
