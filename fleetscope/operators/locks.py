@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -345,32 +344,39 @@ def wait_graph_labels(edges: DataFrame) -> DataFrame:
     return state.select(*SNAP, "trx", "component_id", "depth")
 
 
-def _longest_paths(graph: pd.DataFrame) -> pd.DataFrame:
-    """Longest way from any of a graph's unsettled waiters to a root, visiting no transaction twice.
+def _longest_ways(graph: DataFrame) -> DataFrame:
+    """Longest way from any unsettled waiter of each component to a root, visiting no transaction twice: ``_way``.
 
-    ``graph`` has the edges of one component's unsettled part: ``depth`` is that
-    of a settled holder (whose ways never lead back), else null.
+    ``graph`` has the edges of the components' unsettled waiters: ``depth`` is that
+    of a settled holder (whose ways never lead back), else null.  Ways start where
+    they leave the unsettled part and grow by one waiter a round.  Those that
+    visit the same transactions and end at the same one are kept once, as they
+    grow alike.  In the worst case, a densely linked cycle, their number still
+    doubles with every transaction.
     """
-    ahead: dict[int, list[int]] = {}
-    out: dict[int, int] = {}
-    for waiter, holder, depth in graph[["waiter_trx_id", "holder_trx_id", "depth"]].itertuples(index=False):
-        if pd.isna(depth):
-            ahead.setdefault(holder, []).append(waiter)
-        else:
-            out[waiter] = max(out.get(waiter, 0), int(depth) + 1)
-    longest = 0
-    for start, depth in out.items():  # walk back from where ways leave the unsettled part
-        way, seen = [(start, iter(ahead.get(start, ())))], {start}
-        longest = max(longest, depth)
-        while way:
-            waiter = next(way[-1][1], None)
-            if waiter is None:
-                seen.discard(way.pop()[0])
-            elif waiter not in seen:
-                seen.add(waiter)
-                way.append((waiter, iter(ahead.get(waiter, ()))))
-                longest = max(longest, depth + len(way) - 1)
-    return graph[[*SNAP, "component_id"]].head(1).assign(_way=longest)
+    parts = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    graph, _ = _cut(graph.repartition(parts, *SNAP, "holder_trx_id"))
+    behind = graph.filter("depth is null").select(*SNAP, "waiter_trx_id", "holder_trx_id")
+    ways, growing = _cut(
+        graph.filter("depth is not null").groupBy(*SNAP, "component_id", F.col("waiter_trx_id").alias("holder_trx_id"))
+        .agg((F.max("depth") + 1).alias("_way"))
+        .withColumns({"_seen": F.array("holder_trx_id"), "_grows": F.lit(True)}), 0, "_grows",
+    )
+    while growing:
+        longer = (
+            join_on(behind, ways.filter("_grows"), [*SNAP, "holder_trx_id"])
+            .filter(~F.array_contains("_seen", F.col("waiter_trx_id")))
+            .groupBy(*SNAP, "component_id", F.col("waiter_trx_id").alias("holder_trx_id"), F.array_sort(F.array_append("_seen", F.col("waiter_trx_id"))).alias("_seen"))
+            .agg((F.max("_way") + 1).alias("_way")).withColumn("_grows", F.lit(True))
+        )
+        # one row per component carries the longest way so far
+        longest = ways.groupBy(*SNAP, "component_id").agg(F.max("_way").alias("_way")).withColumn("_grows", F.lit(False))
+        # each round reads the last one twice: checkpointing every one keeps the plan from doubling
+        nxt, growing = _cut(longer.unionByName(longest, allowMissingColumns=True), 0, "_grows")
+        ways.unpersist()
+        ways = nxt
+    graph.unpersist()
+    return ways.groupBy(*SNAP, "component_id").agg(F.max("_way").alias("_way"))
 
 
 def lock_wait_components(waits: DataFrame) -> DataFrame:
@@ -398,10 +404,7 @@ def lock_wait_components(waits: DataFrame) -> DataFrame:
         *SNAP, "component_id", F.col("trx").alias("waiter_trx_id")
     )
     graph = join_on(join_on(edges, unsettled, [*SNAP, "waiter_trx_id"]), nodes.select(*SNAP, F.col("trx").alias("holder_trx_id"), "depth"), [*SNAP, "holder_trx_id"])
-    ways = graph.groupBy(*SNAP, "component_id").applyInPandas(
-        _longest_paths, "cluster string, snapshot_ts timestamp, component_id bigint, _way int"
-    )
-    j = join_on(join_on(per, ecount, [*SNAP, "component_id"]), ways, [*SNAP, "component_id"], "left")
+    j = join_on(join_on(per, ecount, [*SNAP, "component_id"]), _longest_ways(graph), [*SNAP, "component_id"], "left")
     return j.select(
         *SNAP, "component_id", "trx_count", "edge_count", "root_count", "has_cycle",
         F.when(F.col("root_count") > 0, F.greatest("_max_depth", "_way")).cast("int").alias("max_depth"),

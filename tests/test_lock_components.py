@@ -71,3 +71,12 @@ def test_chains_through_a_cycle(spark):
     waits = spark.createDataFrame([("c", t, w, h, "k") for w, h in pairs], "cluster string, snapshot_ts timestamp, trx_id bigint, current_holding_trx_id bigint, key string")
     r = locks.lock_wait_components(waits).first()
     assert (r.component_id, r.has_cycle, r.max_depth) == (1, True, 4)
+
+
+def test_densely_linked_cycle(spark):
+    t = dt.datetime(2024, 3, 14, 10, 0)
+    # made-up edges: 2 to 13 all wait for each other, which makes over a thousand million ways, and 2 also for root 1
+    pairs = [(w, h) for w in range(2, 14) for h in range(2, 14) if w != h] + [(2, 1)]
+    waits = spark.createDataFrame([("c", t, w, h, "k") for w, h in pairs], "cluster string, snapshot_ts timestamp, trx_id bigint, current_holding_trx_id bigint, key string")
+    r = locks.lock_wait_components(waits).first()
+    assert (r.trx_count, r.has_cycle, r.max_depth) == (13, True, 12)
