@@ -1,119 +1,75 @@
 """Continuous classification of lock-root sessions over each cluster's last polls.
 
-Wait edges and transactions arrive as two streams; a poll is one
-``snapshot_ts`` of the transaction table.  Roots need a complete snapshot
-(holders that wait on nobody), which a stream-stream anti join cannot give,
-so both streams are tagged, unioned and handled per cluster by
-``applyInPandasWithState``.  The state holds the rows of snapshots still
-within the watermark and the root sets of the last finalised polls, so it
-stays a few snapshots large however long the stream runs.
+Wait edges and transactions arrive as two streams of files; a poll is one
+``snapshot_ts`` of the transaction table.  Files need not arrive in the order of
+time, and a later one can turn a root into a waiter.  So each micro-batch is
+joined with the stored rows of each cluster's last polls, and what belongs to
+the last polls then is stored for the next one.  Older rows can never count
+again, as the last polls only move forward.  Roots are found by joins on
+``(cluster, snapshot_ts, trx_id)``, so no task holds a cluster.
 """
 
 from __future__ import annotations
 
-import json
 import os
-import sys
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from fleetscope.functions import join_on
+from fleetscope.operators.locks import SNAP, lock_roots, recent_polls, root_stability
 from fleetscope.session import scratch_path, use_utc
 from fleetscope.sources.tables import stream_table
 from fleetscope.streaming.common import batch_log_writer, latest_rows, run_available
 
-# Ship the state function by value so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 CYCLES = 3
-# Stands for a NULL id: nullable 64-bit columns would reach pandas as float64 and lose precision.
-NO_ID = -1
-OUTPUT_SCHEMA = "cluster string, session_id bigint, in_poll_1 bigint, in_poll_2 bigint, in_poll_3 bigint, status string"
-STATE_SCHEMA = "pending string, polls string"
-
-
-def _roots(snap: dict) -> list[int]:
-    """Root sessions of one snapshot: holders that wait on nobody, mapped to their session."""
-    waiting = {a for a, _ in snap.get("w", [])}
-    holders = {b for _, b in snap.get("w", []) if b is not None}
-    sessions = {a: b for a, b in snap.get("t", [])}
-    return sorted({sessions[h] for h in holders - waiting if sessions.get(h) is not None})
-
-
-def _classify(cluster: str, polls: list) -> pd.DataFrame:
-    """Presence of each root session in the polls (oldest first) and its status."""
-    polls = polls[-CYCLES:]
-    seen = sorted({s for _, roots in polls for s in roots})
-    rows = []
-    for s in seen:
-        flags = [1 if s in set(roots) else 0 for _, roots in polls] + [0] * (CYCLES - len(polls))
-        stable = len(polls) == CYCLES and all(flags)
-        rows.append((cluster, s, *flags, "stable" if stable else "changed"))
-    if not rows:
-        rows.append((cluster, None, None, None, None, None))
-    return pd.DataFrame(rows, columns=["cluster", "session_id", "in_poll_1", "in_poll_2", "in_poll_3", "status"])
-
-
-def _ms(col: pd.Series) -> pd.Series:
-    t = pd.to_datetime(col, utc=True)
-    return (t - pd.Timestamp(0, tz="UTC")) // pd.Timedelta(milliseconds=1)
-
-
-def _update(key, batches, state):
-    cluster = key[0]
-    if state.exists:
-        pending_json, polls_json = state.get
-        pending = {int(k): v for k, v in json.loads(pending_json).items()}
-        polls = json.loads(polls_json)
-    else:
-        pending, polls = {}, []
-    last_final = polls[-1][0] if polls else None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.assign(ts=_ms(pdf["snapshot_ts"]))
-        for (ts, kind), g in pdf.groupby(["ts", "kind"]):
-            ts = int(ts)
-            if last_final is not None and ts <= last_final:
-                continue
-            pairs = [[int(a), None if b == NO_ID else int(b)] for a, b in zip(g["a"], g["b"])]
-            snap = pending.setdefault(ts, {})
-            snap.setdefault(kind, []).extend(pairs)
-    watermark = state.getCurrentWatermarkMs()
-    for ts in sorted(t for t in pending if t < watermark):
-        snap = pending.pop(ts)
-        if snap.get("t"):
-            polls.append([ts, _roots(snap)])
-    polls = polls[-CYCLES:]
-    current = polls + [[ts, _roots(pending[ts])] for ts in sorted(pending) if pending[ts].get("t")]
-    state.update((json.dumps({str(k): v for k, v in pending.items()}), json.dumps(polls)))
-    if pending:
-        state.setTimeoutTimestamp(max(min(pending) + 1, watermark + 1))
-    yield _classify(cluster, current)
-
-
-def tagged_lock_stream(spark: SparkSession, root: str, watermark: str = "2 minutes") -> DataFrame:
+#: Files of each table that one micro-batch reads, at most.
+FILES_PER_TRIGGER = 200
+END_OF_TIME = "9999-12-31"
+
+
+def tagged_lock_stream(spark: SparkSession, root: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Wait edges (``kind='w'``: waiter, holder) and transactions (``kind='t'``: id, session) as one stream."""
-    w = stream_table(spark, root, "lock_waits").withWatermark("snapshot_ts", watermark).select(
-        "cluster", "snapshot_ts", F.lit("w").alias("kind"),
-        F.coalesce("trx_id", F.lit(NO_ID)).alias("a"), F.coalesce("current_holding_trx_id", F.lit(NO_ID)).alias("b")
+    w = stream_table(spark, root, "lock_waits", files_per_trigger).select(
+        *SNAP, F.lit("w").alias("kind"), F.col("trx_id").alias("a"), F.col("current_holding_trx_id").alias("b")
     )
-    t = stream_table(spark, root, "trx_snaps").withWatermark("snapshot_ts", watermark).select(
-        "cluster", "snapshot_ts", F.lit("t").alias("kind"),
-        F.coalesce("id", F.lit(NO_ID)).alias("a"), F.coalesce("session_id", F.lit(NO_ID)).alias("b")
+    t = stream_table(spark, root, "trx_snaps", files_per_trigger).select(
+        *SNAP, F.lit("t").alias("kind"), F.col("id").alias("a"), F.col("session_id").alias("b")
     )
     return w.unionByName(t)
 
 
-def start_lock_stability(spark: SparkSession, root: str, sink: str, checkpoint: str, trigger=None):
-    s = tagged_lock_stream(spark, root).groupBy("cluster").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
+def of_last_polls(rows: DataFrame) -> DataFrame:
+    """Distinct tagged rows that can still count: all of a cluster with fewer than ``CYCLES`` polls, else those since the first of its last ones."""
+    polls = recent_polls(rows.filter("kind = 't'"), END_OF_TIME, CYCLES)
+    since = polls.groupBy("cluster").agg(F.min("snapshot_ts").alias("_since"), F.count(F.lit(1)).alias("_polls"))
+    # one row per cluster: broadcast, so that the rows of a large cluster stay where they are
+    known = join_on(rows, F.broadcast(since), ["cluster"], "left")
+    return known.filter(F.col("_polls").isNull() | (F.col("_polls") < CYCLES) | (F.col("snapshot_ts") >= F.col("_since"))).select(*rows.columns).distinct()
+
+
+def classified(rows: DataFrame) -> DataFrame:
+    """Presence of each root session in its cluster's last polls and its status; a cluster without roots has a row of a null session."""
+    waits = rows.filter("kind = 'w'").select(*SNAP, F.col("a").alias("trx_id"), F.col("b").alias("current_holding_trx_id"))
+    trx = rows.filter("kind = 't'").select(*SNAP, F.col("a").alias("id"), F.col("b").alias("session_id"))
+    roots = lock_roots(waits, trx).filter(F.col("session_id").isNotNull())
+    return root_stability(join_on(recent_polls(trx, END_OF_TIME, CYCLES), roots, SNAP, "left").select("cluster", "poll", "session_id"), CYCLES)
+
+
+def start_lock_stability(spark: SparkSession, root: str, sink: str, checkpoint: str, trigger=None, files_per_trigger: int = FILES_PER_TRIGGER):
+    """Start the stream; the rows of the last polls are stored beside its checkpoint, a folder per micro-batch."""
+    polls = f"{checkpoint}_polls"
+    store, log = batch_log_writer(polls), batch_log_writer(sink)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        def stored(i: int) -> DataFrame:
+            return batch.sparkSession.read.schema(batch.schema).parquet(os.path.join(polls, f"batch_id={i}"))
+
+        store(of_last_polls(batch.unionByName(stored(batch_id - 1)) if batch_id else batch), batch_id)
+        log(classified(stored(batch_id)), batch_id)
+
     return (
-        s.writeStream.outputMode("update").foreachBatch(batch_log_writer(sink))
+        tagged_lock_stream(spark, root, files_per_trigger).writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

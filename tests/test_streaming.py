@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from fleetscope.operators import hosts, locks
 from fleetscope.plans.jobs import DEFAULT_AS_OF
-from fleetscope.sources.tables import FleetTables
+from fleetscope.sources.tables import TABLES, FleetTables
 from fleetscope.streaming import growth, lock_stability, rollup, snapshots
 from tests.conftest import assert_same_rows
 
@@ -49,6 +50,28 @@ def test_lock_stability_stream_equals_batch_and_survives_restart(spark, data_roo
     assert_same_rows(again, want, "stability after restart")
 
 
+def test_lock_stability_counts_late_files_and_stores_only_the_last_polls(spark, scratch):
+    root, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+
+    def add(name, rows):  # made-up snapshots, one file each
+        schema = TABLES[name]
+        full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
+        spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
+
+    at = [dt.datetime(2024, 3, 14, 10, 5 * i) for i in range(5)]
+    for ts in at:
+        add("trx_snaps", [{"cluster": "c", "snapshot_ts": ts, "id": i, "session_id": 100 + i} for i in (1, 2, 3)])
+        add("lock_waits", [{"cluster": "c", "snapshot_ts": ts, "trx_id": 2, "current_holding_trx_id": 1}])
+    first = lock_stability.stream_lock_stability(spark, root, out).collect()
+    assert [(r.session_id, r.status) for r in first] == [(101, "stable")]
+    # a late file: in the last poll but one, 1 was waiting for 3
+    add("lock_waits", [{"cluster": "c", "snapshot_ts": at[3], "trx_id": 1, "current_holding_trx_id": 3}])
+    late = lock_stability.stream_lock_stability(spark, root, out).collect()
+    assert {tuple(r)[1:] for r in late} == {(101, 1, 0, 1, "changed"), (103, 0, 1, 0, "changed")}
+    stored = spark.read.parquet(os.path.join(out, "_checkpoint_polls", "batch_id=1"))
+    assert {r.snapshot_ts for r in stored.collect()} == set(at[2:])
+
+
 def test_growth_burst_stream_equals_batch_and_survives_restart(spark, data_root, scratch):
     root = _root(data_root)
     t = FleetTables(spark, root)
