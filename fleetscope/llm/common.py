@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.session import ensure_checkpoint_dir
+from fleetscope.session import ensure_checkpoint_dir, scratch_path
 from fleetscope.sources.tables import table_path
 
 
@@ -27,6 +27,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and written as Parquet to the shared checkpoint folder; takes less room there than ``saved``."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def document_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """Text that identifies a document: its id, or a hash of its text where the id is null.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.common import default_tokenizer, fold, read_table
 from fleetscope.llm.languages import fit_languages, language_of
+from fleetscope.llm.lm_scores import score_texts
 from fleetscope.llm.mixing import mix_sources
 from fleetscope.llm.near_copies import near_copies
 from fleetscope.llm.neighbours import nearest
@@ -75,3 +76,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     return nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of each document by a self-attention model and by word frequencies, learnt without the seventh that is held out."""
+    scored = score_texts(read_table(spark, root, "documents"), fold("doc_id", 7) != 2, default_tokenizer())
+    return scored.withColumn("held_out", ~F.col("learnt")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
