@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetscope.llm.alignment import align_tokenizers
 from fleetscope.llm.common import default_tokenizer, fold, read_table
+from fleetscope.llm.infill import fill_in_middle, original_text
 from fleetscope.llm.languages import fit_languages, language_of
 from fleetscope.llm.lm_scores import score_texts
 from fleetscope.llm.mixing import mix_sources
@@ -82,3 +84,17 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of each document by a self-attention model and by word frequencies, learnt without the seventh that is held out."""
     scored = score_texts(read_table(spark, root, "documents"), fold("doc_id", 7) != 2, default_tokenizer())
     return scored.withColumn("held_out", ~F.col("learnt")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is rearranged to learn filling in its middle, with hashes of the result and of the text rebuilt from it."""
+    cut = fill_in_middle(read_table(spark, root, "documents"))
+    return cut.select(
+        "doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(original_text("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How each document's tokens by a byte-level and by a sentencepiece tokenizer lie over each other."""
+    return align_tokenizers(read_table(spark, root, "documents"), default_tokenizer(), default_tokenizer("piece_bpe_32k.model"))
