@@ -1,5 +1,6 @@
 """Column expressions shared by the operators."""
 
+from fleetscope.functions.asof import current_at
 from fleetscope.functions.columns import (
     broadcast_if_small,
     before_first_colon,

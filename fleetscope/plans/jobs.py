@@ -550,3 +550,9 @@ def incident_timeline(spark, root) -> DataFrame:
 
 def disk_full_forecast(spark, root, as_of=None) -> DataFrame:
     return incidents.disk_full_forecast(_t(spark, root).metric_samples, as_of)
+
+
+def topology_hostnames(spark, root) -> DataFrame:
+    """Hostname of every node of each collected topology display, from the transcript current at its time."""
+    docs = _read(spark, root, "raw_docs")
+    return documents.topology_hostnames(docs.filter("kind = 'topology'"), docs.filter("kind = 'transcript'"))

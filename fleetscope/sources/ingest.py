@@ -22,7 +22,7 @@ from fleetscope.sources.schemas import METRIC_SAMPLES, SLOW_LOG
 from fleetscope.sources.tables import stream_files
 
 SLOW_LOG_COLUMNS = ["cluster", "day", "instance", "time", "digest", "plan_digest", "query_time", "succ", "is_internal", "query"]
-METRIC_COLUMNS = ["metric", "day", "time", "cluster", "instance", "value", "device", "mountpoint", "type", "quantile"]
+METRIC_COLUMNS = ["metric", "day", "time", "cluster", "instance", "value", "device", "mountpoint", "fstype", "mode", "type", "quantile"]
 #: Files read at a time; a long history is loaded in several steps.
 FILES_PER_LOAD = 10_000
 DIGEST_RE = r"^[0-9a-f]{64}$"

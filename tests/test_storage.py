@@ -62,6 +62,7 @@ def test_ingest_slow_log_quarantines_and_deduplicates(spark, data_root, scratch)
 def test_ingest_metric_samples_drops_null_values(spark, data_root, scratch):
     src = table_path(os.path.join(data_root, "odd"), "metric_samples")
     out = ingest.ingest_metric_samples(spark, src, scratch)
+    assert out.columns == ["metric", "day", "time", "cluster", "instance", "value", "device", "mountpoint", "fstype", "mode", "type", "quantile"]
     raw = spark.read.parquet(src)
     assert out.filter(F.col("value").isNull()).count() == 0
     assert out.count() == raw.filter(F.col("value").isNotNull() & ~F.isnan("value")).dropDuplicates().count()
