@@ -11,6 +11,7 @@ from fleetscope.operators import hosts, locks
 from fleetscope.plans.jobs import DEFAULT_AS_OF
 from fleetscope.sources.tables import TABLES, FleetTables
 from fleetscope.streaming import growth, lock_stability, rollup, snapshots
+from fleetscope.streaming.common import BatchLog
 from tests.conftest import assert_same_rows
 
 
@@ -50,7 +51,7 @@ def test_lock_stability_stream_equals_batch_and_survives_restart(spark, data_roo
     assert_same_rows(again, want, "stability after restart")
 
 
-def test_lock_stability_counts_late_files_and_stores_only_the_last_polls(spark, scratch):
+def test_lock_stability_keeps_to_its_watermark_and_stores_only_the_last_polls(spark, scratch):
     root, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
 
     def add(name, rows):  # made-up snapshots, one file each
@@ -58,18 +59,46 @@ def test_lock_stability_counts_late_files_and_stores_only_the_last_polls(spark,
         full = [tuple(r.get(f.name) for f in schema.fields) for r in rows]
         spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(os.path.join(root, f"{name}.parquet"))
 
-    at = [dt.datetime(2024, 3, 14, 10, 5 * i) for i in range(5)]
+    def wait(ts, waiter, holder):
+        add("lock_waits", [{"cluster": "c", "snapshot_ts": ts, "trx_id": waiter, "current_holding_trx_id": holder}] * 2)
+
+    def result():
+        return {tuple(r)[1:] for r in lock_stability.stream_lock_stability(spark, root, out).collect()}
+
+    at = [dt.datetime(2024, 3, 14, 10, m) for m in (0, 5, 10, 19, 20)]
     for ts in at:
         add("trx_snaps", [{"cluster": "c", "snapshot_ts": ts, "id": i, "session_id": 100 + i} for i in (1, 2, 3)])
-        add("lock_waits", [{"cluster": "c", "snapshot_ts": ts, "trx_id": 2, "current_holding_trx_id": 1}])
-    first = lock_stability.stream_lock_stability(spark, root, out).collect()
-    assert [(r.session_id, r.status) for r in first] == [(101, "stable")]
-    # a late file: in the last poll but one, 1 was waiting for 3
-    add("lock_waits", [{"cluster": "c", "snapshot_ts": at[3], "trx_id": 1, "current_holding_trx_id": 3}])
-    late = lock_stability.stream_lock_stability(spark, root, out).collect()
-    assert {tuple(r)[1:] for r in late} == {(101, 1, 0, 1, "changed"), (103, 0, 1, 0, "changed")}
-    stored = spark.read.parquet(os.path.join(out, "_checkpoint_polls", "batch_id=1"))
-    assert {r.snapshot_ts for r in stored.collect()} == set(at[2:])
+        wait(ts, 2, 1)
+    assert result() == {(101, 1, 1, 1, "stable")}
+    wait(at[2], 1, 3)  # ten minutes late: changes nothing
+    assert result() == {(101, 1, 1, 1, "stable")}
+    wait(at[3], 1, 3)  # one minute late: in the last poll but one, 1 was waiting for 3
+    assert result() == {(101, 1, 0, 1, "changed"), (103, 0, 1, 0, "changed")}
+    polls = os.path.join(out, "_checkpoint_polls")
+    newest = max(int(name.partition("=")[2]) for name in os.listdir(polls))
+    assert {r.snapshot_ts for r in spark.read.parquet(os.path.join(polls, f"batch_id={newest}")).collect()} == set(at[2:])
+
+
+def test_batch_log_is_read_from_few_folders_and_survives_stops(spark, scratch):
+    path, want = os.path.join(scratch, "log"), {}
+    log = BatchLog(path, ["k"], merge=3)
+    for i in range(40):
+        rows = [(f"k{i % 7}", i), (None if i % 5 else "always", i), (f"k{i % 7}", i + 1000)]
+        for k, _ in rows:
+            want[k] = sorted(v for x, v in rows if x == k)
+        batch = spark.createDataFrame(rows, "k string, v int").coalesce(1)
+        log.write(batch, i)
+        if i % 4 == 0:  # stopped before the stream noted the batch, and run again by a new one
+            log = BatchLog(path, ["k"], merge=3)
+            log.write(batch, i)
+    # a merge that was stopped midway has no mark, and its parts still count
+    spark.createDataFrame([("k1", -1, 99)], "k string, v int, batch_id long").coalesce(1).write.parquet(os.path.join(path, "36-44"))
+    os.remove(os.path.join(path, "36-44", "_SUCCESS"))
+    got = {}
+    for r in BatchLog(path, ["k"]).latest(spark).collect():
+        got.setdefault(r.k, []).append(r.v)
+    assert {k: sorted(v) for k, v in got.items()} == want
+    assert log.folders(spark) == [(0, 26), (27, 35), (36, 38), (39, 39)]
 
 
 def test_growth_burst_stream_equals_batch_and_survives_restart(spark, data_root, scratch):
