@@ -3,17 +3,20 @@
 ``lock_waits`` holds one row per waiting transaction and key with the holder
 it waits on; ``trx_snaps`` and ``session_snaps`` describe both ends.  Every
 join keys on ``(cluster, snapshot_ts)`` so graphs of different snapshots never
-mix, and no step collects a snapshot's graph into one task.
+mix, and no step collects a large snapshot's graph into one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions import before_last_colon, broadcast_if_small, join_on, kill_sql, tso_to_timestamp, whole_seconds_between
+from fleetscope.operators.wait_graphs import wait_components
 
 SNAP = ["cluster", "snapshot_ts"]
 
@@ -379,15 +382,14 @@ def _longest_ways(graph: DataFrame) -> DataFrame:
     return ways.groupBy(*SNAP, "component_id").agg(F.max("_way").alias("_way"))
 
 
-def lock_wait_components(waits: DataFrame) -> DataFrame:
-    """Connected wait graphs per snapshot: size, distinct edges, roots, whether they hold a cycle, deepest chain.
+def _large_wait_components(edges: DataFrame) -> DataFrame:
+    """``lock_wait_components`` of snapshots whose edges must not meet in one task, by joins.
 
-    ``max_depth`` is the longest chain of distinct waiters that ends at a root;
-    NULL when the component has no root.  Chains that pass through a cycle are
-    followed transaction by transaction, which only components with both a cycle
-    and a root need, and only for their transactions on or behind a cycle.
+    Chains that pass through a cycle are followed transaction by transaction,
+    which only components with both a cycle and a root need, and only for their
+    transactions on or behind a cycle.
     """
-    edges = wait_edges(waits).persist()
+    edges = edges.persist()
     nodes = wait_graph_labels(edges).persist()
     comp = nodes.select(*SNAP, "trx", "component_id")
     per = nodes.groupBy(*SNAP, "component_id").agg(
@@ -411,6 +413,44 @@ def lock_wait_components(waits: DataFrame) -> DataFrame:
     )
 
 
+#: Distinct wait edges of one snapshot that are looked at in one task, at most.
+LOCAL_EDGES = 100_000
+
+COMPONENT = {"component_id": "long", "trx_count": "long", "edge_count": "long", "root_count": "long", "has_cycle": "boolean", "max_depth": "int"}
+
+
+def lock_wait_components(waits: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+    """Connected wait graphs per snapshot: size, distinct edges, roots, whether they hold a cycle, deepest chain.
+
+    ``max_depth`` is the longest chain of distinct waiters that ends at a root;
+    NULL when the component has no root.
+
+    A snapshot's graph is small: it has as many edges as transactions wait at
+    that moment.  So each is solved in one piece, thousands to a batch.  Graphs
+    of more than ``local_edges`` edges are solved by joins instead.
+    """
+    edges = wait_edges(waits)
+
+    def solved(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(c, ts, *part) for c, ts, g in batch.itertuples(index=False) for part in wait_components(zip(g[::2].tolist(), g[1::2].tolist()))]
+            found = pd.DataFrame(rows, columns=[*SNAP, *COMPONENT])
+            yield found.astype({"max_depth": "Int64"})
+
+    sizes = edges.groupBy(*SNAP).agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.filter(F.col("_n") > local_edges).select(*SNAP).persist()
+    any_large = not large.isEmpty()
+    small = join_on(edges, large, SNAP, "left_anti") if any_large else edges
+    pairs = F.flatten(F.collect_list(F.array("waiter_trx_id", "holder_trx_id")))
+    out = small.groupBy(*SNAP).agg(pairs.alias("_graph")).mapInPandas(
+        solved, "cluster string, snapshot_ts timestamp, " + ", ".join(f"{name} {kind}" for name, kind in COMPONENT.items())
+    )
+    if any_large:
+        out = out.unionByName(_large_wait_components(join_on(edges, large, SNAP, "left_semi")))
+    large.unpersist()
+    return out
+
+
 # Layout of a waited-on key (hex): "74" ('t'), the table id as 8 big-endian bytes with the sign
 # bit flipped, then "5F72" ('_r') for a row or "5F69" ('_i') for an index entry.
 TABLE_KEY_RE = r"^74[0-9A-F]{16}5F(72|69)"

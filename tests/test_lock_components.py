@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from collections import defaultdict
 
 from fleetscope.operators import locks
+from fleetscope.operators.wait_graphs import wait_components
 from fleetscope.sources.tables import FleetTables
 
 
@@ -51,8 +53,11 @@ def brute_force(edges):
 def test_components_match_brute_force(spark, data_root):
     waits = FleetTables(spark, os.path.join(data_root, "sf0.01")).lock_waits
     edges = [tuple(r) for r in locks.wait_edges(waits).collect()]
-    got = {tuple(r) for r in locks.lock_wait_components(waits).collect()}
-    assert got == brute_force(edges)
+    want = brute_force(edges)
+    assert {tuple(r) for r in locks.lock_wait_components(waits).collect()} == want
+    # larger snapshots by joins, the others in one piece
+    sizes = sorted(len([e for e in edges if e[:2] == s]) for s in {e[:2] for e in edges})
+    assert {tuple(r) for r in locks.lock_wait_components(waits, sizes[-3]).collect()} == want
 
 
 def test_small_graph(spark):
@@ -80,3 +85,25 @@ def test_densely_linked_cycle(spark):
     waits = spark.createDataFrame([("c", t, w, h, "k") for w, h in pairs], "cluster string, snapshot_ts timestamp, trx_id bigint, current_holding_trx_id bigint, key string")
     r = locks.lock_wait_components(waits).first()
     assert (r.trx_count, r.has_cycle, r.max_depth) == (13, True, 12)
+
+
+def test_random_graphs_match_brute_force():
+    rng = random.Random(5)
+    for n in range(300):
+        size = rng.randint(2, 8)
+        edges = {(rng.randint(1, size), rng.randint(1, size)) for _ in range(rng.randint(1, 11))}
+        want = {c[2:] for c in brute_force([("c", 0, w, h) for w, h in edges])}
+        assert set(wait_components(edges)) == want, edges
+
+
+def test_only_cycles_are_searched_way_by_way():
+    # made-up edges: a ladder of 30 layers, where each transaction waits for both of the next layer, behind a cycle of two before a root
+    ladder = [(10 * i + a, 10 * i + 10 + b) for i in range(1, 30) for a in (1, 2) for b in (1, 2)]
+    edges = [*ladder, (301, 401), (302, 401), (401, 402), (402, 401), (402, 500)]
+    assert wait_components(edges) == [(11, 63, len(edges), 1, True, 32)]
+    # a chain of 5,000 waiters, and a ring of 300 with one way out
+    assert wait_components([(i, i + 1) for i in range(5000)]) == [(0, 5001, 5000, 1, False, 5000)]
+    ring = [(i, (i + 1) % 300) for i in range(300)] + [(7, 1000)]
+    assert wait_components(ring) == [(0, 301, 301, 1, True, 300)]
+    # 25 transactions that all wait for each other
+    assert wait_components([(w, h) for w in range(25) for h in range(25) if w != h] + [(3, 99)]) == [(0, 26, 601, 1, True, 25)]
