@@ -18,6 +18,7 @@ from fleetscope.plans import audit, health_check
 from fleetscope.session import scratch_path, use_utc
 from fleetscope.sources import documents, ingest, listings, snapshot_logs, snapshots
 from fleetscope.sources.tables import FleetTables, table_path
+from fleetscope.streaming import daily as stream_daily
 from fleetscope.streaming import growth as stream_growth
 from fleetscope.streaming import lock_stability as stream_locks
 from fleetscope.streaming import rollup as stream_rollup
@@ -446,6 +447,11 @@ def stream_lock_stability(spark, root, out_root=None) -> DataFrame:
     return stream_locks.stream_lock_stability(spark, root, out_root)
 
 
+def stream_slow_log_daily(spark, root, out_root=None) -> DataFrame:
+    """Daily sums of slow statements, kept current from new files of the log."""
+    return stream_daily.stream_slow_log_daily(spark, root, out_root)
+
+
 def stream_growth_burst(spark, root, as_of=DEFAULT_AS_OF, out_root=None) -> DataFrame:
     return stream_growth.stream_growth_burst(spark, root, as_of, out_root)
 

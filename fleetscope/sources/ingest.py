@@ -54,7 +54,7 @@ def slow_log_problem() -> F.Column:
     )
 
 
-def _row_key(columns: list[str]) -> F.Column:
+def row_key(columns: list[str]) -> F.Column:
     """SHA-256 of a whole row."""
     return F.sha2(F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}), 256)
 
@@ -78,9 +78,9 @@ def _load_new_files(spark: SparkSession, source: str, out_root: str, name: str,
         if load > 0:
             days = [r.day for r in good.select("day").distinct().collect()]
             earlier = _stored(batch.sparkSession, path, schema).filter((F.col("load") < load) & F.col("day").isin(days)).select("row_key")
-            good = good.withColumn("row_key", _row_key(schema.names)).join(earlier, "row_key", "left_anti")
+            good = good.withColumn("row_key", row_key(schema.names)).join(earlier, "row_key", "left_anti")
         else:
-            good = good.withColumn("row_key", _row_key(schema.names))
+            good = good.withColumn("row_key", row_key(schema.names))
         _write(good.dropDuplicates(["row_key"]), path, [*partitions, "load"])
 
     new = stream_files(spark, source, schema, FILES_PER_LOAD)

@@ -1,11 +1,10 @@
-"""Stored results: per-partition replacement, tolerant reads and append-only history.
-
-Results are Parquet tables under ``<root>/<name>``, partitioned by a key such
-as ``cluster``.  Publishing replaces exactly the partitions of the keys just
-collected (Spark's dynamic partition overwrite), leaving every other key's
-rows untouched.  A key whose new result is empty still gets its partition
-replaced, by a single marker row that readers drop, so a stale result can
-never survive an empty collection.
+"""Stored results: replacement per key in one step, tolerant reads and append-only history.
+
+Results are logs under ``<root>/<name>`` (``ResultLog``), partitioned by a key such
+as ``cluster``.  Publishing adds the new rows of the keys just collected, which
+count from the moment they are complete and for all keys at once; every other
+key keeps its rows.  A key whose new result is empty gets a single marker row
+that readers drop, so a stale result can never survive an empty collection.
 """
 
 from __future__ import annotations
@@ -13,12 +12,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetscope.functions import bytes_text, join_on
+from fleetscope.sources.result_log import ResultLog, newest_of
 
 MARKER = "_empty_partition"
 
@@ -29,8 +28,12 @@ def _keys_frame(spark: SparkSession, column: str, dtype, keys) -> DataFrame:
     return spark.createDataFrame([(k,) for k in keys], StructType([StructField(column, dtype)]))
 
 
+def _log(path: str, column: str, column_type: str) -> ResultLog:
+    return ResultLog(path, newest_of(column), partition_by={column: column_type})
+
+
 def publish_partitions(result: DataFrame, root: str, name: str, column: str, collected: Iterable | DataFrame | None = None) -> str:
-    """Replace the ``column`` partitions of ``collected`` keys in ``<root>/<name>`` with ``result``'s rows.
+    """Replace the rows of ``collected`` keys in ``<root>/<name>`` with ``result``'s rows.
 
     ``collected`` is a list of keys or a one-column DataFrame; ``None`` means
     the keys present in ``result``.  Rows of other keys are ignored.  Returns
@@ -54,13 +57,8 @@ def publish_partitions(result: DataFrame, root: str, name: str, column: str, col
         parts = [rows.withColumn(MARKER, F.lit(False)), blank]
     out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     try:
-        (
-            # a few files per key; adaptive execution splits a key holding many rows
-            out.hint("rebalance", column).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(path)
-        )
+        # a few files per key; adaptive execution splits a key holding many rows
+        _log(path, column, dtype.simpleString()).append(out.hint("rebalance", column))
     finally:
         if cached is not None:
             cached.unpersist()
@@ -75,16 +73,11 @@ def read_partitions(
     The partition column is read as ``column_type``, never guessed from its
     values, so a cluster called ``007`` keeps its name.
     """
-    path = os.path.join(root, name)
-    reader = spark.read.option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
-    try:
-        found = reader.parquet(path).schema
-    except AnalysisException:
+    df = _log(os.path.join(root, name), column, column_type).latest(spark)
+    if df is None:
         if schema is None:
             schema = StructType([StructField(column, StringType())])
         return spark.createDataFrame([], schema)
-    declared = StructType([StructField(f.name, StructType.fromDDL(f"c {column_type}")[0].dataType if f.name == column else f.dataType) for f in found])
-    df = reader.schema(declared).parquet(path)
     if MARKER in df.columns:
         df = df.filter(~F.col(MARKER)).drop(MARKER)
     cols = [column] + [c for c in df.columns if c != column]

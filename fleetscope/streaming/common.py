@@ -1,109 +1,9 @@
-"""Shared pieces of the streaming jobs: the log of micro-batch results, running to completion."""
+"""Shared pieces of the streaming jobs."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetscope.functions import join_on
-
-#: So many folders of one size are merged into one.
-MERGE = 10
-
-
-def _file_system(spark: SparkSession, path: str):
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-class OwnFolders:
-    """Folders that a stream wrote since it was started; only these may be removed again."""
-
-    def __init__(self) -> None:
-        self.paths: set[str] = set()
-
-    def write(self, df: DataFrame, path: str) -> None:
-        df.write.mode("overwrite").parquet(path)
-        self.paths.add(path)
-
-    def remove(self, spark: SparkSession, path: str) -> None:
-        if path in self.paths:
-            fs, p = _file_system(spark, path)
-            fs.delete(p, True)
-            self.paths.discard(path)
-
-
-def newest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the newest ``batch_id`` of each key."""
-    # an aggregate joined back: no key's rows of all batches are gathered in one task
-    newest = df.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return join_on(df, newest, [*keys, "batch_id"], null_safe=tuple(keys))
-
-
-class BatchLog:
-    """Results of a stream's micro-batches under ``path``, of which only each key's newest rows count.
-
-    A micro-batch is a folder ``<first>-<last>`` with its number twice.  Ten
-    folders of one size are merged into one with the newest rows of each key, so
-    a thousand micro-batches are read from some thirty folders at most, and a row
-    is written again once for every tenfold of micro-batches after it.
-
-    A merged folder counts once Spark has marked it as complete; its parts go
-    only then.  So a stop at any time loses nothing: what was not merged yet is
-    read from the parts.  Parts from before a restart stay where they are, unread.
-    """
-
-    def __init__(self, path: str, keys: list[str], merge: int = MERGE):
-        self.path, self.keys, self.merge, self.own = path, list(keys), merge, OwnFolders()
-
-    def folders(self, spark: SparkSession) -> list[tuple[int, int]]:
-        """First and last micro-batch of the folders that count: from each micro-batch on, the complete folder that reaches furthest."""
-        fs, p = _file_system(spark, self.path)
-        if not fs.exists(p):
-            return []
-        reach: dict[int, int] = {}
-        for status in fs.listStatus(p):
-            first, dash, last = status.getPath().getName().partition("-")
-            if dash and first.isdigit() and last.isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                reach[int(first)] = max(int(last), reach.get(int(first), 0))
-        found, after = [], -1
-        for first in sorted(reach):
-            if first > after:
-                found.append((first, reach[first]))
-                after = reach[first]
-        return found
-
-    def _folder(self, first: int, last: int) -> str:
-        return os.path.join(self.path, f"{first}-{last}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch (``foreachBatch``); one that is run again changes nothing that is merged already."""
-        spark = df.sparkSession
-        if any(first < last and batch_id <= last for first, last in self.folders(spark)):
-            return
-        self.own.write(df.withColumn("batch_id", F.lit(batch_id).cast("long")), self._folder(batch_id, batch_id))
-        size = self.merge
-        while (batch_id + 1) % size == 0:
-            parts = [f for f in self.folders(spark) if f[0] > batch_id - size]
-            self.own.write(newest_rows(self._read(spark, parts), self.keys), self._folder(batch_id + 1 - size, batch_id))
-            for part in parts:
-                self.own.remove(spark, self._folder(*part))
-            size *= self.merge
-
-    def _read(self, spark: SparkSession, folders: list[tuple[int, int]]) -> DataFrame:
-        return spark.read.parquet(*[self._folder(*f) for f in folders])
-
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """The newest rows of each key over all micro-batches."""
-        folders = self.folders(spark)
-        if not folders:
-            raise AnalysisException(f"no micro-batch was stored under {self.path}")
-        return newest_rows(self._read(spark, folders), self.keys).drop("batch_id")
-
 
 def run_available(query: StreamingQuery) -> None:
     """Block until an ``availableNow`` query has processed all input, re-raising its failure."""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fleetscope.functions import join_on, round_half_up
 from fleetscope.operators.retention import mounts
 from fleetscope.session import scratch_path, use_utc
+from fleetscope.sources.result_log import ResultLog, newest_of
 from fleetscope.sources.tables import read_table, stream_table
-from fleetscope.streaming.common import BatchLog, run_available
+from fleetscope.streaming.common import run_available
 
 MKEY = ["cluster", "host", "mount"]
 WINDOW_KEYS = [*MKEY, "window_start"]
@@ -48,7 +49,7 @@ def start_growth_burst(spark: SparkSession, root: str, as_of, sink: str, checkpo
     files = stream_table(spark, root, "archive_files").withWatermark("mtime", watermark).dropDuplicates()
     return (
         window_counts(files, totals).writeStream.outputMode("update")
-        .foreachBatch(BatchLog(sink, WINDOW_KEYS).write)
+        .foreachBatch(ResultLog(sink, newest_of(*WINDOW_KEYS)).write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
@@ -61,4 +62,4 @@ def stream_growth_burst(spark: SparkSession, root: str, as_of, out_root: str | N
     out_root = out_root or scratch_path(spark, "stream_growth_burst")
     sink, ckpt = os.path.join(out_root, "windows"), os.path.join(out_root, "_checkpoint")
     run_available(start_growth_burst(spark, root, as_of, sink, ckpt))
-    return burst_result(BatchLog(sink, WINDOW_KEYS).latest(spark), rate)
+    return burst_result(ResultLog(sink, newest_of(*WINDOW_KEYS)).latest(spark), rate)

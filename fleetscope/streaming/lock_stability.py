@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from fleetscope.functions import broadcast_if_small, join_on
 from fleetscope.operators.locks import SNAP, lock_roots, recent_polls, root_stability
 from fleetscope.session import scratch_path, use_utc
+from fleetscope.sources.result_log import OwnFolders, ResultLog, newest_of
 from fleetscope.sources.tables import stream_table
-from fleetscope.streaming.common import BatchLog, OwnFolders, run_available
+from fleetscope.streaming.common import run_available
 
 CYCLES = 3
 #: Files of each table that one micro-batch reads, at most.
@@ -61,7 +62,7 @@ def classified(rows: DataFrame) -> DataFrame:
 
 def start_lock_stability(spark: SparkSession, root: str, sink: str, checkpoint: str, trigger=None, files_per_trigger: int = FILES_PER_TRIGGER):
     """Start the stream; the rows of the last polls are stored beside its checkpoint, for the next micro-batch only."""
-    polls, own, log = f"{checkpoint}_polls", OwnFolders(), BatchLog(sink, ["cluster"])
+    polls, own, log = f"{checkpoint}_polls", OwnFolders(), ResultLog(sink, newest_of("cluster"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -90,7 +91,7 @@ def stream_lock_stability(spark: SparkSession, root: str, out_root: str | None =
     out_root = out_root or scratch_path(spark, "stream_lock_stability")
     sink, ckpt = os.path.join(out_root, "roots"), os.path.join(out_root, "_checkpoint")
     run_available(start_lock_stability(spark, root, sink, ckpt))
-    latest = BatchLog(sink, ["cluster"]).latest(spark)
+    latest = ResultLog(sink, newest_of("cluster")).latest(spark)
     return latest.filter(F.col("session_id").isNotNull()).select(
         "cluster", "session_id", "in_poll_1", "in_poll_2", "in_poll_3", "status"
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions import before_first_colon, join_on, round_half_up
 from fleetscope.session import scratch_path, use_utc
+from fleetscope.sources.result_log import ResultLog, newest_of
 from fleetscope.sources.tables import stream_table
-from fleetscope.streaming.common import BatchLog, run_available
+from fleetscope.streaming.common import run_available
 
 ROLLUP_METRICS = ["node_disk_iops", "node_disk_io_util", "node_cpu_usage", "node_disk_size"]
 KEYS = ["cluster", "host_ip", "device", "minute"]
@@ -47,7 +48,7 @@ def start_metric_rollup(spark: SparkSession, root: str, sink: str, checkpoint: s
     s = stream_table(spark, root, "metric_samples").withWatermark("time", watermark)
     q = (
         minute_maxima(s).writeStream.outputMode("update")
-        .foreachBatch(BatchLog(sink, KEYS).write)
+        .foreachBatch(ResultLog(sink, newest_of(*KEYS)).write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )
@@ -60,4 +61,4 @@ def stream_metric_rollup(spark: SparkSession, root: str, out_root: str | None =
     out_root = out_root or scratch_path(spark, "stream_metric_rollup")
     sink, ckpt = os.path.join(out_root, "minutes"), os.path.join(out_root, "_checkpoint")
     run_available(start_metric_rollup(spark, root, sink, ckpt))
-    return rollup_result(BatchLog(sink, KEYS).latest(spark))
+    return rollup_result(ResultLog(sink, newest_of(*KEYS)).latest(spark))

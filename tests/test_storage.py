@@ -24,6 +24,24 @@ def test_publish_replaces_only_collected_clusters(spark, scratch):
     assert got == [("a", 10, None), ("c", 3, "z")]
 
 
+def test_a_result_counts_once_it_is_complete(spark, scratch):
+    def stored():
+        return sorted(tuple(r) for r in snapshots.read_cluster_snapshots(spark, scratch, "r").collect())
+
+    def publish(n, cluster):
+        snapshots.publish_cluster_snapshot(spark.createDataFrame([(cluster, n, None)], SCHEMA), [cluster], scratch, "r")
+
+    publish(1, "007")
+    before = snapshots.read_cluster_snapshots(spark, scratch, "r")
+    publish(2, "007")
+    assert before.collect()[0].n == 1  # a reader that had begun keeps what it saw
+    os.remove(os.path.join(scratch, "r", "results=1-1", "_SUCCESS"))  # as if the writer had stopped midway
+    assert stored() == [("007", 1, None)]
+    for n in range(3, 16):  # the stopped result is written over, and ten results are merged
+        publish(n, "007" if n % 2 else "b")
+    assert stored() == [("007", 15, None), ("b", 14, None)]
+
+
 def test_missing_table_reads_empty(spark, scratch):
     df = snapshots.read_cluster_snapshots(spark, scratch, "absent")
     assert df.count() == 0 and df.columns == ["cluster"]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fleetscope.operators import hosts, locks
 from fleetscope.plans.jobs import DEFAULT_AS_OF
 from fleetscope.sources.tables import TABLES, FleetTables
-from fleetscope.streaming import growth, lock_stability, rollup, snapshots
-from fleetscope.streaming.common import BatchLog
+from fleetscope.streaming import daily, growth, lock_stability, rollup, snapshots
+from fleetscope.sources.result_log import ResultLog, newest_of
 from tests.conftest import assert_same_rows
 
 
@@ -79,9 +79,9 @@ def test_lock_stability_keeps_to_its_watermark_and_stores_only_the_last_polls(sp
     assert {r.snapshot_ts for r in spark.read.parquet(os.path.join(polls, f"batch_id={newest}")).collect()} == set(at[2:])
 
 
-def test_batch_log_is_read_from_few_folders_and_survives_stops(spark, scratch):
+def test_result_log_is_read_from_few_folders_and_survives_stops(spark, scratch):
     path, want = os.path.join(scratch, "log"), {}
-    log = BatchLog(path, ["k"], merge=3)
+    log = ResultLog(path, newest_of("k"), merge=3)
     for i in range(40):
         rows = [(f"k{i % 7}", i), (None if i % 5 else "always", i), (f"k{i % 7}", i + 1000)]
         for k, _ in rows:
@@ -89,13 +89,13 @@ def test_batch_log_is_read_from_few_folders_and_survives_stops(spark, scratch):
         batch = spark.createDataFrame(rows, "k string, v int").coalesce(1)
         log.write(batch, i)
         if i % 4 == 0:  # stopped before the stream noted the batch, and run again by a new one
-            log = BatchLog(path, ["k"], merge=3)
+            log = ResultLog(path, newest_of("k"), merge=3)
             log.write(batch, i)
     # a merge that was stopped midway has no mark, and its parts still count
-    spark.createDataFrame([("k1", -1, 99)], "k string, v int, batch_id long").coalesce(1).write.parquet(os.path.join(path, "36-44"))
-    os.remove(os.path.join(path, "36-44", "_SUCCESS"))
+    spark.createDataFrame([("k1", -1, 99)], "k string, v int, _number long").coalesce(1).write.parquet(os.path.join(path, "results=36-44"))
+    os.remove(os.path.join(path, "results=36-44", "_SUCCESS"))
     got = {}
-    for r in BatchLog(path, ["k"]).latest(spark).collect():
+    for r in ResultLog(path, newest_of("k")).latest(spark).collect():
         got.setdefault(r.k, []).append(r.v)
     assert {k: sorted(v) for k, v in got.items()} == want
     assert log.folders(spark) == [(0, 26), (27, 35), (36, 38), (39, 39)]
@@ -110,3 +110,20 @@ def test_growth_burst_stream_equals_batch_and_survives_restart(spark, data_root,
     assert_same_rows(got, want, "bursts")
     again = growth.stream_growth_burst(spark, root, DEFAULT_AS_OF, scratch).collect()
     assert_same_rows(again, want, "bursts after restart")
+
+
+def test_daily_summary_is_the_same_for_every_order_and_restart(spark, data_root, scratch):
+    log = FleetTables(spark, _root(data_root)).slow_log.sample(0.3, seed=1)
+    want = daily.stream_slow_log_daily(spark, _write(log.coalesce(1), os.path.join(scratch, "whole"))).collect()
+    source, out = os.path.join(scratch, "parts"), os.path.join(scratch, "out")
+    # parts that cut across all days; the first one arrives again at the end, row by row the same
+    for i in (3, 0, 2, 1, 3):
+        _write(log.filter(F.pmod(F.hash("time", "query"), F.lit(4)) == i).coalesce(1), source)
+        got = daily.stream_slow_log_daily(spark, source, out)
+    assert_same_rows(got.collect(), want, "daily summary")
+    assert sum(r.exec_count for r in want) == log.filter("not is_internal").distinct().count()
+
+
+def _write(log, root):
+    log.write.mode("append").parquet(os.path.join(root, "slow_log.parquet"))
+    return root
