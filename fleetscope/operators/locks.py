@@ -266,6 +266,69 @@ def metadata_lock_waits(mdl: DataFrame) -> DataFrame:
     )
 
 
+def statements_run(trx: DataFrame, history: DataFrame) -> DataFrame:
+    """``(cluster, snapshot_ts, session_id, statements)``: texts of all statements a session's oldest transaction ran, in order.
+
+    One text per digest, repeats kept, cut to 100 characters; NULL for an unknown digest.
+    """
+    oldest = trx.groupBy(*SNAP, "session_id").agg(F.min_by("all_sql_digests", F.struct("id", "all_sql_digests")).alias("_digests"))
+    run = oldest.select(*SNAP, "session_id", F.posexplode(F.from_json("_digests", "array<string>")).alias("_at", "digest"))
+    known = join_on(digest_texts(history), run.select("digest").distinct(), ["digest"], "left_semi")
+    texts = join_on(run, known, ["digest"], "left")
+    in_order = F.array_sort(F.collect_list(F.struct("_at", F.substring("digest_text", 1, 100).alias("text"))))
+    return texts.groupBy(*SNAP, "session_id").agg(F.transform(in_order, lambda x: x["text"]).alias("statements"))
+
+
+def all_waiting(edges: DataFrame, blockers: DataFrame) -> DataFrame:
+    """``(cluster, snapshot_ts, blocker, waiter)``: every session that waits for each of ``blockers``, directly or through others.
+
+    ``edges`` are distinct ``(waiter, holder)`` sessions.  Each round finds those
+    that wait for the ones found last, so there are as many as the longest queue
+    is deep; cycles end, as nobody is found twice.
+    """
+    found = None
+    last = join_on(edges, blockers.select(*SNAP, F.col("blocker").alias("holder")), [*SNAP, "holder"]).select(*SNAP, F.col("holder").alias("blocker"), "waiter")
+    while True:
+        last, _ = _cut(last)
+        found = last if found is None else found.union(last)
+        if last.isEmpty():
+            return found
+        behind = join_on(edges, last.withColumnRenamed("waiter", "holder"), [*SNAP, "holder"]).select(*SNAP, "blocker", "waiter").distinct()
+        last = join_on(behind, found, [*SNAP, "blocker", "waiter"], "left_anti")
+
+
+def blocker_impact(waits: DataFrame, trx: DataFrame, mdl: DataFrame, history: DataFrame) -> DataFrame:
+    """What each blocking session holds up: sessions and DDL jobs behind it, and the statements it ran.
+
+    A blocker is a session that others wait for while none of its own
+    transactions waits.  ``mdl`` has the DDL jobs waiting for metadata locks, one
+    row per job and holding session (``MDL_SCHEMA``).  Sessions that wait for a
+    blocker through others count, and so do the jobs that wait for those.
+    """
+    of_trx = trx.select(*SNAP, F.col("id").alias("trx_id"), "session_id").distinct()
+    edges = wait_edges(waits)
+    for end in ("waiter", "holder"):
+        edges = join_on(edges, of_trx.select(*SNAP, F.col("trx_id").alias(f"{end}_trx_id"), F.col("session_id").alias(end)), [*SNAP, f"{end}_trx_id"])
+    edges = edges.filter("waiter <> holder").select(*SNAP, "waiter", "holder").distinct().persist()
+    jobs = mdl.select(*SNAP, "job_id", "session_id").distinct()
+    waiting = join_on(of_trx, waits.select(*SNAP, "trx_id"), [*SNAP, "trx_id"], "left_semi").select(*SNAP, F.col("session_id").alias("blocker"))
+    held = edges.select(*SNAP, F.col("holder").alias("blocker")).union(jobs.select(*SNAP, "session_id")).distinct()
+    blockers = join_on(held, waiting, [*SNAP, "blocker"], "left_anti").persist()
+
+    behind = all_waiting(edges, blockers)
+    sessions = behind.groupBy(*SNAP, "blocker").agg(F.count(F.lit(1)).alias("_sessions"))
+    chain = behind.union(blockers.select(*SNAP, "blocker", F.col("blocker").alias("waiter"))).withColumnRenamed("waiter", "session_id")
+    stuck = join_on(jobs, chain, [*SNAP, "session_id"]).groupBy(*SNAP, "blocker").agg(F.count_distinct("job_id").alias("_jobs"))
+    ran = statements_run(join_on(trx, blockers.select(*SNAP, F.col("blocker").alias("session_id")), [*SNAP, "session_id"], "left_semi"), history)
+    out = blockers
+    for part in (sessions, stuck, ran.withColumnRenamed("session_id", "blocker")):
+        out = join_on(out, part, [*SNAP, "blocker"], "left")
+    return out.select(
+        *SNAP, F.col("blocker").alias("session_id"), F.coalesce("_sessions", F.lit(0)).cast("bigint").alias("waiting_sessions"),
+        F.coalesce("_jobs", F.lit(0)).cast("bigint").alias("ddl_jobs"), F.coalesce("statements", F.array().cast("array<string>")).alias("statements"),
+    )
+
+
 CHECKPOINT_EVERY = 4
 
 

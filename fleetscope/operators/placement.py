@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions import join_on
+from fleetscope.functions import broadcast_if_small, join_on
 from fleetscope.operators.catalog import settings
 
 # Minimum distinct hosts per role; storage nodes use the replica count instead.
@@ -126,3 +126,41 @@ def placement_violations(nodes: DataFrame, cluster_settings: DataFrame) -> DataF
         F.col("instance").alias("host"), nul_l.alias("observed"), nul_l.alias("limit"),
     )
     return spread.unionByName(bal).unionByName(iso).unionByName(lab)
+
+
+def host_loss_impact(nodes: DataFrame, voters: DataFrame, stores: DataFrame, table_regions: DataFrame) -> DataFrame:
+    """What each cluster loses if one of its physical hosts fails: SQL servers, its coordinators' majority, regions and tables.
+
+    ``voters`` are the replicas that count for a majority (``cluster, region_id,
+    peer_id, on_store_id``), ``stores`` have the address of each store, which is a
+    node's instance.  A region, or the coordinators, are lost if at most half
+    survive.  Replicas on unknown stores or nodes, and nodes without a known
+    physical host, survive every failure.
+    """
+    n = nodes.select("cluster", "instance", "role", "physical_host").distinct()
+    role = {r: F.count_if(F.col("role") == r) for r in ("tidb", "pd")}
+    on_host = n.filter(F.col("physical_host").isNotNull()).groupBy("cluster", "physical_host").agg(role["tidb"].alias("_sql"), role["pd"].alias("_pd"))
+    in_all = n.groupBy("cluster").agg(role["tidb"].alias("_all_sql"), role["pd"].alias("_all_pd"))
+
+    # one row per store: small beside the replicas
+    homes = join_on(stores.withColumnRenamed("address", "instance"), n.filter(F.col("physical_host").isNotNull()), ["cluster", "instance"])
+    homes = broadcast_if_small(homes.select("cluster", F.col("store_id").alias("on_store_id"), "physical_host").distinct())
+    voters = join_on(voters.distinct(), homes, ["cluster", "on_store_id"], "left")
+    per_host = voters.groupBy("cluster", "region_id", "physical_host").agg(F.count(F.lit(1)).alias("_n"))
+    held = per_host.groupBy("cluster", "region_id").agg(F.sum("_n").alias("_voters"), F.collect_list(F.struct("physical_host", "_n")).alias("_hosts"))
+    lost = held.select("cluster", "region_id", "_voters", F.inline("_hosts")).filter(
+        F.col("physical_host").isNotNull() & ((F.col("_voters") - F.col("_n")) * 2 <= F.col("_voters"))
+    )
+    regions = lost.groupBy("cluster", "physical_host").agg(F.count(F.lit(1)).alias("_regions"))
+    named = table_regions.select("cluster", "region_id", F.concat_ws(".", "db", "table_name").alias("_table")).distinct()
+    tables = join_on(lost, named, ["cluster", "region_id"]).groupBy("cluster", "physical_host").agg(F.array_sort(F.collect_set("_table")).alias("_tables"))
+
+    out = join_on(on_host, in_all, ["cluster"])
+    for part in (regions, tables):
+        out = join_on(out, part, ["cluster", "physical_host"], "left")
+    left_pd = F.col("_all_pd") - F.col("_pd")
+    return out.select(
+        "cluster", "physical_host", (F.col("_all_sql") - F.col("_sql")).alias("sql_servers_left"),
+        ((F.col("_pd") > 0) & (left_pd * 2 <= F.col("_all_pd"))).alias("coordinators_lost"),
+        F.coalesce("_regions", F.lit(0)).cast("bigint").alias("regions_lost"), F.coalesce("_tables", F.array().cast("array<string>")).alias("tables_lost"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions import join_on
-from fleetscope.operators import catalog, diff
+from fleetscope.operators import catalog, diff, placement, retention
 from fleetscope.session import scratch_path, use_utc
 from fleetscope.sources.snapshots import publish_partitions, read_partitions
 from fleetscope.sources.tables import FleetTables
@@ -55,6 +55,49 @@ def object_diff_check(spark: SparkSession, root: str, out_root: str | None = Non
     return read_partitions(spark, out_root, "object_findings", "pair_id", column_type="bigint").select("pair_id", "kind", "object", "status")
 
 
+def failover_readiness(tables: DataFrame, indexes: DataFrame, objects: DataFrame, cluster_settings: DataFrame, nodes: DataFrame, as_of=None) -> DataFrame:
+    """What stands between each replica and taking over from its source, one row per pair.
+
+    Counts catalog and alert-rule differences and the replica's placement
+    findings, and compares versions and capacity; ``lag_s`` is how far the log
+    consumers of the source were behind at ``as_of`` (default: when the objects
+    were last captured).  Versions and capacity are NULL if either side has no
+    known node.
+    """
+    as_of = as_of or objects.agg(F.max("captured_at")).first()[0]
+
+    def cluster_of(side: str):
+        return F.min(F.when(F.col("side") == side, F.col("cluster"))).alias(side)
+
+    def per(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+    machines = nodes.groupBy("cluster", "host_ip").agg(F.max("cpu_cores").alias("cores"), F.max("memory_bytes").alias("memory"))
+    capacity = join_on(
+        machines.groupBy("cluster").agg(F.sum("cores").alias("cores"), F.sum("memory").alias("memory")),
+        nodes.groupBy("cluster").agg(F.array_sort(F.collect_set("version")).alias("versions")), ["cluster"],
+    )
+    out = tables.groupBy("pair_id").agg(cluster_of("source"), cluster_of("target"))
+    findings = object_findings(tables, indexes, objects, cluster_settings).filter("kind <> 'nokey'")
+    parts = [
+        (per(findings, "pair_id", "differences"), "pair_id"),
+        (per(diff.alert_rule_diff(objects), "pair_id", "alert_differences"), "pair_id"),
+        (per(placement.placement_violations(nodes, cluster_settings), "cluster", "placement_findings").withColumnRenamed("cluster", "target"), "target"),
+        (retention.safe_gc_point(objects, as_of).select(F.col("cluster").alias("source"), "lag_s"), "source"),
+        *[(capacity.select(F.col("cluster").alias(side), *[F.col(c).alias(f"_{side}_{c}") for c in ("cores", "memory", "versions")]), side) for side in ("source", "target")],
+    ]
+    for part, key in parts:
+        out = join_on(out, part, [key], "left")
+
+    def percent(what: str):
+        return F.try_divide(100.0 * F.col(f"_target_{what}"), F.col(f"_source_{what}")).alias(f"{what}_pct")
+
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("differences", "alert_differences", "placement_findings")]
+    return out.select(
+        "pair_id", "source", "target", *counts, "lag_s", (F.col("_source_versions") == F.col("_target_versions")).alias("same_versions"), percent("cores"), percent("memory"),
+    )
+
+
 STATS_EXCLUDED = ["mysql", "information_schema", "performance_schema", "metrics_schema", "test"]
 
 

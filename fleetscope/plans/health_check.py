@@ -111,13 +111,22 @@ def collect_connections(spark: SparkSession, root: str, as_of, store: str) -> No
     publish_cluster_snapshot(found, None, store, "connection_report")
 
 
+def collect_metadata_locks(spark: SparkSession, root: str, waits: DataFrame, as_of, store: str) -> None:
+    """Store the DDL jobs that wait for metadata locks in each cluster's latest session snapshot; none clears earlier ones."""
+    t = FleetTables(spark, root)
+    latest = t.session_snaps.filter(F.col("snapshot_ts") <= F.lit(as_of).cast("timestamp")).groupBy("cluster").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    publish_cluster_snapshot(join_on(waits, latest, ["cluster", "snapshot_ts"], "left_semi"), t.fleet_nodes.select("cluster"), store, "metadata_lock_waits")
+
+
 def health_report(spark: SparkSession, store: str) -> DataFrame:
-    """The fourteen report sections assembled from stored results, one JSON item per row.
+    """The report sections assembled from stored results, one JSON item per row.
 
     Sections: nodes, host_cpu, disk, connections, sessions, expensive, top,
-    slow, lock_chain, lock_roots, memory, disk_io, qps, response_time.  Active
-    sessions and raised connection counts need ``collect_connections``; without
-    it the connections are shown as measured.
+    slow, lock_chain, lock_roots, memory, disk_io, qps, response_time, and
+    metadata_locks if DDL jobs waited for them.  Active sessions and raised
+    connection counts need ``collect_connections``, waiting DDL jobs
+    ``collect_metadata_locks``; without them the connections are shown as
+    measured and no job is.
     """
     def r(name: str) -> DataFrame:
         return read_cluster_snapshots(spark, store, name)
@@ -132,6 +141,10 @@ def health_report(spark: SparkSession, store: str) -> DataFrame:
         sessions = join_on(active, sessions, ["cluster"], "full_outer").fillna(0, ["active", "chain_edges"])
     else:
         connections = r("connection_usage")
+    ddl = r("metadata_lock_waits")
+    if "job_id" in ddl.columns:
+        jobs = ddl.groupBy("cluster").agg(F.count_distinct("job_id").alias("ddl_jobs"))
+        sessions = join_on(sessions, jobs, ["cluster"], "full_outer").fillna(0)
     sections = [
         _section(r("node_info"), "nodes"),
         _section(join_on(hw, cpu, ["cluster", "host_ip"]).drop("cpu_arch"), "host_cpu"),
@@ -152,6 +165,8 @@ def health_report(spark: SparkSession, store: str) -> DataFrame:
         _section(reports.metric_series(r("cluster_qps"), "cluster_qps"), "qps"),
         _section(reports.metric_series(r("response_time"), "response_time"), "response_time"),
     ]
+    if "job_id" in ddl.columns:
+        sections.append(_section(ddl, "metadata_locks"))
     out = sections[0]
     for s in sections[1:]:
         out = out.unionByName(s)

@@ -430,6 +430,7 @@ def health_report(spark, root, as_of=DEFAULT_AS_OF, store=None) -> DataFrame:
         store = scratch_path(spark, "health_check")
         health_check.health_check_collect(spark, root, as_of, store)
         health_check.collect_connections(spark, root, as_of, store)
+        health_check.collect_metadata_locks(spark, root, metadata_lock_waits(spark, root), as_of, store)
     return health_check.health_report(spark, store)
 
 
@@ -488,11 +489,7 @@ def collation_audit(spark, root, expected="utf8mb4_bin") -> DataFrame:
 
 def metadata_lock_waits(spark, root) -> DataFrame:
     """DDL jobs that wait for sessions holding metadata locks, with the statements that end either side."""
-    waits = _read(spark, root, "ops_records").filter("kind = 'mdl_wait'").distinct()
-    return locks.metadata_lock_waits(waits.select(
-        "cluster", F.col("time").cast("timestamp").alias("snapshot_ts"), "job_id", F.col("ddl_db").alias("db_name"),
-        F.col("ddl_table").alias("table_name"), "query", "session_id", "txn_start_ts", "sql_digests",
-    ))
+    return locks.metadata_lock_waits(_metadata_waits(spark, root))
 
 
 def gc_completion(spark, root, as_of=DEFAULT_AS_OF, window_s=600) -> DataFrame:
@@ -562,3 +559,29 @@ def topology_hostnames(spark, root) -> DataFrame:
     """Hostname of every node of each collected topology display, from the transcript current at its time."""
     docs = _read(spark, root, "raw_docs")
     return documents.topology_hostnames(docs.filter("kind = 'topology'"), docs.filter("kind = 'transcript'"))
+
+
+def _metadata_waits(spark, root) -> DataFrame:
+    waits = _read(spark, root, "ops_records").filter("kind = 'mdl_wait'").distinct()
+    return waits.select(
+        "cluster", F.col("time").cast("timestamp").alias("snapshot_ts"), "job_id", F.col("ddl_db").alias("db_name"),
+        F.col("ddl_table").alias("table_name"), "query", "session_id", "txn_start_ts", "sql_digests",
+    )
+
+
+def blocker_impact(spark, root) -> DataFrame:
+    """Which sessions to end first: what waits behind each blocking session, and the statements it ran."""
+    t = _t(spark, root)
+    return locks.blocker_impact(t.lock_waits, t.trx_snaps, _metadata_waits(spark, root), t.stmt_history)
+
+
+def host_loss_impact(spark, root) -> DataFrame:
+    """What each cluster loses if one of its physical hosts fails."""
+    listing = _read(spark, root, "storage_listing")
+    return placement.host_loss_impact(_t(spark, root).fleet_nodes, listings.voters(listing), listings.stores(listing), listings.table_regions(listing))
+
+
+def failover_readiness(spark, root, as_of=None) -> DataFrame:
+    """What stands between each replica and taking over from its source."""
+    t = _t(spark, root)
+    return audit.failover_readiness(t.table_catalog, t.index_catalog, t.object_defs, t.cluster_settings, t.fleet_nodes, as_of)

@@ -32,10 +32,15 @@ def table_regions(listing: DataFrame) -> DataFrame:
     return join_on(r, broadcast_if_small(leaders), ["cluster", "leader_store_id"], "left")
 
 
+def voters(listing: DataFrame) -> DataFrame:
+    """Replicas that count for a region's majority: all but columnar learners."""
+    voting = F.coalesce("role", F.lit(0)) != LEARNER_ROLE
+    return listing.filter("kind = 'peer'").filter(voting).select("cluster", "region_id", "peer_id", "on_store_id").distinct()
+
+
 def regions_with_peers(listing: DataFrame) -> DataFrame:
     """``table_regions`` with each region's replicas as ``peers``; columnar learners are left out."""
-    voting = F.coalesce("role", F.lit(0)) != LEARNER_ROLE
-    peers = listing.filter("kind = 'peer'").filter(voting).groupBy("cluster", "region_id").agg(
+    peers = voters(listing).groupBy("cluster", "region_id").agg(
         F.collect_set(F.struct(F.col("peer_id").alias("id"), F.col("on_store_id").alias("store_id"))).alias("peers")
     )
     return join_on(table_regions(listing), peers, ["cluster", "region_id"], "left")

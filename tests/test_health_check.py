@@ -38,3 +38,12 @@ def test_concurrent_collection_matches_sequential(spark, data_root, scratch):
     count = {c: snaps.filter((F.col("cluster") == c) & (F.col("snapshot_ts") == F.lit(at)) & (F.col("command") != "Sleep")).count() for c, at in last.items()}
     assert shown and all(i["shown"] == max(i["connections"], count.get(c, 0)) for c, i in shown)
     assert all(active[c] == count.get(c, 0) for c, _ in shown)
+    # made-up DDL jobs: two wait in the latest snapshot of a cluster, one waited earlier
+    c, at = max(last.items())
+    schema = "cluster string, snapshot_ts timestamp, job_id long, session_id long"
+    waits = spark.createDataFrame([(c, at, 1, 5), (c, at, 1, 6), (c, at, 2, 5), (c, at.replace(year=2023), 3, 5)], schema)
+    health_check.collect_metadata_locks(spark, root, waits, DEFAULT_AS_OF, store)
+    items = [(section, cluster, json.loads(item)) for section, cluster, item in health_check.health_report(spark, store).collect()]
+    assert sorted((cluster, i["job_id"], i["session_id"]) for section, cluster, i in items if section == "metadata_locks") == [(c, 1, 5), (c, 1, 6), (c, 2, 5)]
+    assert {cluster: i["ddl_jobs"] for section, cluster, i in items if section == "sessions"} == {cluster: 2 if cluster == c else 0 for cluster in active}
+    assert {cluster: i["active"] for section, cluster, i in items if section == "sessions"} == active
