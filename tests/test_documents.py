@@ -151,6 +151,22 @@ def test_snapshot_log_keeps_statements_of_many_lines():
     ]
 
 
+def test_long_logs_are_cut_between_snapshots_only(spark, scratch):
+    # made-up logs of 200 snapshots: statements hold lines like a start, with and without an empty line before, and one snapshot has no end
+    def snapshot(i):
+        at = f"2024-03-14-10.{i // 60:02}.{i % 60:02}"
+        info = f"select {i}\n>>>Record Snapshot Start 2024-03-14-09.00.00\nfrom t\n\n>>>Record Snapshot Start soon"
+        end = "" if i == 7 else "\n<<<Record snapshot end\n\n"
+        return f">>>Record Snapshot Start {at}\n\nRecord information_schema.processlist:2024-03-14 10:00:01\n*************************** 1. row ***************************\n      ID: {i}\n    INFO: {info}\n\n{end}"
+
+    text = "".join(map(snapshot, range(200)))
+    want = sorted((at, row["ID"], row["INFO"]) for at, _, _, row in snapshot_logs.listed_rows(text))
+    assert len(want) == 200 and all(info.startswith(f"select {i}\n>>>Record") for _, i, info in want)
+    docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, body string")
+    rows = snapshot_logs.snapshot_rows(docs, ["doc_id"])
+    assert sorted((str(r.snapshot_ts), r.fields["ID"], r.fields["INFO"]) for r in rows.collect()) == want
+
+
 def test_deadlocks_count_once(spark):
     def row(no, i, digest, trx, retry="0"):  # made-up deadlock rows
         return (f"*************************** {no}. row ***************************\n            DEADLOCK_ID: {i}\n"
