@@ -80,18 +80,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else ``df`` as it is.
 
     Used for join sides whose size follows the fleet (one row per cluster,
-    store or requested table) rather than the data.  The side is persisted and
-    counted up to ``max_rows + 1`` rows, so the check costs one pass over a
-    small result that the join then reads from memory.  Above the bound the join
+    store or requested table) rather than the data.  Up to ``max_rows + 1`` rows
+    are fetched; if that is all, the join gets these rows themselves, so the side
+    is computed once and nothing stays cached.  Above the bound the join
     stays a shuffle join, where adaptive execution splits skewed partitions.
     A streaming side is returned unchanged.
     """
     if df.isStreaming:
         return df
-    small = df.persist()
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    rows = df.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
 def latest_per(df: DataFrame, keys: list[str], ts: str, as_of=None, alias: str = "latest_ts") -> DataFrame:

@@ -9,7 +9,6 @@ mix, and no step collects a large snapshot's graph into one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions import before_last_colon, broadcast_if_small, join_on, kill_sql, tso_to_timestamp, whole_seconds_between
 from fleetscope.operators.wait_graphs import wait_components
+from fleetscope.session import saved
 
 SNAP = ["cluster", "snapshot_ts"]
 
@@ -48,30 +48,29 @@ def lock_edges(waits: DataFrame, max_depth: int = 0) -> DataFrame:
     )
     if max_depth < 1:
         return level.select(*SNAP, "waiter_trx_id", "holder_trx_id", F.col("level").cast("int"), "root_holder_trx_id")
-    edges = edges.persist()
+    edges = saved(edges)
     roots = _smallest_roots(edges, level)
-    found = front = _cut(level)[0]
+    found = front = saved(level)
     for n in range(1, max_depth + 1):
         behind = front.select(*SNAP, F.col("waiter_trx_id").alias("holder_trx_id")).distinct()
         nxt = join_on(join_on(edges, behind, [*SNAP, "holder_trx_id"], "left_semi"), roots, [*SNAP, "holder_trx_id"])
         nxt = join_on(nxt, found.select(*SNAP, "waiter_trx_id", "holder_trx_id"), [*SNAP, "waiter_trx_id", "holder_trx_id"], "left_anti")
-        front = _cut(nxt.withColumn("level", F.lit(n)))[0]
+        front = saved(nxt.withColumn("level", F.lit(n)))
         found = found.unionByName(front)
     return found.select(*SNAP, "waiter_trx_id", "holder_trx_id", F.col("level").cast("int"), "root_holder_trx_id")
 
 
 def _smallest_roots(edges: DataFrame, root_edges: DataFrame) -> DataFrame:
     """``holder_trx_id`` of waiting transactions with the smallest root that each leads to, over paths of any length."""
-    state, changed, n = _cut(root_edges.groupBy(*SNAP, "waiter_trx_id").agg(F.min("holder_trx_id").alias("root")))[0], True, 0
+    state, changed = saved(root_edges.groupBy(*SNAP, "waiter_trx_id").agg(F.min("holder_trx_id").alias("root"))), True
     while changed:
-        n += 1
         on = state.select(*SNAP, F.col("waiter_trx_id").alias("holder_trx_id"), F.col("root").alias("_far"))
         far = join_on(edges, on, [*SNAP, "holder_trx_id"]).groupBy(*SNAP, "waiter_trx_id").agg(F.min("_far").alias("_far"))
         both = join_on(far, state, [*SNAP, "waiter_trx_id"], "full_outer").select(
             *SNAP, "waiter_trx_id", F.least("root", "_far").alias("root"),
             (F.col("_far").isNotNull() & (F.col("root").isNull() | (F.col("_far") < F.col("root")))).alias("_changed"),
         )
-        state, changed = _cut(both, n, "_changed")
+        state, changed = _cut(both, "_changed")
     return state.select(*SNAP, F.col("waiter_trx_id").alias("holder_trx_id"), F.col("root").alias("root_holder_trx_id"))
 
 
@@ -289,7 +288,7 @@ def all_waiting(edges: DataFrame, blockers: DataFrame) -> DataFrame:
     found = None
     last = join_on(edges, blockers.select(*SNAP, F.col("blocker").alias("holder")), [*SNAP, "holder"]).select(*SNAP, F.col("holder").alias("blocker"), "waiter")
     while True:
-        last, _ = _cut(last)
+        last = saved(last)
         found = last if found is None else found.union(last)
         if last.isEmpty():
             return found
@@ -309,11 +308,11 @@ def blocker_impact(waits: DataFrame, trx: DataFrame, mdl: DataFrame, history: Da
     edges = wait_edges(waits)
     for end in ("waiter", "holder"):
         edges = join_on(edges, of_trx.select(*SNAP, F.col("trx_id").alias(f"{end}_trx_id"), F.col("session_id").alias(end)), [*SNAP, f"{end}_trx_id"])
-    edges = edges.filter("waiter <> holder").select(*SNAP, "waiter", "holder").distinct().persist()
+    edges = saved(edges.filter("waiter <> holder").select(*SNAP, "waiter", "holder").distinct())
     jobs = mdl.select(*SNAP, "job_id", "session_id").distinct()
     waiting = join_on(of_trx, waits.select(*SNAP, "trx_id"), [*SNAP, "trx_id"], "left_semi").select(*SNAP, F.col("session_id").alias("blocker"))
     held = edges.select(*SNAP, F.col("holder").alias("blocker")).union(jobs.select(*SNAP, "session_id")).distinct()
-    blockers = join_on(held, waiting, [*SNAP, "blocker"], "left_anti").persist()
+    blockers = saved(join_on(held, waiting, [*SNAP, "blocker"], "left_anti"))
 
     behind = all_waiting(edges, blockers)
     sessions = behind.groupBy(*SNAP, "blocker").agg(F.count(F.lit(1)).alias("_sessions"))
@@ -329,29 +328,10 @@ def blocker_impact(waits: DataFrame, trx: DataFrame, mdl: DataFrame, history: Da
     )
 
 
-CHECKPOINT_EVERY = 4
-
-
-def _cut(df: DataFrame, round_no: int = 0, flag: str | None = None) -> tuple[DataFrame, bool]:
-    """Materialise one round of an iterative job; returns it and whether any row has ``flag`` set.
-
-    The round is persisted by one aggregation that also reads the flag, so the
-    next round and the convergence test cost a single job.  Every
-    ``CHECKPOINT_EVERY`` rounds the persisted copy is also checkpointed into
-    the shared checkpoint folder, cutting the lineage so a lost executor never
-    replays more than a few rounds.
-    """
-    out = df.persist()
-    probe = F.max(F.col(flag).cast("int")) if flag else F.lit(0)
-    changed = bool(out.agg(F.coalesce(probe, F.lit(0)).alias("_any")).first()["_any"])
-    if round_no % CHECKPOINT_EVERY == 0:
-        from fleetscope.session import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(df.sparkSession)
-        cut = out.checkpoint(eager=True).persist()
-        out.unpersist()
-        return cut, changed
-    return out, changed
+def _cut(df: DataFrame, flag: str) -> tuple[DataFrame, bool]:
+    """One round of an iterative job, stored so that a lost executor replays that round only; and whether any row has ``flag`` set."""
+    out = saved(df)
+    return out, not out.filter(flag).isEmpty()
 
 
 def wait_graph_labels(edges: DataFrame) -> DataFrame:
@@ -379,13 +359,13 @@ def wait_graph_labels(edges: DataFrame) -> DataFrame:
     # The edges never change: hash them once by the join key and keep them, so
     # each round's join shuffles only the node states, never the edge list.
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    und = und.repartition(parts, *SNAP, "trx").persist()
+    und = saved(und.repartition(parts, *SNAP, "trx"))
     out_degree = und.groupBy(*SNAP, "trx").agg(F.count_if(~F.col("_to_waiter")).alias("_out"))
-    state, _ = _cut(out_degree.select(
+    state = saved(out_degree.select(
         *SNAP, "trx", "_out", F.col("trx").alias("component_id"),
         F.when(F.col("_out") == 0, F.lit(0)).alias("depth"),
     ))
-    for i in count(1):
+    while True:
         from_resolved_holder = F.col("_to_waiter") & F.col("depth").isNotNull()
         msgs = join_on(und, state.select(*SNAP, "trx", "component_id", "depth"), [*SNAP, "trx"]).groupBy(
             *SNAP, F.col("dst").alias("trx")
@@ -402,8 +382,7 @@ def wait_graph_labels(edges: DataFrame) -> DataFrame:
             new_depth.alias("depth"),
             (F.coalesce(F.col("_nb") < F.col("component_id"), F.lit(False)) | (F.col("depth").isNull() & new_depth.isNotNull())).alias("_changed"),
         )
-        nxt, changed = _cut(nxt, i, "_changed")
-        state.unpersist()
+        nxt, changed = _cut(nxt, "_changed")
         state = nxt
         if not changed:
             break
@@ -421,12 +400,12 @@ def _longest_ways(graph: DataFrame) -> DataFrame:
     doubles with every transaction.
     """
     parts = int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    graph, _ = _cut(graph.repartition(parts, *SNAP, "holder_trx_id"))
+    graph = saved(graph.repartition(parts, *SNAP, "holder_trx_id"))
     behind = graph.filter("depth is null").select(*SNAP, "waiter_trx_id", "holder_trx_id")
     ways, growing = _cut(
         graph.filter("depth is not null").groupBy(*SNAP, "component_id", F.col("waiter_trx_id").alias("holder_trx_id"))
         .agg((F.max("depth") + 1).alias("_way"))
-        .withColumns({"_seen": F.array("holder_trx_id"), "_grows": F.lit(True)}), 0, "_grows",
+        .withColumns({"_seen": F.array("holder_trx_id"), "_grows": F.lit(True)}), "_grows",
     )
     while growing:
         longer = (
@@ -437,11 +416,8 @@ def _longest_ways(graph: DataFrame) -> DataFrame:
         )
         # one row per component carries the longest way so far
         longest = ways.groupBy(*SNAP, "component_id").agg(F.max("_way").alias("_way")).withColumn("_grows", F.lit(False))
-        # each round reads the last one twice: checkpointing every one keeps the plan from doubling
-        nxt, growing = _cut(longer.unionByName(longest, allowMissingColumns=True), 0, "_grows")
-        ways.unpersist()
+        nxt, growing = _cut(longer.unionByName(longest, allowMissingColumns=True), "_grows")
         ways = nxt
-    graph.unpersist()
     return ways.groupBy(*SNAP, "component_id").agg(F.max("_way").alias("_way"))
 
 
@@ -452,8 +428,8 @@ def _large_wait_components(edges: DataFrame) -> DataFrame:
     which only components with both a cycle and a root need, and only for their
     transactions on or behind a cycle.
     """
-    edges = edges.persist()
-    nodes = wait_graph_labels(edges).persist()
+    edges = saved(edges)
+    nodes = wait_graph_labels(edges)
     comp = nodes.select(*SNAP, "trx", "component_id")
     per = nodes.groupBy(*SNAP, "component_id").agg(
         F.count(F.lit(1)).alias("trx_count"),
@@ -501,7 +477,7 @@ def lock_wait_components(waits: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
             yield found.astype({"max_depth": "Int64"})
 
     sizes = edges.groupBy(*SNAP).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.filter(F.col("_n") > local_edges).select(*SNAP).persist()
+    large = sizes.filter(F.col("_n") > local_edges).select(*SNAP)
     any_large = not large.isEmpty()
     small = join_on(edges, large, SNAP, "left_anti") if any_large else edges
     pairs = F.flatten(F.collect_list(F.array("waiter_trx_id", "holder_trx_id")))
@@ -510,7 +486,6 @@ def lock_wait_components(waits: DataFrame, local_edges: int = LOCAL_EDGES) -> Da
     )
     if any_large:
         out = out.unionByName(_large_wait_components(join_on(edges, large, SNAP, "left_semi")))
-    large.unpersist()
     return out
 
 

@@ -23,6 +23,7 @@ from fleetscope.functions import (
     round_half_up,
     whole_seconds_between,
 )
+from fleetscope.session import saved
 
 MIB = float(1 << 20)
 
@@ -106,7 +107,7 @@ def slow_query_clients(slow: DataFrame, start=None, end=None) -> DataFrame:
         & ~F.col("is_internal")
     )
     narrow = distinct_rows(rows, wide=("query", "plan"))
-    per_client = narrow.groupBy("cluster", "user", "host").agg(
+    per_client = saved(narrow.groupBy("cluster", "user", "host").agg(
         F.count(F.lit(1)).alias("exec_count"),
         F.count_if(~F.col("succ")).alias("fail_count"),
         exact_sum("query_time").alias("_sum"),
@@ -115,7 +116,7 @@ def slow_query_clients(slow: DataFrame, start=None, end=None) -> DataFrame:
         F.count_distinct("digest").alias("distinct_digests"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
-    ).persist()
+    ))
     totals = broadcast_if_small(per_client.groupBy("cluster").agg(F.sum("_sum").alias("_total")))
     j = per_client.join(totals, "cluster")
     share = F.when(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions import join_on
 from fleetscope.operators import catalog, hosts, locks, reports, workload
-from fleetscope.session import scratch_path, use_utc
+from fleetscope.session import saved, scratch_path, use_utc
 from fleetscope.sources.snapshots import publish_cluster_snapshot, read_cluster_snapshots
 from fleetscope.sources.tables import FleetTables
 
@@ -81,7 +81,7 @@ def health_check_collect(
     """
     use_utc(spark)
     store = store or scratch_path(spark, "health_check")
-    cluster_df = FleetTables(spark, root).fleet_nodes.select("cluster").distinct().persist()
+    cluster_df = saved(FleetTables(spark, root).fleet_nodes.select("cluster").distinct())
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
         running = {
             name: pool.submit(_collect_one, spark, root, store, name, fn, as_of, cluster_df) for name, fn in COLLECTORS.items()

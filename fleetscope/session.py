@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -42,6 +42,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read from the shared checkpoint folder from then on.
+
+    It is cached only while it is written, as Spark would otherwise compute it twice.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of ``name``."""
     return os.path.join(checkpoint_root(spark), "fleetscope", f"{name}-{uuid.uuid4().hex}")

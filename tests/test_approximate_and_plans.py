@@ -132,3 +132,12 @@ def test_bounded_sides_are_broadcast_when_tables_are_large(spark, data_root, nam
             assert not any(text_cols.search(line) for line in _exchange_inputs(df))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_jobs_leave_no_cached_table(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for job in (jobs.slow_query_clients, jobs.disk_io, jobs.lock_wait_components, jobs.blocker_impact, jobs.compaction_plan):
+        job(spark, root).collect()
+    jobs.lock_edges(spark, root, 2).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
