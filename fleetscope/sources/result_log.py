@@ -57,7 +57,8 @@ class ResultLog:
     """Numbered results under ``path``, read as the one table that ``combine`` makes of their rows.
 
     ``combine`` gets the rows of several results, with the number of each in
-    ``_number``, and must allow for combining its own output again.
+    ``_number``, and must allow for combining its own output again.  A single
+    result is read as it is.
 
     A result is a folder ``results=<first>-<last>`` with its number twice.  Ten
     folders of one size are combined into one, so a thousand results are read from some thirty folders at most, and a row is
@@ -132,7 +133,8 @@ class ResultLog:
             return None  # divided results without any row have no file
         # partition columns get their declared types, so that a key called 007 stays as it is
         declared = StructType([StructField(f.name, StructType.fromDDL(f"c {self.partition_by[f.name]}")[0].dataType if f.name in self.partition_by else f.dataType) for f in found])
-        return self.combine(reader.schema(declared).parquet(*paths).drop("results"))
+        rows = reader.schema(declared).parquet(*paths).drop("results")
+        return rows if len(folders) == 1 else self.combine(rows)
 
     def latest(self, spark: SparkSession) -> DataFrame | None:
         """The table as of the last complete result; None if no result has rows."""
