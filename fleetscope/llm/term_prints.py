@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 
 #: Share of the texts that must hold a term at least, and may at most.
 BAND = (0.001, 0.2)
-#: A text with fewer terms in the band keeps all its terms.
-FEWEST = 5
-#: Random lexicons of each size, and the part of all terms that each size holds: from a third to one in 4096.
-SIZES, OF_EACH = 8, 8
-PARTS = 2.0 ** (-1.5 * np.arange(1, SIZES + 1))
+#: Texts are compared over all their terms if either has fewer in the band.
+FEWEST = 12
+#: Random lexicons of each size, and the part of all terms that each size holds: from one in 4096 to a third.
+SIZES, OF_EACH = 8, 32
+PARTS = 2.0 ** (-1.5 * np.arange(SIZES, 0, -1))
 
-_MIX = np.random.default_rng(20).integers(0, 2**63, SIZES * OF_EACH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BELOW = np.repeat(PARTS * 2.0**64, OF_EACH).astype(np.uint64)
+# one random order of all terms for each series of lexicons: the smaller ones lie within the larger
+_MIX = np.random.default_rng(20).integers(0, 2**63, OF_EACH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BELOW = (PARTS * 2.0**64).astype(np.uint64)
 
 
 def terms(text: str | None) -> np.ndarray:
@@ -67,39 +68,51 @@ def lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] =
 
 
 def fingerprint(text: str | None, lexicon: np.ndarray) -> str:
-    """Hexadecimal: how many terms were hashed (8 digits), then 2 digits for each random lexicon.
+    """Hexadecimal, once for the terms in the band and once for all terms: their number (8 digits), then a digit for each random lexicon.
 
     Texts with the same terms have the same fingerprint; null counts as empty.
     """
     h = terms(text)
     at = np.searchsorted(lexicon, h)
-    kept = h[lexicon[np.minimum(at, len(lexicon) - 1)] == h] if len(lexicon) else h[:0]
-    h = kept if len(kept) >= FEWEST else h
-    sums = np.zeros(len(_MIX), np.uint64)
+    kept = lexicon[np.minimum(at, len(lexicon) - 1)] == h if len(lexicon) else np.zeros(len(h), bool)
+    sums = np.zeros(2 * SIZES * OF_EACH)
     for i in range(0, len(h), 4096):
-        mixed = h[i : i + 4096, None] * _MIX
+        part = h[i : i + 4096]
+        mixed = part[:, None] * _MIX
         mixed ^= mixed >> np.uint64(32)
-        mixed *= np.uint64(0x9E3779B97F4A7C15)
-        held = mixed < _BELOW
-        sums += np.where(held, h[i : i + 4096, None] * np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0)).sum(0, dtype=np.uint64)
-    return f"{len(h):08x}" + (sums >> np.uint64(56)).astype(np.uint8).tobytes().hex()
+        mixed = (mixed * np.uint64(0x9E3779B97F4A7C15)).ravel()
+        found = np.flatnonzero(mixed < _BELOW[-1])
+        term, series = found // OF_EACH, found % OF_EACH
+        smallest = np.searchsorted(_BELOW, mixed[found], "right")
+        place = (kept[i : i + 4096][term] * SIZES + smallest) * OF_EACH + series
+        sums += np.bincount(place, (part * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(60))[term], len(sums))
+    # a lexicon also holds the terms of the smaller ones in its series
+    others, band = sums.reshape(2, SIZES, OF_EACH).cumsum(1).astype(np.int64)
+    hashes = (np.stack([band, band + others]) % 16).astype(np.uint8).reshape(2, -1, 2) @ np.array([16, 1], np.uint8)
+    return "".join(f"{n:08x}{x.tobytes().hex()}" for n, x in zip((kept.sum(), len(h)), hashes, strict=True))
 
 
 #: Numbers of unshared terms that are weighed against each other, and the log-chance of equal and unequal hashes for each.
 _UNSHARED = np.concatenate([[0], np.unique(np.geomspace(1, 1e6, 200).round())])
 _EQUAL = _UNSHARED[:, None] * np.log1p(-PARTS)
-# unequal sets have equal hashes once in 256 times
-_UNEQUAL = np.log(np.maximum(-np.expm1(_EQUAL), 1e-12) * 255 / 256)
-_EQUAL = np.log(np.exp(_EQUAL) * 255 / 256 + 1 / 256)
+# unequal sets have equal hashes once in 16 times
+_UNEQUAL = np.log(np.maximum(-np.expm1(_EQUAL), 1e-12) * 15 / 16)
+_EQUAL = np.log(np.exp(_EQUAL) * 15 / 16 + 1 / 16)
 
 
 def likeness(a: str | None, b: str | None) -> float | None:
-    """Estimated share of terms that two fingerprints have in common, from 0 to 1; 1 for equal ones, null beside a null."""
+    """Estimated share of terms that two fingerprints have in common, from 0 to 1; 1 for equal ones, null beside a null.
+
+    The terms in the band are compared, or all terms if either text has too few in the band.
+    """
     if a is None or b is None:
         return None
     if a == b:
         return 1.0
-    same = np.frombuffer(bytes.fromhex(a[8:]), np.uint8) == np.frombuffer(bytes.fromhex(b[8:]), np.uint8)
+    half = len(a) // 2
+    few = min(int(a[:8], 16), int(b[:8], 16)) < FEWEST
+    a, b = (x[half:] if few else x[:half] for x in (a, b))
+    same = np.frombuffer(a[8:].encode(), np.uint8) == np.frombuffer(b[8:].encode(), np.uint8)
     equal = same.reshape(SIZES, OF_EACH).sum(1)
     unshared = _UNSHARED[(_EQUAL @ equal + _UNEQUAL @ (OF_EACH - equal)).argmax()]
     total = int(a[:8], 16) + int(b[:8], 16)

@@ -77,3 +77,10 @@ def test_odd_fingerprints(spark):
     assert p[0] == p[1] and p[2] == p[3] and len(set(map(len, p))) == 1
     pairs = spark.createDataFrame([(p[0], p[0]), (p[0], p[2]), (None, p[0])], "a string, b string")
     assert [r[0] for r in pairs.select(likeness_column("a", "b")).collect()] == [1.0, 0.0, None]
+
+
+def test_texts_on_either_side_of_the_fewest_terms_are_compared_alike():
+    known = terms(" ".join(f"rare{i}" for i in range(100)))
+    common = " ".join(f"c{i}" for i in range(60))
+    few, more = (f"{common} " + " ".join(f"rare{i}" for i in range(n)) for n in (11, 13))
+    assert likeness(fingerprint(few, known), fingerprint(more, known)) > 0.8
