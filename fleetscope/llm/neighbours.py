@@ -20,14 +20,16 @@ from fleetscope.llm.common import saved
 
 #: Vectors and queries per block, about.
 BLOCK, QUERY_BLOCK = 8192, 4096
+#: Bits of a code, at least: vectors with fewer components are turned into a wider space, which makes the estimates sharper.
+BITS = 256
 #: Width of the error bound in standard deviations of the estimate.
-SURENESS = 3.5
+SURENESS = 3.0
 
 
-def rotation(dims: int, seed: int = 42) -> np.ndarray:
-    """A random orthogonal matrix."""
-    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((dims, dims)))
-    return q * np.sign(np.diag(r))
+def rotation(dims: int, bits: int = BITS, seed: int = 42) -> np.ndarray:
+    """A random rotation of ``dims`` components into ``bits`` (never fewer than ``dims``) that keeps all inner products."""
+    q, r = np.linalg.qr(np.random.default_rng(seed).standard_normal((max(dims, bits), dims)))
+    return (q * np.sign(np.diag(r))).T
 
 
 def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,23 +42,40 @@ def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, turn: np.ndarray) -> Iterator[pd.DataFrame]:
-    """The ``k`` best of one block for each query: largest inner product, then smaller id; the query itself is left out."""
-    codes, length, agreement, centre = encode(vectors, turn)
-    dims = vectors.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=dims).astype(np.float32) * 2 - 1
-    scale = length / agreement
-    spread = SURENESS * scale * np.sqrt(np.maximum(0, 1 - agreement**2) / max(1, dims - 1))
-    for i in range(0, len(queries), 256):
-        q = queries[i : i + 256]
-        estimate = (q @ turn).astype(np.float32) @ signs.T / np.sqrt(dims) * scale + (q @ centre)[:, None]
-        margin = np.linalg.norm(q, axis=1)[:, None] * spread + 1e-6 * (1 + np.abs(estimate))
-        for query, own, e, m in zip(query_ids[i : i + 256], q, estimate, margin, strict=True):
-            low = np.where(ids == query, -np.inf, e - m)
-            floor = np.partition(low, len(low) - k)[len(low) - k] if len(low) > k else -np.inf
-            near = np.flatnonzero((e + m >= floor) & (ids != query))
-            score = vectors[near] @ own
+    """The ``k`` best of one block for each query: largest inner product, then smaller id; the query itself is left out.
+
+    The ``k`` vectors of the largest estimates are compared in full first.  Then
+    only those whose upper bound reaches the least of these products can be better.
+    """
+    unit = np.abs(vectors).max()  # estimates are made in single precision, whatever the size of the numbers
+    codes, length, agreement, centre = encode(vectors / unit, turn)
+    bits = turn.shape[1]
+    signs = np.unpackbits(codes, axis=1, count=bits).astype(np.float32) * 2 - 1
+    signs *= (length / agreement / np.sqrt(bits)).astype(np.float32)[:, None]
+    margin = SURENESS * length / agreement * np.sqrt(np.maximum(0, 1 - agreement**2) / max(1, bits - 1)) + 1e-5 * (1 + length)
+    margin = margin.astype(np.float32)
+    for i in range(0, len(queries), 64):
+        own_ids, own = query_ids[i : i + 64], queries[i : i + 64]
+        sizes = np.abs(own).max(1, keepdims=True)
+        sizes = sizes * np.linalg.norm(own / sizes, axis=1, keepdims=True)
+        q = own / sizes
+        estimate = (q @ turn).astype(np.float32) @ signs.T + (q @ centre).astype(np.float32)[:, None]
+        estimate[own_ids[:, None] == ids] = -np.inf
+        floor = np.full((len(q), 1), -np.finfo(np.float32).max, np.float32)
+        if len(ids) > k + 1:
+            first = np.argpartition(estimate, len(ids) - k, axis=1)[:, -k:]
+            floor = np.einsum("qkd,qd->qk", vectors[first] / unit, q).min(1, keepdims=True).astype(np.float32)
+        estimate += margin
+        found = []
+        for query, vector, reaches in zip(own_ids, own, estimate >= floor, strict=True):
+            near = np.flatnonzero(reaches)
+            score = vectors[near] @ vector
+            if len(near) > k:
+                best = score >= np.partition(score, len(near) - k)[len(near) - k]
+                near, score = near[best], score[best]
             best = np.lexsort((ids[near], -score))[:k]
-            yield pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]})
+            found.append((np.full(len(best), query), ids[near][best], score[best]))
+        yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
 def _packed(rows: DataFrame, block: int, name: str) -> DataFrame:
@@ -89,13 +108,15 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", v
     ``is_query`` is a condition on the id column.  Scores are inner products of
     the vectors as given, in double precision; ties go to the smaller id.  Rows
     with a null id, and vectors that are null, zero, of another length than most,
-    or hold a null or a non-finite number, take no part.  With few vectors a query
+    or hold a null or a non-finite number, take no part.  Of rows that share an id
+    one counts, with the smallest vector.  With few vectors a query
     gets all there are.
     """
     v = F.col("vector")
     usable = ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(v, lambda x: x != 0)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
-    rows = saved(rows.dropna(subset=["id", "vector"]).filter(usable).withColumn("dims", F.size("vector")))
+    rows = rows.dropna(subset=["id", "vector"]).filter(usable).groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
+    rows = saved(rows.withColumn("dims", F.size("vector")))
     common = rows.groupBy("dims").count().orderBy(F.desc("count"), "dims").first()
     dims = common["dims"] if common else 1
     rows = rows.filter(F.col("dims") == dims)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fleetscope.llm.neighbours import nearest, search, rotation
@@ -107,5 +108,15 @@ def test_bounds_leave_most_vectors_out():
     v = rng.standard_normal((4000, 128))
     v /= np.linalg.norm(v, axis=1)[:, None]
     v[:30] = v[0] + 0.01 * v[:30]
-    found = next(search(np.arange(4000), v, np.array([0]), v[:1], 10, rotation(128)))
+    found = pd.concat(search(np.arange(4000), v, np.array([0]), v[:1], 10, rotation(128)))
     assert set(found.vec_id) <= set(range(30)) and len(found) == 10
+
+
+def test_repeated_rows_and_sizes_of_numbers(spark):
+    rng = np.random.default_rng(5)
+    v = rng.standard_normal((60, 8)) * 1e60
+    rows = [(i, x.tolist()) for i, x in enumerate(v)]
+    df = spark.createDataFrame(rows * 3 + [(0, [9e60] * 8)], "vec_id long, embedding array<double>")
+    got = sorted((r["rank"], r.vec_id) for r in nearest(df, F.col("vec_id") == 0, 10).collect())
+    own = min(v[0].tolist(), [9e60] * 8)
+    assert got == list(enumerate((np.lexsort((np.arange(1, 60), -(v[1:] @ own))) + 1)[:10].tolist(), 1))
