@@ -134,7 +134,7 @@ def test_bounded_sides_are_broadcast_when_tables_are_large(spark, data_root, nam
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", ["redundant_indexes"])
+@pytest.mark.parametrize("name", ["redundant_indexes", "index_health"])
 def test_index_audits_never_hold_a_catalog_in_memory(spark, data_root, name):
     # a repetitive catalog is a small file with millions of rows: a join would broadcast it by its file size
     assert "Join" not in _executed_plan(getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")))
