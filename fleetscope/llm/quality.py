@@ -11,15 +11,19 @@ strength gets the score ``threshold``, and scores above it mean "keep".
 from __future__ import annotations
 
 import operator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled rows that a model is fitted on, at most; more are thinned by a hash of their id.
-MAX_TRAINING_ROWS = 30_000
+from fleetscope.llm.common import stored
+
+#: Labelled rows that are fitted together, about; more are dealt to several fits, whose results are averaged.
+ROWS_PER_FIT = 30_000
+#: Good and poor rows that each of several fits gets at least, about; rows of a rarer kind go to more than one.
+ROWS_OF_A_KIND = 100
 
 _ASCII = [chr(c) for c in range(128) if not chr(c).isalnum()]
 _LOWER, _UPPER, _DIGIT, _WIDE = range(len(_ASCII), len(_ASCII) + 4)
@@ -80,32 +84,29 @@ class QualityModel:
         return 1 / (1 + np.exp(-odds.clip(-60, 60)))
 
 
-def fit_pairs(features: np.ndarray, labels: np.ndarray, threshold: float = 0.3, steps: int = 400, seed: int = 7) -> QualityModel:
-    """Fit a model to labelled feature rows (label 1: good, 0: poor) by pairwise logistic loss.
+def fit_pairs(features: np.ndarray, labels: np.ndarray, steps: int = 400, seed: int = 7) -> np.ndarray:
+    """Mean, scale and weight of each feature, by pairwise logistic loss on labelled rows (label 1: good, 0: poor).
 
-    Each step draws one good and one poor row for every row there is, and moves
-    the weights along the (momentum) gradient of the mean loss of these pairs.
-    With one kind of label only there are no pairs: all strengths are then equal,
-    and every score is 1 (only good rows, or none) or 0 short of rounding.
+    Each step pairs good with poor rows and moves the weights along the
+    (momentum) gradient of the mean loss of these pairs.  The steps walk through
+    the shuffled rows of either kind again and again, so every row takes part.
+    Without rows of both kinds there are no pairs, and the weights are zero.
     """
     rng = np.random.default_rng(seed)
-    good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    width = features.shape[1] if features.ndim == 2 else len(text_features(""))
-    if not len(good) or not len(poor):
-        sure = 50.0 if len(good) or not len(poor) else -50.0
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -sure, 1.0, threshold)
+    good, poor = (rng.permutation(np.flatnonzero(labels == kind)) for kind in (1, 0))
     mean, scale = features.mean(0), features.std(0) + 0.05
+    w, speed = np.zeros(features.shape[1]), np.zeros(features.shape[1])
+    if not len(good) or not len(poor):
+        return np.stack([mean, scale, w])
     x = ((features - mean) / scale).clip(-8, 8)
-    w, speed = np.zeros(width), np.zeros(width)
-    pairs = min(len(x), 4096)
+    pairs = max(min(len(x), 4096), -(-len(x) // steps))
     for step in range(steps):
-        d = x[rng.choice(good, pairs)] - x[rng.choice(poor, pairs)]
+        at = np.arange(step * pairs, (step + 1) * pairs)
+        d = x[good[at % len(good)]] - x[poor[at % len(poor)]]
         pull = 1 / (1 + np.exp((d @ w).clip(-60, 60)))
         speed = 0.9 * speed + (d * pull[:, None]).mean(0) - 1e-3 * w
         w = w + (0.1 if step < steps * 3 // 4 else 0.02) * speed
-    s = x @ w
-    cut = float(np.quantile(s, len(poor) / (len(good) + len(poor))))
-    return QualityModel(mean, scale, w, cut, 1.0, threshold)
+    return np.stack([mean, scale, w])
 
 
 def quality_score(model: QualityModel, text: str | Column) -> Column:
@@ -120,16 +121,20 @@ def quality_score(model: QualityModel, text: str | Column) -> Column:
     return score(text)
 
 
+def _matrix(features: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(features), np.float32).reshape(len(features), len(text_features(""))).astype(np.float64)
+
+
 def fit_quality(
-    documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    threshold: float = 0.3, max_rows: int = MAX_TRAINING_ROWS,
+    documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", threshold: float = 0.3
 ) -> QualityModel:
-    """Learn a model from the labelled documents.
+    """Learn a model from all labelled documents.
 
     ``labels`` has ids with label 1 (good) or 0 (poor); rows with a null id or
-    label teach nothing, and repeated rows count again.  At most ``max_rows``
-    labels are used, chosen by a hash of the id; only their features, some
-    hundred numbers each, reach the driver.
+    label teach nothing, and repeated rows count again.  With one kind of label
+    only there are no pairs: all strengths are then equal, and every score is 1
+    (only good rows, or none) or 0 short of rounding.  The cut is the quantile
+    of all labelled strengths, to three decimals.
     """
 
     @F.pandas_udf("binary")
@@ -137,13 +142,32 @@ def fit_quality(
         return pd.Series([text_features(t).tobytes() for t in texts], dtype=object)
 
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("id is not null and label in (0, 1)")
-    chosen = known.orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)  # bounded, so it can be broadcast
-    rows = (
-        documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .join(F.broadcast(chosen), "id")
-        .select("id", "label", features("text").alias("x"))
-        .toPandas()
-        .sort_values(["id", "label"], kind="stable")
-    )
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), len(text_features("")))
-    return fit_pairs(x.astype(np.float64), rows["label"].to_numpy(), threshold)
+    # features are smaller than texts, so they are what is shuffled to the labels
+    rows = stored(documents.select(F.col(id_col).alias("id"), features(text_col).alias("x")).join(known, "id"), "labelled-features")
+    held = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(held) < 2:
+        width, sure = len(text_features("")), -50.0 if 0 in held else 50.0
+        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -sure, 1.0, threshold)
+    total = sum(held.values())
+    fits = -(-total // ROWS_PER_FIT)
+    copies = {kind: min(fits, -(-ROWS_OF_A_KIND * fits // n)) for kind, n in held.items()}
+
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["id", "label"], kind="stable")
+        values = fit_pairs(_matrix(group["x"]), group["label"].to_numpy()).reshape(-1)
+        return pd.DataFrame({"at": np.arange(len(values)), "value": values})
+
+    copy = F.explode(F.sequence(F.lit(1), F.when(F.col("label") == 1, copies[1]).otherwise(copies[0])))
+    dealt = rows.select("*", copy.alias("copy")).withColumn("fit", F.pmod(F.xxhash64("id", "x") % fits + F.col("copy"), F.lit(fits)))
+    fitted = dealt.groupBy("fit").applyInPandas(fit, "at int, value double").groupBy("at").agg(F.avg("value").alias("value"))
+    mean, scale, weights = fitted.toPandas().sort_values("at")["value"].to_numpy().reshape(3, -1)
+    model = QualityModel(mean, scale, weights, 0.0, 1.0, threshold)
+
+    @F.pandas_udf("double")
+    def strength(x: pd.Series) -> pd.Series:
+        return pd.Series(model.strengths(_matrix(x)).round(3))
+
+    found = rows.groupBy(strength("x").alias("s")).count().toPandas().sort_values("s")  # few: strengths are bounded and rounded
+    place = held[0] / total * (total - 1)
+    low, high = found["s"].to_numpy()[np.searchsorted(found["count"].cumsum(), [np.floor(place), np.ceil(place)], "right")]
+    return replace(model, cut=float(low + (high - low) * (place % 1)))

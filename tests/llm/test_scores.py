@@ -36,6 +36,19 @@ def test_quality_separates_held_out_rows(spark):
     assert all(0 <= s <= 1 for s in scores) and scores[0] == scores[1]
 
 
+def test_quality_learns_from_every_label(spark):
+    # made-up texts: 40 poor ones among 40,000, with the ids that come last in the order of their hashes
+    ids = spark.range(40_000).withColumnRenamed("id", "doc_id")
+    last = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(40).collect()]
+    docs = ids.withColumn("quality", (~F.col("doc_id").isin(last)).cast("int"))
+    plain = F.concat(F.lit("Some plain words of document "), F.col("doc_id").cast("string"))
+    docs = docs.withColumn("text", F.when(F.col("quality") == 1, plain).otherwise(F.translate(plain, " ", "%")))
+    model = fit_quality(docs.select("doc_id", "text"), docs.select("doc_id", "quality"))
+    kept = docs.groupBy("quality").agg(F.avg((quality_score(model, "text") >= model.threshold).cast("int")).alias("share"))
+    shares = {r.quality: r.share for r in kept.collect()}
+    assert shares[1] > 0.99 and shares[0] < 0.05
+
+
 def test_quality_without_labels_keeps_everything(spark):
     docs = spark.createDataFrame([(1, "some text", "xa", 0.0)], DOCS)
     model = fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int"))
