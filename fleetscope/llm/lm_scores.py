@@ -5,14 +5,15 @@ end.  The model reads it in overlapping windows, and each subword is scored once
 in the window that shows most of what comes before it.  Beside that stands the
 text's log-probability by word frequencies alone, as a base to compare with.
 
-What is learnt grows with the texts: words are counted over all of them, subwords
-by way of the words, and the attention model is trained on a fixed share of the
-documents by many trainers at once, whose weights are averaged.
+Everything is learnt from all texts: words are counted over all of them, subwords
+by way of the words, and the attention model is trained on every document by many
+trainers at once, whose weights are averaged.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,9 +33,7 @@ from fleetscope.llm.tokens import text_encoder
 WINDOW, CONTEXT = 32, 8
 #: Subwords that the model tells apart are the square of this; rarer ones share a place and are told apart by frequency.
 CLASSES = 32
-#: One in so many documents trains the attention model ...
-TRAINING_SHARE = 64
-#: ... or more of a small corpus, and more than once if need be, to reach so many words; each trainer gets about as many.
+#: Each trainer of the attention model gets about so many words; the one of a small corpus sees it more than once to reach as many.
 TRAINER_WORDS = 1_000_000
 #: Rounds of training, with the learning rate at the beginning and end of each.
 ROUNDS = ((0.03, 0.015), (0.015, 0.001))
@@ -154,7 +153,7 @@ def _train_together(w: Weights, pieces: DataFrame, passes: int) -> Weights:
 
         def work(rows: pd.DataFrame) -> pd.DataFrame:
             own = {k: a.copy() for k, a in begin.value.items()}
-            seen, following, scored, _ = windows([np.frombuffer(p, np.uint16).astype(np.int64) for p in rows["piece"].sort_values()])
+            seen, following, scored, _ = windows([np.frombuffer(p, np.uint16).astype(np.int64) for p in sorted(map(zlib.decompress, rows["piece"]))])
             for i in range(passes):
                 order = np.random.default_rng(i).permutation(len(seen))
                 high, low = (rate + (last_rate - rate) * j / passes for j in (i, i + 1))
@@ -171,10 +170,9 @@ def _train_together(w: Weights, pieces: DataFrame, passes: int) -> Weights:
 
 
 def fit(texts: DataFrame, words: int, vocabulary: Vocabulary, tokenizer: str) -> Weights:
-    """The attention model, trained on whole documents of ``texts(text binary, learn boolean, place long)``; ``words`` counts those to learn from."""
-    part = min(1.0, max(1 / TRAINING_SHARE, TRAINER_WORDS / max(words, 1)))
+    """The attention model, trained on all documents of ``texts(text binary, learn boolean)`` to learn from, which have ``words`` words."""
     passes = min(8, max(1, round(TRAINER_WORDS / max(words, 1))))
-    trainers = max(1, round(part * words / TRAINER_WORDS))
+    trainers = max(1, round(words / TRAINER_WORDS))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(tokenizer)
@@ -182,12 +180,11 @@ def fit(texts: DataFrame, words: int, vocabulary: Vocabulary, tokenizer: str) ->
             for text in batch.column(0):
                 ids = np.array([*subwords[b""], *chain.from_iterable(map(subwords.__getitem__, words_of(text.as_py())))])
                 numbers = vocabulary.number[ids].astype(np.uint16)
-                pieces = [numbers[i : i + 1025].tobytes() for i in range(0, len(numbers) - 1, 1024)]
+                pieces = [zlib.compress(numbers[i : i + 1025].tobytes(), 1) for i in range(0, len(numbers) - 1, 1024)]
                 yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary())], ["piece"])
 
-    chosen = texts.filter(F.col("learn") & (F.col("place") / F.lit(2.0**64) + 0.5 <= part)).select("text")
     place = F.xxhash64(F.monotonically_increasing_id())
-    pieces = chosen.mapInArrow(cut, "piece binary").withColumn("place", place)
+    pieces = texts.filter("learn").select("text").mapInArrow(cut, "piece binary").withColumn("place", place)
     dealt = pieces.select("piece", F.pmod("place", F.lit(len(ROUNDS))).alias("round"), F.pmod(F.shiftright("place", 8), F.lit(trainers)).alias("trainer"))
     return _train_together(new_weights(vocabulary.times, window=WINDOW), stored(dealt, "training-pieces"), passes)
 
@@ -204,7 +201,7 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str, id_col: str = "d
     result.  With nothing to learn from, the model is as it began.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"), F.xxhash64(id_col, text_col).alias("place"))
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     words = stored(word_counts(rows), "words")
     total, n, distinct = words.agg(F.sum("times"), F.sum("learnt"), F.count_if(F.col("learnt") > 0)).first()
     n, spark = n or 0, docs.sparkSession

@@ -61,6 +61,15 @@ def test_windows_score_each_token_once():
     assert scored.argmax(1).max() <= 2
 
 
+def test_every_text_to_learn_from_trains_the_model(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(lm_scores, "TRAINER_WORDS", 500)
+    monkeypatch.setattr(lm_scores, "_train_together", lambda w, pieces, passes: given.append(pieces.count()) or w)
+    docs = spark.createDataFrame([(i, f"text {i} " * 10) for i in range(210)], "doc_id long, text string")
+    assert score_texts(docs, F.col("doc_id") % 7 != 2, TOKENIZER).count() == 210
+    assert given == [180]  # each short text is one piece
+
+
 def test_scores_by_word_counts_are_those_of_a_loop(spark, monkeypatch):
     rng = random.Random(2)
     words = ["The", "the", "é", "É", "x" * 50, "<|endoftext|>", " ", *(f"w{i}" for i in range(300))]
