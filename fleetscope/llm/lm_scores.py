@@ -22,6 +22,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ TRAINER_WORDS = 1_000_000
 ROUNDS = ((0.03, 0.015), (0.015, 0.001))
 #: Words that are more than one in so many are looked up in memory; there are fewer of them than that.
 FREQUENT = 300_000
+#: Bytes of text that a task splits into words at a time.
+PART = 4 << 20
 
 
 class Subwords(dict):
@@ -51,40 +54,47 @@ class Subwords(dict):
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         ids = tuple(self.encoding.encode_ordinary(" " + word.decode("utf-8", "replace")))
         if len(word) < 40:
-            if len(self) > 100_000:
+            if len(self) > 300_000:
                 self.clear()
                 self[b""] = (self.encoding.n_vocab,)
             self[word] = ids
         return ids
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    """Words between ASCII white space, A to Z in lower case, and the empty word as the end."""
-    return [*(text or b"").lower().split(), b""]
+def words_of(texts: pa.Array) -> pa.ListArray:
+    """Words of each binary text between ASCII white space, A to Z in lower case, and the empty word as the end."""
+    none, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+    ended = pc.binary_join_element_wise(texts.cast(pa.large_binary()).view(pa.large_string()), none, space)
+    return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.ascii_lower(ended)))
 
 
-def _brief(word: bytes) -> bytes:
-    return word if len(word) < 32 else hashlib.sha256(word).digest()
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, in parts that hold about ``PART`` bytes of ``text``, or one row."""
+    for batch in batches:
+        of = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64) // PART
+        cuts = [0, *(np.flatnonzero(np.diff(of)) + 1), len(of)]
+        yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def brief(words: pa.Array) -> pa.Array:
+    """``words`` with the SHA-256 in place of each long one."""
+    long = pc.greater_equal(pc.binary_length(words), 32)
+    return pc.replace_with_mask(words, long, pa.array([hashlib.sha256(w.as_py()).digest() for w in words.filter(long)], pa.binary()))
+
+
+def _binary(words: pa.Array) -> pa.Array:
+    return words.view(pa.large_binary()).cast(pa.binary())
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word, times, learnt`` for ``texts(text binary, learn boolean)``: how often in all texts, and in those to learn from."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = {True: Counter(), False: Counter()}
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            for learn, words in counts.items():
-                times = pa.array(words.values(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), times, times if learn else pa.array(np.zeros(len(words), np.int64))], ["word", "times", "learnt"])
-                words.clear()
-
-        for batch in batches:
-            for text, learn in zip(*batch.columns, strict=True):
-                counts[bool(learn.as_py())].update(words_of(text.as_py()))
-                if len(counts[True]) + len(counts[False]) > 500_000:
-                    yield from counted()
-        yield from counted()
+        for part in parts(batches):
+            for learn in (True, False):
+                found = words_of(part.column("text").filter(pc.equal(part.column("learn"), learn))).flatten().value_counts()
+                words, times = _binary(found.field("values")), found.field("counts")
+                yield pa.RecordBatch.from_arrays([words, times, times if learn else pa.array(np.zeros(len(times), np.int64))], ["word", "times", "learnt"])
 
     rows = texts.select("text", "learn").mapInArrow(count, "word binary, times long, learnt long")
     return rows.groupBy("word").agg(F.sum("times").alias("times"), F.sum("learnt").alias("learnt"))
@@ -127,6 +137,22 @@ class Vocabulary:
         return cls(number, share, np.bincount(number, counts, classes**2).reshape(classes, classes))
 
 
+def subwords_of(words: pa.ListArray, coded: pa.DictionaryArray, subwords: Subwords) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all texts, one after another, and where each text ends among them; ``coded`` has the texts' words without repeats."""
+    distinct = [subwords[w] for w in _binary(coded.dictionary).to_pylist()]
+    length = np.fromiter(map(len, distinct), np.int64, len(distinct))
+    ids, at = np.fromiter(chain.from_iterable(distinct), np.int64, length.sum()), coded.indices.to_numpy()
+    first, ends = (np.cumsum(length) - length)[at], np.cumsum(length[at])
+    found = ids[np.arange(ends[-1]) + np.repeat(first - ends + length[at], length[at])]
+    return found, ends[np.cumsum(pc.list_value_length(words).to_numpy()) - 1]
+
+
+def after_an_end(numbers: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Each text's part of ``numbers``, after the end of the text before it; the first text follows the end of the last."""
+    shown = np.concatenate([numbers[-1:], numbers])
+    return [shown[a : b + 1] for a, b in zip([0, *ends], ends)]
+
+
 def windows(texts: list[np.ndarray], length: int = WINDOW, context: int = CONTEXT) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``seen, following, scored`` for the attention model, and the text of each window.
 
@@ -176,12 +202,12 @@ def fit(texts: DataFrame, words: int, vocabulary: Vocabulary, tokenizer: str) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = Subwords(tokenizer)
-        for batch in batches:
-            for text in batch.column(0):
-                ids = np.array([*subwords[b""], *chain.from_iterable(map(subwords.__getitem__, words_of(text.as_py())))])
-                numbers = vocabulary.number[ids].astype(np.uint16)
-                pieces = [zlib.compress(numbers[i : i + 1025].tobytes(), 1) for i in range(0, len(numbers) - 1, 1024)]
-                yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary())], ["piece"])
+        for part in parts(batches):
+            words = words_of(part.column("text"))
+            ids, ends = subwords_of(words, words.flatten().dictionary_encode(), subwords)
+            texts = after_an_end(vocabulary.number[ids].astype(np.uint16), ends)
+            pieces = [zlib.compress(numbers[i : i + 1025].tobytes(), 1) for numbers in texts for i in range(0, len(numbers) - 1, 1024)]
+            yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.binary())], ["piece"])
 
     place = F.xxhash64(F.monotonically_increasing_id())
     pieces = texts.filter("learn").select("text").mapInArrow(cut, "piece binary").withColumn("place", place)
@@ -206,56 +232,40 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str, id_col: str = "d
     total, n, distinct = words.agg(F.sum("times"), F.sum("learnt"), F.count_if(F.col("learnt") > 0)).first()
     n, spark = n or 0, docs.sparkSession
     often = F.col("times") > (total or 0) / FREQUENT
-    brief = F.when(F.octet_length("word") < 32, F.col("word")).otherwise(F.unhex(F.sha2("word", 256)))
-    frequent = words.filter(often).select(brief, F.when(F.col("learnt") > 0, F.log10(F.col("learnt") + 1)).otherwise(0.0)).toArrow()
+    short = F.when(F.octet_length("word") < 32, F.col("word")).otherwise(F.unhex(F.sha2("word", 256)))
+    frequent = words.filter(often).select(short, "learnt").toArrow()
     vocabulary = Vocabulary.of(subword_counts(words, tokenizer))
     weights = fit(rows, n, vocabulary, tokenizer)
-    shared = spark.sparkContext.broadcast((dict(zip(*(c.to_pylist() for c in frequent.columns), strict=True)), vocabulary, weights))
+    shared = spark.sparkContext.broadcast(([c.combine_chunks() for c in frequent.columns], vocabulary, weights))
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, learnt boolean, n_tokens long, n_known long, log_count double, score double, rare array<struct<word:binary,times:int>>"
+    schema = f"id {kind}, learnt boolean, n_tokens long, n_known long, log_count double, score double, rare array<binary>"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, vocabulary, weights), subwords = shared.value, Subwords(tokenizer)
-        done, texts, held = [], [], 0
-
-        def scored(id_type: pa.DataType) -> pa.RecordBatch:
-            nonlocal done, texts, held
-            seen, following, places, of = windows([vocabulary.number[t] for t in texts])
-            logs = np.array([vocabulary.share[t[1:]].sum() for t in texts])
+        ((known, learnt), vocabulary, weights), subwords = shared.value, Subwords(tokenizer)
+        learnt = np.append(learnt, 0)  # words that are not found have the last place
+        log_count = np.log10(learnt + 1)
+        for part in parts(batches):
+            words = words_of(part.column("text"))
+            coded, n_tokens = words.flatten().dictionary_encode(), pc.list_value_length(words).to_numpy()
+            distinct, at, first = _binary(coded.dictionary), coded.indices.to_numpy(), np.cumsum(n_tokens) - n_tokens
+            place = pc.fill_null(pc.index_in(brief(distinct), value_set=known), -1).to_numpy(zero_copy_only=False)[at]
+            rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(np.add.reduceat(place < 0, first, dtype=np.int32), dtype=np.int32)), distinct.take(pa.array(at[place < 0])))
+
+            ids, ends = subwords_of(words, coded, subwords)
+            logs = np.add.reduceat(vocabulary.share[ids], np.append(0, ends[:-1]))
+            seen, following, scored, of = windows(after_an_end(vocabulary.number[ids], ends))
             for i in range(0, len(seen), 256):
-                part = slice(i, i + 256)
-                of_place = np.repeat(of[part], places[part].sum(1))
-                logs += np.bincount(of_place, log_probs(weights, seen[part], following[part], places[part]), len(texts)) / np.log(10)
-            keys, learnt, tokens, n_known, counts, rare = zip(*done, strict=True)
-            kinds = [id_type, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int32())]))]
-            columns = [keys, learnt, tokens, n_known, counts, logs, rare]
-            done, texts, held = [], [], 0
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["id", "learnt", "n_tokens", "n_known", "log_count", "score", "rare"])
-
-        for batch in batches:
-            id_type = batch.schema.field(0).type
-            for key, text, learn in zip(*batch.columns, strict=True):
-                words = words_of(text.as_py())
-                n_known, log_count, rare = 0, 0.0, []
-                for word, times in Counter(words).items():
-                    log = known.get(_brief(word))
-                    if log is None:
-                        rare.append((word, times))
-                    elif log:
-                        n_known += times
-                        log_count += times * log
-                done.append((key.as_py(), learn.as_py(), len(words), n_known, log_count, rare))
-                texts.append(np.fromiter(chain(subwords[b""], chain.from_iterable(map(subwords.__getitem__, words))), np.int64))
-                held += len(texts[-1])
-                if held > 100_000:
-                    yield scored(id_type)
-            if done:
-                yield scored(id_type)
+                some = slice(i, i + 256)
+                of_place = np.repeat(of[some], scored[some].sum(1))
+                logs += np.bincount(of_place, log_probs(weights, seen[some], following[some], scored[some]), len(words)) / np.log(10)
+            n_known, counts = np.add.reduceat(learnt[place] > 0, first, dtype=np.int64), np.add.reduceat(log_count[place], first)
+            columns = [part.column("id"), part.column("learn"), pa.array(n_tokens, pa.int64()), pa.array(n_known), pa.array(counts), pa.array(logs), rare]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "learnt", "n_tokens", "n_known", "log_count", "score", "rare"])
 
     result = stored(rows.select("id", "text", "learn").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
     rest = words.filter(~often & (F.col("learnt") > 0)).select("word", "learnt")
-    found = result.select("row", F.inline("rare")).join(rest, "word")
-    found = found.groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("learnt") + 1)).alias("more_log"))
+    found = result.select("row", F.explode("rare").alias("word")).join(rest, "word")
+    found = found.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("learnt") + 1)).alias("more_log"))
     each = float(np.log10(n + distinct + 1))
     return result.join(found, "row", "left").select(
         F.col("id").alias(id_col), "learnt", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),

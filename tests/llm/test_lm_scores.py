@@ -8,11 +8,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fleetscope.llm import lm_scores
 from fleetscope.llm.attention import log_probs, new_weights, train
-from fleetscope.llm.lm_scores import score_texts, windows
+from fleetscope.llm.lm_scores import Subwords, after_an_end, parts, score_texts, subwords_of, windows, words_of
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -61,6 +62,20 @@ def test_windows_score_each_token_once():
     assert scored.argmax(1).max() <= 2
 
 
+def test_words_and_subwords_of_many_texts_are_those_of_a_loop(monkeypatch):
+    monkeypatch.setattr(lm_scores, "PART", 40)
+    rng = random.Random(4)
+    texts = [b"", b" \n", b" The\x0bthe\x1cend  ", "É é\u00a0x ".encode(), b"\xff\xc3 ok", b"long " * 30]
+    texts += [rng.choice([b" ", b"\t\r\n"]).join(rng.choices([b"One", b"two", b"threes", b"", b"<|endoftext|>"], k=rng.randint(0, 12))) for _ in range(200)]
+    subwords, got, sizes = Subwords(TOKENIZER), [], []
+    for part in parts([pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["text"]).slice(0, 90), pa.RecordBatch.from_arrays([pa.array(texts[90:], pa.binary())], ["text"])]):
+        words = words_of(part.column("text"))
+        got += [t.tolist() for t in after_an_end(*subwords_of(words, words.flatten().dictionary_encode(), subwords))]
+        sizes.append(len(part))
+    assert got == [[i for word in (b"", *t.lower().split(), b"") for i in subwords[word]] for t in texts]
+    assert 1 < max(sizes) < 90 and len(sizes) > 50
+
+
 def test_every_text_to_learn_from_trains_the_model(spark, monkeypatch):
     given = []
     monkeypatch.setattr(lm_scores, "TRAINER_WORDS", 500)
